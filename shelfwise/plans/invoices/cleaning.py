@@ -31,8 +31,13 @@ def cancelled_flag(invoice_no: Column) -> Column:
     return F.when(starts_with_letter(invoice_no, "C"), F.lit(1)).otherwise(F.lit(0))
 
 
-def typed_line(lines: DataFrame, id_width: int = CUSTOMER_ID_WIDTH) -> DataFrame:
-    """Type one deduplicated line; ``invoice_date`` must already be a timestamp."""
+def typed_line(
+    lines: DataFrame, id_width: int = CUSTOMER_ID_WIDTH, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Type one deduplicated line; ``invoice_date`` must already be a timestamp.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     return lines.select(
         "invoice_no",
         cancelled_flag(F.col("invoice_no")).alias("is_cancelled"),
@@ -43,6 +48,7 @@ def typed_line(lines: DataFrame, id_width: int = CUSTOMER_ID_WIDTH) -> DataFrame
         F.col("unit_price").try_cast("decimal(10,2)").alias("unit_price"),
         F.substring("customer_id", 1, id_width).alias("customer_id"),
         "country",
+        *keep,
     ).where(F.col("unit_price") != 0)
 
 

@@ -99,10 +99,14 @@ def site_balances(
     Equal to grouping :func:`stock_ledger` by site and period, for every
     period with at least one sale.
     """
+    return balances_for_sites(stock_sites(stock, stores, products), sales, grain)
+
+
+def balances_for_sites(sites: DataFrame, sales: DataFrame, grain: str = "day") -> DataFrame:
+    """:func:`site_balances` for stock rows already joined to their sites."""
     per_pair = sales.groupBy(*PAIR, *_period_cols(grain)).agg(
         F.count(F.lit(1)).alias("_sales"), F.sum("units").alias("_units")
     )
-    sites = stock_sites(stock, stores, products)
     joined = sites.join(per_pair, PAIR, "inner")
     balances = joined.groupBy(*SITE, *_period_names(grain)).agg(
         F.sum(F.col("stock_on_hand") * F.col("_sales")).alias("stock_available"),

@@ -1,0 +1,108 @@
+"""A table kept current by micro-batches, stored as versioned blocks.
+
+Rows belong to *blocks* (a month of sales, a range of invoice numbers), so
+that a micro-batch touches few of them. Each batch writes the new content of
+the blocks it touches as one Parquet folder, ``v=<batch id>``, partitioned
+by block; a block's current content is its folder in the newest committed
+version that touched it (a version is committed once Spark wrote its
+``_SUCCESS`` marker).
+
+This makes a streaming merge idempotent: replaying batch ``n`` after a stop
+reads the blocks as they were before ``n`` (only versions below ``n``) and
+overwrites ``v=<n>`` with the same content, so nothing is lost or counted
+twice. Versions written by earlier runs are never deleted by this class.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfwise.session import list_dir, path_exists
+
+PART = "_block"
+_VERSION_DIGITS = 12
+
+
+def _version_name(version: int) -> str:
+    return f"v={version:0{_VERSION_DIGITS}d}"
+
+
+class BlockTable:
+    """A versioned, block-partitioned table at ``path`` with a fixed schema."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, block_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.block_col = block_col
+
+    def _committed_versions(self, before: int | None = None) -> list[int]:
+        versions = []
+        for name in list_dir(self.spark, self.path):
+            if not name.startswith("v="):
+                continue
+            version = int(name[2:])
+            if before is not None and version >= before:
+                continue
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                versions.append(version)
+        return sorted(versions)
+
+    def current_blocks(self, before: int | None = None) -> dict[str, str]:
+        """Block folder name to the folder of its newest committed content."""
+        latest: dict[str, str] = {}
+        for version in self._committed_versions(before):
+            folder = f"{self.path}/{_version_name(version)}"
+            for name in list_dir(self.spark, folder):
+                if name.startswith(f"{PART}="):
+                    latest[name] = f"{folder}/{name}"
+        return latest
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return (
+            self.spark.read.schema(self.schema)
+            .option("recursiveFileLookup", "true")
+            .parquet(*folders)
+        )
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._read_folders(sorted(self.current_blocks().values()))
+
+    def merge_batch(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Fold ``batch`` (rows in this table's schema) into the blocks it touches.
+
+        ``combine`` receives the touched blocks' previous rows together with
+        the batch rows and returns their merged rows (grouped by a key that
+        lies within one block).
+        """
+        touched = [r[0] for r in batch.select(self.block_col).distinct().collect()]
+        if not touched:
+            return
+        previous = self.current_blocks(before=batch_id)
+        wanted = {self._folder_name(b) for b in touched}
+        folders = sorted(path for name, path in previous.items() if name in wanted)
+        merged = combine(self._read_folders(folders).unionByName(batch.select(*self.schema.names)))
+        (
+            merged.select(*self.schema.names)
+            .withColumn(PART, F.col(self.block_col))
+            .write.mode("overwrite")
+            .partitionBy(PART)
+            .parquet(f"{self.path}/{_version_name(batch_id)}")
+        )
+
+    @staticmethod
+    def _folder_name(block) -> str:
+        value = "__HIVE_DEFAULT_PARTITION__" if block is None else str(block)
+        return f"{PART}={value}"
