@@ -115,6 +115,18 @@ def balances_for_sites(sites: DataFrame, sales: DataFrame, grain: str = "day") -
     return balances.withColumn("stock_left", F.col("stock_available") - F.col("units_sold"))
 
 
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """Roll daily site balances up to months; the sums are additive."""
+    return (
+        daily.groupBy(*SITE, F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .agg(
+            F.sum("stock_available").alias("stock_available"),
+            F.sum("units_sold").alias("units_sold"),
+        )
+        .withColumn("stock_left", F.col("stock_available") - F.col("units_sold"))
+    )
+
+
 def _monthly_view(balances: DataFrame) -> DataFrame:
     return balances.select(
         "store_location", "product_name", "store_city", "month", "year",
@@ -122,12 +134,17 @@ def _monthly_view(balances: DataFrame) -> DataFrame:
     ).orderBy("store_location", "store_city", "product_name", "year", "month")
 
 
+def monthly_stockouts_from(monthly: DataFrame, include_oversold: bool = False) -> DataFrame:
+    """Site-months with stock_left of 0 (or below, with ``include_oversold``)."""
+    left = F.col("stock_left")
+    return _monthly_view(monthly.where(left <= 0 if include_oversold else left == 0))
+
+
 def monthly_stockouts(
     stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Site-months whose summed stock equals the units sold."""
-    balances = site_balances(stock, stores, sales, products, "month")
-    return _monthly_view(balances.where(F.col("stock_left") == 0))
+    return monthly_stockouts_from(site_balances(stock, stores, sales, products, "month"))
 
 
 def monthly_stockouts_with_oversold(
@@ -135,7 +152,7 @@ def monthly_stockouts_with_oversold(
 ) -> DataFrame:
     """Site-months that ran out or were oversold: stock_left of 0 or below."""
     balances = site_balances(stock, stores, sales, products, "month")
-    return _monthly_view(balances.where(F.col("stock_left") <= 0))
+    return monthly_stockouts_from(balances, include_oversold=True)
 
 
 def monthly_stockouts_stock_once(
@@ -160,16 +177,6 @@ def monthly_stockouts_stock_once(
     return _monthly_view(balances.where(F.col("stock_left") == 0))
 
 
-def daily_stockouts(
-    stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Site-days whose summed stock equals the units sold."""
-    balances = site_balances(stock, stores, sales, products, "day")
-    return daily_stockout_view(balances.where(F.col("stock_left") == 0)).orderBy(
-        "store_location", "store_city", "product_name", "year", "month", "day"
-    )
-
-
 def daily_stockout_view(balances: DataFrame) -> DataFrame:
     """Daily balances in the published column layout."""
     return balances.select(
@@ -181,16 +188,27 @@ def daily_stockout_view(balances: DataFrame) -> DataFrame:
     )
 
 
-def stockout_gaps(
+def daily_stockouts_from(daily: DataFrame) -> DataFrame:
+    return daily_stockout_view(daily.where(F.col("stock_left") == 0)).orderBy(
+        "store_location", "store_city", "product_name", "year", "month", "day"
+    )
+
+
+def daily_stockouts(
     stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
 ) -> DataFrame:
+    """Site-days whose summed stock equals the units sold."""
+    return daily_stockouts_from(site_balances(stock, stores, sales, products, "day"))
+
+
+def stockout_gaps_from(daily: DataFrame) -> DataFrame:
     """Each stock-out day with the site's previous stock-out day and the days between.
 
     Only stock-out days are candidates for the previous day. A site has at
     most one row per calendar day here, so its window is bounded by the
     length of the sales history.
     """
-    outs = site_balances(stock, stores, sales, products, "day").where(F.col("stock_left") == 0)
+    outs = daily.where(F.col("stock_left") == 0)
     with_prev = previous_event(outs, SITE, "sale_date", "lagged_date")
     return with_prev.select(
         "store_location",
@@ -202,6 +220,17 @@ def stockout_gaps(
     )
 
 
+def stockout_gaps(
+    stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
+) -> DataFrame:
+    return stockout_gaps_from(site_balances(stock, stores, sales, products, "day"))
+
+
+def rapid_stockouts_from(gaps: DataFrame, max_days: int = 7) -> DataFrame:
+    """Stock-out days within ``max_days`` (inclusive) of the site's previous one."""
+    return gaps.where(F.col("days_diff_nostock") <= max_days)
+
+
 def rapid_stockouts(
     stock: DataFrame,
     stores: DataFrame,
@@ -209,16 +238,11 @@ def rapid_stockouts(
     products: DataFrame,
     max_days: int = 7,
 ) -> DataFrame:
-    """Stock-out days within ``max_days`` (inclusive) of the site's previous one."""
-    gaps = stockout_gaps(stock, stores, sales, products)
-    return gaps.where(F.col("days_diff_nostock") <= max_days)
+    return rapid_stockouts_from(stockout_gaps(stock, stores, sales, products), max_days)
 
 
-def mean_days_between_stockouts(
-    stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
-) -> DataFrame:
+def mean_days_between_stockouts_from(gaps: DataFrame) -> DataFrame:
     """Mean days between a site's stock-outs, rounded down; null for a single one."""
-    gaps = stockout_gaps(stock, stores, sales, products)
     return (
         gaps.groupBy("store_location", "product_name", "store_city")
         .agg(F.floor(F.avg("days_diff_nostock")).cast("bigint").alias("avg_time_to_nostock"))
@@ -226,13 +250,13 @@ def mean_days_between_stockouts(
     )
 
 
-def month_end_stock(
-    stock: DataFrame,
-    stores: DataFrame,
-    sales: DataFrame,
-    products: DataFrame,
-    value_at: str = "price",
+def mean_days_between_stockouts(
+    stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
 ) -> DataFrame:
+    return mean_days_between_stockouts_from(stockout_gaps(stock, stores, sales, products))
+
+
+def month_end_stock_from(daily: DataFrame, products: DataFrame, value_at: str = "price") -> DataFrame:
     """Value of the stock left on each site's last sale day of each month whose
     balance is not zero (negative balances included).
 
@@ -244,9 +268,7 @@ def month_end_stock(
     """
     if value_at not in ("price", "cost"):
         raise ValueError("value_at must be 'price' or 'cost'")
-    balances = site_balances(stock, stores, sales, products, "day").where(
-        F.col("stock_left").isNotNull() & (F.col("stock_left") != 0)
-    )
+    balances = daily.where(F.col("stock_left").isNotNull() & (F.col("stock_left") != 0))
     last = balances.groupBy(*SITE, F.year("sale_date"), F.month("sale_date")).agg(
         F.max("sale_date").alias("sale_date"),
         F.max_by("stock_left", "sale_date").alias("stock_left"),
@@ -263,6 +285,17 @@ def month_end_stock(
     ).orderBy("store_city", "store_location", "sale_date")
 
 
+def month_end_stock(
+    stock: DataFrame,
+    stores: DataFrame,
+    sales: DataFrame,
+    products: DataFrame,
+    value_at: str = "price",
+) -> DataFrame:
+    daily = site_balances(stock, stores, sales, products, "day")
+    return month_end_stock_from(daily, products, value_at)
+
+
 def sales_without_stock_row(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Store-product pairs that sell but have no stock row, with their sales."""
     per_pair = sales.groupBy(*PAIR).agg(
