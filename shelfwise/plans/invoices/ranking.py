@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import percent
 from shelfwise.operators.running import running_total
 from shelfwise.plans.invoices.cleaning import cancellations, line_value, purchases
+from shelfwise.sources.staging import materialize
 
 SHARE_TYPE = "decimal(10,5)"
 CUM_TYPE = "decimal(20,5)"
@@ -32,6 +33,7 @@ def _pareto(
     descending: bool,
     score_scale: int = 0,
 ) -> DataFrame:
+    scores = materialize(scores)
     total = scores.agg(F.sum(score_col)).first()[0]
     with_share = scores.select(
         "stock_code",
@@ -94,7 +96,9 @@ def approx_top_stock_codes(clean: DataFrame, min_share: float = 0.01) -> DataFra
     per code and task, so the counts are exact at no extra cost; the result
     therefore meets any approximation bound.
     """
-    counts = purchases(clean).groupBy("stock_code").agg(F.count(F.lit(1)).alias("approx_lines"))
+    counts = materialize(
+        purchases(clean).groupBy("stock_code").agg(F.count(F.lit(1)).alias("approx_lines"))
+    )
     n = counts.agg(F.sum("approx_lines")).first()[0] or 0
     threshold: Column = F.lit(float(min_share) * n)
     return counts.where(F.col("approx_lines") >= threshold).orderBy(F.col("approx_lines").desc())

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import count_quoted_names
+from shelfwise.sources.staging import materialize
 
 SMOOTHING = 5.0
 HOLDOUT_BUCKETS = 5
@@ -148,7 +149,7 @@ def conversion_propensity(outcomes: DataFrame) -> DataFrame:
     """Probability of conversion for every open lead (meetings whose outcome is
     unknown), from a model fitted on the known outcomes.
     """
-    features = propensity_features(outcomes)
+    features = materialize(propensity_features(outcomes))
     fitted = fit_propensity(features)
     open_leads = features.where(F.col("label").isNull())
     return score(fitted.model, open_leads).drop("converted")

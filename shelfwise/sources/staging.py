@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwise.session import new_folder, remove_path
+from shelfwise.session import new_folder, remove_path, shared_dir
 
 _STAGED: dict[str, str] = {}
 
@@ -38,3 +38,13 @@ def release(df: DataFrame) -> None:
         if files:
             spark.catalog.dropTempView(_STAGED.pop(target))
             remove_path(spark, target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate to the shared folder and cut its lineage.
+
+    Used where several jobs read the same aggregate (a total, a row count and
+    the main result), so the expensive input is computed once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
