@@ -1,11 +1,19 @@
 """Daily unit forecasts per store and product.
 
-A seasonal-mean forecast: the expected units of a store-product pair on a
-future day are its mean units on the same weekday over the last
-``history_weeks`` weeks, counting days without sales as zero. Weekday
-seasonality is the strongest pattern of the chain's daily sales, and the
-mean over whole weeks needs only sums, so it is one partial aggregation over
-the recent sales and one join with the generated future days.
+A store-product pair sells a few units on scattered days, so its own
+history is too thin to forecast from alone. The forecast pools evidence:
+
+* the expected rate of a pair from its product's and its store's totals over
+  the last ``history_weeks`` weeks (units of the product x units of the store
+  / units of the chain, per day), which borrows strength across all stores
+  and products;
+* the pair's own recent units, which pull the rate towards what the pair
+  actually sold (the posterior mean of a Poisson rate under a gamma prior
+  centred on the expected rate, worth ``prior_days`` days of sales);
+* the chain's weekday index: units sold on each weekday relative to the
+  average weekday, pooled over everything.
+
+Each estimate is a partial aggregation; the weekday index has seven rows.
 """
 
 from __future__ import annotations
@@ -21,12 +29,13 @@ PAIR = ["store_id", "product_id"]
 def daily_units_forecast(
     sales: DataFrame,
     horizon_days: int = 28,
-    history_weeks: int = 8,
+    history_weeks: int = 12,
     as_of: dt.date | None = None,
+    prior_days: float = 56.0,
 ) -> DataFrame:
     """Forecast units for each pair on each of the ``horizon_days`` days after
-    ``as_of`` (default: the last sale date). Pairs without recent sales are
-    forecast at zero.
+    ``as_of`` (default: the last sale date). A pair that sold before ``as_of``
+    but not in the recent weeks keeps its store and product's expected rate.
 
     Columns: store_id, product_id, forecast_date, weekday, forecast_units.
     """
@@ -39,24 +48,47 @@ def daily_units_forecast(
             F.lit(None).cast("int").alias("weekday"),
             F.lit(None).cast("double").alias("forecast_units"),
         )
+    days = 7 * history_weeks
     last = F.lit(as_of)
-    start = F.date_sub(last, 7 * history_weeks - 1)
     history = sales.where(F.col("sale_date") <= last)
-    recent = (
-        history.where(F.col("sale_date") >= start)
-        .groupBy(*PAIR, F.dayofweek("sale_date").alias("weekday"))
-        .agg((F.coalesce(F.sum("units"), F.lit(0)) / F.lit(float(history_weeks))).alias("mean_units"))
+    recent = history.where(F.col("sale_date") >= F.date_sub(last, days - 1))
+
+    per_pair = recent.groupBy(*PAIR).agg(F.coalesce(F.sum("units"), F.lit(0)).alias("_pair"))
+    per_product = per_pair.groupBy("product_id").agg(F.sum("_pair").alias("_product"))
+    per_store = per_pair.groupBy("store_id").agg(F.sum("_pair").alias("_store"))
+    chain_total = per_pair.agg(F.sum("_pair")).first()[0] or 0
+    expected = (
+        F.coalesce("_product", F.lit(0)) * F.coalesce("_store", F.lit(0)) / F.lit(float(chain_total))
+        if chain_total
+        else F.lit(0.0)
+    ) / F.lit(float(days))
+    own = F.coalesce("_pair", F.lit(0)).cast("double")
+    rate = (own + F.lit(prior_days) * expected) / F.lit(days + prior_days)
+    by_weekday = recent.groupBy(F.dayofweek("sale_date").alias("weekday")).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("_units")
+    )
+    total = by_weekday.agg(F.sum("_units")).first()[0] or 0.0
+    index = by_weekday.select(
+        "weekday",
+        (F.col("_units") / F.lit(total / 7.0) if total else F.lit(1.0)).alias("_index"),
     )
+
     pairs = history.select(*PAIR).distinct()
     future = pairs.select(
         *PAIR,
-        F.explode(
-            F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
-        ).alias("forecast_date"),
+        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias(
+            "forecast_date"
+        ),
     ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return future.join(recent, [*PAIR, "weekday"], "left").select(
-        *PAIR,
-        "forecast_date",
-        "weekday",
-        F.coalesce("mean_units", F.lit(0.0)).alias("forecast_units"),
+    return (
+        future.join(per_pair, PAIR, "left")
+        .join(per_product, "product_id", "left")
+        .join(per_store, "store_id", "left")
+        .join(F.broadcast(index), "weekday", "left")
+        .select(
+            *PAIR,
+            "forecast_date",
+            "weekday",
+            (rate * F.coalesce("_index", F.lit(0.0))).alias("forecast_units"),
+        )
     )

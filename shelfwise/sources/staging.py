@@ -30,12 +30,20 @@ def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return staged
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme and with one leading slash, for comparison."""
+    if ":" in path.split("/", 1)[0]:
+        path = path.split(":", 1)[1]
+    return "/" + path.lstrip("/")
+
+
 def release(df: DataFrame) -> None:
     """Drop a staged table's view and delete its folder, if ``stage`` made it."""
     spark = df.sparkSession
+    files = [_plain(f) for f in df.inputFiles()]
     for target in list(_STAGED):
-        files = [f for f in df.inputFiles() if f.startswith(target) or target in f]
-        if files:
+        prefix = _plain(target).rstrip("/") + "/"
+        if any(f.startswith(prefix) for f in files):
             spark.catalog.dropTempView(_STAGED.pop(target))
             remove_path(spark, target)
 
