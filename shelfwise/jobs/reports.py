@@ -68,6 +68,7 @@ def toy_chain_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "top_product_per_city": sales_plans.top_product_per_city(sales, products, stores),
         "category_seasonality": sales_plans.category_seasonality(sales, products),
         "seasonality_pivot": sales_plans.seasonality_pivot(sales, products),
+        "category_monthly_profit": sales_plans.category_monthly_profit(sales, products),
         "monthly_stockouts": stock_plans.monthly_stockouts_from(monthly),
         "monthly_stockouts_with_oversold": stock_plans.monthly_stockouts_from(
             monthly, include_oversold=True
@@ -77,6 +78,7 @@ def toy_chain_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         ),
         "daily_stockouts": stock_plans.daily_stockouts_from(daily),
         "stockout_gaps": gaps,
+        "site_stockout_rate": stock_plans.site_stockout_rate_from(daily),
         "rapid_stockouts": stock_plans.rapid_stockouts_from(gaps),
         "mean_days_between_stockouts": stock_plans.mean_days_between_stockouts_from(gaps),
         "month_end_stock_value": stock_plans.month_end_stock_from(daily, products, "price"),

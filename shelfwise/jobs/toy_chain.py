@@ -90,6 +90,10 @@ def seasonality_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_plans.seasonality_pivot(*_sales_products(spark, tables_dir))
 
 
+def category_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_plans.category_monthly_profit(*_sales_products(spark, tables_dir))
+
+
 def store_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_plans.store_profit(*_sales_products_stores(spark, tables_dir))
 
@@ -142,6 +146,10 @@ def month_end_stock_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_plans.month_end_stock(*_stock_inputs(spark, tables_dir), value_at="cost")
 
 
+def site_stockout_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_plans.site_stockout_rate(*_stock_inputs(spark, tables_dir))
+
+
 def sales_without_stock_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_plans.sales_without_stock_row(
         read_table(spark, tables_dir, "toy_sales"), read_table(spark, tables_dir, "stock_levels")

@@ -223,3 +223,17 @@ def top_product_per_city(sales: DataFrame, products: DataFrame, stores: DataFram
         .where(F.col("profit") == F.col("_best"))
         .select("store_city", "product_name", "profit")
     )
+
+
+def category_monthly_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Profit and units per (category, year, month): the seasonality of margin
+    beside the seasonality of units. Sales are summed per product and month
+    before the catalog join.
+    """
+    per_product_month = _units_by(sales, "product_id", *_month_parts())
+    joined = per_product_month.join(margin(typed_products(products)), "product_id", "left")
+    return (
+        joined.groupBy("product_category", "year", "month")
+        .agg(_profit().alias("profit"), F.sum("units").alias("units_sold"))
+        .orderBy("product_category", "year", "month")
+    )

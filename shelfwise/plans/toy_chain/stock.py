@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import day_gap
+from shelfwise.functions.numeric import percent
 from shelfwise.operators.sequence import previous_event
 from shelfwise.plans.toy_chain.catalog import typed_products
 
@@ -296,6 +297,26 @@ def month_end_stock(
     return month_end_stock_from(daily, products, value_at)
 
 
+def site_stockout_rate_from(daily: DataFrame) -> DataFrame:
+    """Per site: days with sales, stock-out days and their percentage, most
+    stock-outs first. Points at the sites that run out most often.
+    """
+    per_site = daily.groupBy(*SITE).agg(
+        F.count(F.lit(1)).alias("selling_days"),
+        F.count(F.when(F.col("stock_left") == 0, F.lit(1))).alias("stockout_days"),
+    )
+    return per_site.withColumn(
+        "stockout_rate",
+        percent(F.col("stockout_days"), F.col("selling_days"), 2, "decimal(38,2)"),
+    ).orderBy(F.col("stockout_days").desc(), *SITE)
+
+
+def site_stockout_rate(
+    stock: DataFrame, stores: DataFrame, sales: DataFrame, products: DataFrame
+) -> DataFrame:
+    return site_stockout_rate_from(site_balances(stock, stores, sales, products, "day"))
+
+
 def sales_without_stock_row(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Store-product pairs that sell but have no stock row, with their sales."""
     per_pair = sales.groupBy(*PAIR).agg(
