@@ -9,6 +9,7 @@ path. ``out_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,24 @@ from shelfwise.sources.staging import stage
 from shelfwise.sources.tables import read_table
 
 
+# Results written at the same time. Most results are small, so their jobs
+# are short and leave executors idle; several in flight keep them busy.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    rows = []
-    for name, df in results.items():
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        rows.append(
+        return (
             spark.read.parquet(path)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("analysis"), "rows", F.lit(path).alias("path"))
         )
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        rows = list(pool.map(write, results.items()))
     return reduce(DataFrame.unionByName, rows)
 
 

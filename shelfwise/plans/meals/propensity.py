@@ -118,7 +118,7 @@ def _pipeline(max_iter: int, reg_param: float) -> Pipeline:
     ])
 
 
-def fit_propensity(features: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> PropensityModel:
+def fit_propensity(features: DataFrame, max_iter: int = 30, reg_param: float = 0.01) -> PropensityModel:
     """Fit on known, non-held-out meetings; report the held-out ROC AUC."""
     known = features.where(F.col("label").isNotNull())
     train = known.where(~F.col("holdout"))
