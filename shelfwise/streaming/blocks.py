@@ -7,6 +7,12 @@ by block; a block's current content is its folder in the newest committed
 version that touched it (a version is committed once Spark wrote its
 ``_SUCCESS`` marker).
 
+Each version ends with a manifest, ``v=<n>/_blocks.json``, naming for every
+block the version that holds its current content. The manifest is written
+last, so a version counts as committed once it exists, and a batch finds
+the current blocks by reading the newest manifest instead of listing every
+older version: the cost per batch stays flat however long the stream runs.
+
 This makes a streaming merge idempotent: replaying batch ``n`` after a stop
 reads the blocks as they were before ``n`` (only versions below ``n``) and
 overwrites ``v=<n>`` with the same content, so nothing is lost or counted
@@ -15,15 +21,17 @@ twice. Versions written by earlier runs are never deleted by this class.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.session import list_dir, path_exists
+from shelfwise.session import list_dir, path_exists, read_text, write_text
 
 PART = "_block"
+MANIFEST = "_blocks.json"
 _VERSION_DIGITS = 12
 
 
@@ -40,27 +48,28 @@ class BlockTable:
         self.schema = schema
         self.block_col = block_col
 
-    def _committed_versions(self, before: int | None = None) -> list[int]:
-        versions = []
-        for name in list_dir(self.spark, self.path):
-            if not name.startswith("v="):
-                continue
-            version = int(name[2:])
+    def _block_versions(self, before: int | None = None) -> dict[str, int]:
+        """Block folder name to the version holding its current content, from
+        the newest manifest below ``before``.
+        """
+        versions = sorted(
+            (int(name[2:]) for name in list_dir(self.spark, self.path) if name.startswith("v=")),
+            reverse=True,
+        )
+        for version in versions:
             if before is not None and version >= before:
                 continue
-            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(version)
-        return sorted(versions)
+            manifest = f"{self.path}/{_version_name(version)}/{MANIFEST}"
+            if path_exists(self.spark, manifest):
+                return json.loads(read_text(self.spark, manifest))
+        return {}
 
     def current_blocks(self, before: int | None = None) -> dict[str, str]:
         """Block folder name to the folder of its newest committed content."""
-        latest: dict[str, str] = {}
-        for version in self._committed_versions(before):
-            folder = f"{self.path}/{_version_name(version)}"
-            for name in list_dir(self.spark, folder):
-                if name.startswith(f"{PART}="):
-                    latest[name] = f"{folder}/{name}"
-        return latest
+        return {
+            name: f"{self.path}/{_version_name(version)}/{name}"
+            for name, version in self._block_versions(before).items()
+        }
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -90,17 +99,28 @@ class BlockTable:
         touched = [r[0] for r in batch.select(self.block_col).distinct().collect()]
         if not touched:
             return
-        previous = self.current_blocks(before=batch_id)
+        previous = self._block_versions(before=batch_id)
         wanted = {self._folder_name(b) for b in touched}
-        folders = sorted(path for name, path in previous.items() if name in wanted)
+        folders = sorted(
+            f"{self.path}/{_version_name(version)}/{name}"
+            for name, version in previous.items()
+            if name in wanted
+        )
         merged = combine(self._read_folders(folders).unionByName(batch.select(*self.schema.names)))
+        target = f"{self.path}/{_version_name(batch_id)}"
         (
             merged.select(*self.schema.names)
             .withColumn(PART, F.col(self.block_col))
             .write.mode("overwrite")
             .partitionBy(PART)
-            .parquet(f"{self.path}/{_version_name(batch_id)}")
+            .parquet(target)
         )
+        # A touched block whose merge left no rows has no folder in the new
+        # version and leaves the manifest.
+        written = {name for name in list_dir(self.spark, target) if name.startswith(f"{PART}=")}
+        current = {name: v for name, v in previous.items() if name not in wanted}
+        current.update({name: batch_id for name in written})
+        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(current, sort_keys=True))
 
     @staticmethod
     def _folder_name(block) -> str:
