@@ -72,6 +72,10 @@ def country_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.country_sales_summary(_clean(spark, tables_dir))
 
 
+def country_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.country_monthly_revenue(_clean(spark, tables_dir))
+
+
 def monthly_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.monthly_cancellation_rate(_clean(spark, tables_dir))
 

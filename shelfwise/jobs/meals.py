@@ -40,6 +40,10 @@ def rep_converted_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.rep_converted_value(_outcomes(spark, tables_dir))
 
 
+def rep_meal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion.rep_meal_mix(_outcomes(spark, tables_dir))
+
+
 def conversion_by_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.conversion_by_participants(_outcomes(spark, tables_dir))
 

@@ -117,6 +117,7 @@ def invoice_lines_report(spark: SparkSession, tables_dir: str, out_dir: str | No
         "one_time_invoice_customers": customers.one_time_invoice_customers(clean),
         "country_sales_summary": summaries.country_sales_summary(clean),
         "monthly_cancellation_rate": summaries.monthly_cancellation_rate(clean),
+        "country_monthly_revenue": summaries.country_monthly_revenue(clean),
         "approx_distinct_customers_by_country": summaries.approx_distinct_customers_by_country(
             clean
         ),
@@ -145,6 +146,7 @@ def meal_conversion_report(
         "conversion_price_gap": conversion.conversion_price_gap(outcomes),
         "conversion_by_rep": conversion.conversion_by_rep(outcomes),
         "rep_converted_value": conversion.rep_converted_value(outcomes),
+        "rep_meal_mix": conversion.rep_meal_mix(outcomes),
         "conversion_by_participants": conversion.conversion_by_participants(outcomes),
         "approx_meal_price_quantiles": conversion.approx_meal_price_quantiles(meals),
         "conversion_propensity": propensity.conversion_propensity(outcomes),

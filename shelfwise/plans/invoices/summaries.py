@@ -29,6 +29,39 @@ def country_sales_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def country_monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Per country and calendar month: purchase lines and revenue, cancelled
+    lines and their value (quantity times price as recorded, so usually
+    negative). Values are 0.00 where a month has no such lines.
+
+    One partial aggregation per (country, month); a country holding most of
+    the lines costs one row per month after the map side.
+    """
+    bought = F.col("is_cancelled") == 0
+    cancelled = F.col("is_cancelled") == 1
+    money = "decimal(38,2)"
+    return (
+        clean.groupBy(
+            "country",
+            F.year("invoice_date").alias("year"),
+            F.month("invoice_date").alias("month"),
+        )
+        .agg(
+            F.count(F.when(bought, F.lit(1))).alias("purchase_lines"),
+            F.coalesce(F.sum(F.when(bought, line_value())), F.lit(0)).cast(money).alias("revenue"),
+            F.count(F.when(cancelled, F.lit(1))).alias("cancelled_lines"),
+            F.coalesce(F.sum(F.when(cancelled, line_value())), F.lit(0))
+            .cast(money)
+            .alias("cancelled_value"),
+        )
+        .orderBy(
+            F.col("country").asc_nulls_first(),
+            F.col("year").asc_nulls_first(),
+            F.col("month").asc_nulls_first(),
+        )
+    )
+
+
 def monthly_cancellation_rate(clean: DataFrame) -> DataFrame:
     """Per calendar month: clean lines, cancelled lines and their percentage."""
     per_month = clean.groupBy(

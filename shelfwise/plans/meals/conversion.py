@@ -111,6 +111,29 @@ def rep_converted_value(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def rep_meal_mix(outcomes: DataFrame) -> DataFrame:
+    """Per representative and meal type: meetings, known outcomes,
+    conversions and the conversion rate of the known outcomes.
+
+    Shows which meal types each representative uses and which of them win
+    orders. A cell without any known outcome has a null rate.
+    """
+    return (
+        outcomes.groupBy("sales_rep_id", "sales_rep", "type_of_meal")
+        .agg(
+            F.count(F.lit(1)).alias("meetings"),
+            F.count("converted").alias("known"),
+            F.count(F.when(F.col("converted") == 1, F.lit(1))).alias("conversions"),
+        )
+        .withColumn("conv_rate", percent(F.col("conversions"), F.col("known"), 2, RATE_TYPE))
+        .orderBy(
+            F.col("sales_rep_id").asc_nulls_first(),
+            F.col("sales_rep").asc_nulls_first(),
+            F.col("type_of_meal").asc_nulls_first(),
+        )
+    )
+
+
 def conversion_by_participants(outcomes: DataFrame) -> DataFrame:
     """Conversion rate by the number of people at the meal."""
     return (

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans.invoices import cleaning, customers, ranking
+from shelfwise.plans.invoices import cleaning, customers, ranking, summaries
 from shelfwise.plans.meals import conversion
 from shelfwise.plans.toy_chain import stock
 from shelfwise.sources.tables import RAW_SCHEMAS
@@ -140,6 +140,12 @@ def test_purchase_gaps_and_one_time(clean_lines):
     assert [(r.customer_id, r.invoice_no) for r in once] == [("22222", "103")]
 
 
+def test_country_monthly_revenue(clean_lines):
+    rows = [tuple(r) for r in summaries.country_monthly_revenue(clean_lines).collect()]
+    # 2 x 1.50 + 4 x 2.35 + 4 x 1.00 bought; one line of -1 x 1.50 cancelled.
+    assert rows == [("X", 2011, 1, 3, Decimal("16.40"), 1, Decimal("-1.50"))]
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark):
     meals = spark.createDataFrame(
@@ -176,6 +182,12 @@ def test_conversion_rates(outcomes):
     assert by_rep == {None: (0, Decimal("0.00")), 0: (2, Decimal("66.67")), 1: (1, Decimal("33.33"))}
 
 
+def test_rep_meal_mix(outcomes):
+    rows = [tuple(r) for r in conversion.rep_meal_mix(outcomes).collect()]
+    # Five dinners, three with a known outcome, one of them converted.
+    assert rows == [("r1", "Rep", "Dinner", 5, 3, 1, Decimal("33.33"))]
+
+
 def test_empty_inputs(spark, chain):
     stock_rows, stores, sales, products = chain
     none = sales.where(F.lit(False))
