@@ -38,10 +38,12 @@ class BoostedTrees:
     def fit(self, features: np.ndarray, target: np.ndarray) -> BoostedTrees:
         share = (target.sum() + 0.5) / (len(target) + 1)
         self.base = float(np.log(share / (1 - share)))
+        if not 0 < target.sum() < len(target):
+            return self
         cuts = np.linspace(0, 1, self.limits_per_feature + 2)[1:-1]
         limits = [np.unique(np.quantile(column, cuts, method="lower")) for column in features.T]
         scores = np.full(len(target), self.base)
-        for _ in range(self.rounds if 0 < target.sum() < len(target) else 0):
+        for _ in range(self.rounds):
             chance = 1 / (1 + np.exp(-scores))
             tree = self._grow(features, chance - target, chance * (1 - chance), np.arange(len(target)), limits, self.depth)
             self.trees.append(tree)
