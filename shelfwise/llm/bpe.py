@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,10 @@ from shelfwise.llm.text_columns import with_text_columns
 PART_CHARS = 32_768
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 128
-#: Distinct words whose ids a task keeps for later texts.
-REMEMBERED = 600_000
+#: Distinct words whose ids a Python worker keeps for later texts.
+REMEMBERED = 200_000
+#: Words that the library encodes at a time.
+_LEARNED_AT_A_TIME = 10_000
 
 # Characters that may not lie between an exchanged token and a cut: the longest
 # special token, and as many that start a new character in normalisation.
@@ -66,18 +69,23 @@ class Encoder:
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.sizes = self.starts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _learn(self, new: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()))
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
+        # For each token of the words, its id and where in its word it ends.
+        self.ids = self.ends = np.zeros(0, np.int32)
+
+    def _learn(self, new: set[str]) -> None:
+        parts = [(self.sizes, self.ids, self.ends)]
+        for some in batched(new, _LEARNED_AT_A_TIME):
+            self.number.update(zip(some, range(len(self.number), len(self.number) + len(some)), strict=True))
+            found = self.tokenizer.encode_batch(list(some), add_special_tokens=False)
+            sizes = np.fromiter((len(e) for e in found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, sizes.sum())
+            ends = np.fromiter((b for e in found for _, b in e.offsets), np.int32, sizes.sum())
+            parts.append((sizes, ids, ends))
+        self.sizes, self.ids, self.ends = (np.concatenate(some) for some in zip(*parts, strict=True))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def encode(self, texts: list[str]) -> Iterator[Encoding]:
+        """The ids of each text, and where its tokens end."""
         split = []
         for text in texts:
             for space in "\t\n\x0b\x0c\r":
@@ -88,19 +96,28 @@ class Encoder:
             self._forget()
             new = set().union(*split)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         for words in split:
             which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
             sizes = self.sizes[which]
             ends = np.cumsum(sizes)
-            yield self.ids[np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + sizes, sizes)]
+            tokens = np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + sizes, sizes)
+            after = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            begins = np.append(0, after[:-1]).astype(np.int32)
+            yield Encoding(self.ids[tokens], self.ends[tokens] + np.repeat(begins, sizes))
 
-    def encode_with_ends(self, text: str) -> Encoding:
-        """The ids of one text and where each token ends."""
+    def encode_window(self, text: str) -> Encoding:
+        """One short text, encoded by the library as a whole."""
         found = self.tokenizer.encode(text, add_special_tokens=False)
         return Encoding(np.array(found.ids, np.int32), np.array([b for _, b in found.offsets], np.int32))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of a Python worker, which serves one task after another."""
+    return Encoder(tokenizer_file)
+
+
 def _settled(text: str, start: int, stop: int) -> bool:
     """Whether enough text lies between a token's end and a cut or edge."""
     between = text[start:stop]
@@ -180,19 +197,19 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int) -> Data
     )
 
     def encode_parts() -> Callable[[list[str]], Iterable[tuple]]:
-        encoder = Encoder(tokenizer_file)
-        return lambda some: ((e.ids, np.diff(e.ends, prepend=0)) for e in map(encoder.encode_with_ends, some))
+        encoder = _encoder(tokenizer_file)
+        return lambda some: ((e.ids, np.diff(e.ends, prepend=0)) for e in encoder.encode(some))
 
     encoded = with_text_columns(parts, "__text", "__ids array<int>, __steps array<int>", encode_parts)
 
     def join(rows: pa.Table) -> pa.Table:
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         rows = rows.sort_by("__part")
         found = [
             Encoding(np.array(i.values, np.int32), np.cumsum(np.array(s.values), dtype=np.int32))
             for i, s in zip(rows["__ids"], rows["__steps"], strict=True)
         ]
-        whole = join_parts(rows["__text"].to_pylist(), found, encoder.encode_with_ends)
+        whole = join_parts(rows["__text"].to_pylist(), found, encoder.encode_window)
         return pa.table({"__key": rows["__key"][:1], "token_ids": pa.array([whole.ids], pa.list_(pa.int32()))})
 
     return encoded.groupBy("__key").applyInArrow(join, "__key string, token_ids array<int>")
@@ -214,8 +231,8 @@ def encode_documents(
     is_long = F.coalesce(F.length(text) > part_chars, F.lit(False))
 
     def encode_whole() -> Callable[[list[str]], Iterable[tuple]]:
-        encoder = Encoder(tokenizer_file)
-        return lambda some: ((ids,) for ids in encoder.encode(some))
+        encoder = _encoder(tokenizer_file)
+        return lambda some: ((e.ids,) for e in encoder.encode(some))
 
     short = with_text_columns(docs.where(~is_long), text, "token_ids array<int>", encode_whole)
     long = docs.where(is_long).withColumn("__key", F.sha2(text, 256))
@@ -231,7 +248,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Encoder(tokenizer_file).tokenizer
+        tokenizer = _encoder(tokenizer_file).tokenizer
         for batch in batches:
             found = []
             for at in range(0, len(batch), 256):

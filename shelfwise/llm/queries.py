@@ -143,9 +143,14 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_on_labels(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
-    """The toxicity model learnt from the labels of ``docs`` that are not held out."""
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~is_held_out())
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """The toxicity model learnt from the labels of ``docs`` that are not held out.
+
+    The labels are sampled before they meet the texts, so few texts move.
+    """
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    labels = labels.where(~is_held_out() & F.col("toxic").isin(0, 1))
+    some = toxicity.sample_rows(labels, "doc_id", toxicity.TRAINING_ROWS)
+    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(some, "doc_id"), training_rows=None)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ HASH_BITS = 20
 TRAINING_ROWS = 20_000
 #: N-grams that get a weight: those whose ratio is the clearest.
 FEATURES = 4_096
+#: Characters whose n-grams are held at a time, to bound memory.
+BLOCK_CHARS = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,14 +41,32 @@ class ToxicityModel:
     intercept: float
 
 
-def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pieces(texts: list[str]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The texts in blocks of about ``BLOCK_CHARS``: numbers of texts, and characters.
+
+    A long text is cut into pieces that overlap, so that no n-gram is lost.
+    """
+    owners, codes, size = [], [], 0
+    for number, text in enumerate(texts):
+        whole = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        for at in range(0, max(1, len(whole) - GRAM_LENGTHS[-1] + 1), BLOCK_CHARS):
+            owners.append(number)
+            codes.append(whole[at : at + BLOCK_CHARS + GRAM_LENGTHS[-1] - 1])
+            size += len(codes[-1])
+            if size >= BLOCK_CHARS:
+                yield owners, codes
+                owners, codes, size = [], [], 0
+    if owners:
+        yield owners, codes
+
+
+def _grams(owners: list[int], pieces: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, the hashes and the numbers of the texts they start in."""
-    coded = [np.frombuffer(t.lower().encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    sizes = np.array([len(c) for c in coded], np.int64)
-    codes = np.concatenate([*coded, np.zeros(1, np.uint32)]).astype(np.uint64) + np.uint64(1)
+    sizes = np.array([len(c) for c in pieces], np.int64)
+    codes = np.concatenate([*pieces, np.zeros(1, np.uint32)]).astype(np.uint64) + np.uint64(1)
     # A blank of white space counts as one space, whichever it is.
     codes[(codes >= 10) & (codes <= 14)] = 33
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    owner = np.repeat(np.array(owners, np.int64), sizes)
     end = np.repeat(np.cumsum(sizes), sizes)
     rolling = codes
     done = 1
@@ -62,9 +82,16 @@ def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _present(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs (text number, n-gram) among the ``wanted`` n-grams."""
-    pairs = [owner[wanted[h]] << HASH_BITS | h[wanted[h]] for h, owner in _grams(texts)]
-    found = np.unique(np.concatenate(pairs))
-    return found >> HASH_BITS, found & ((1 << HASH_BITS) - 1)
+    found = [np.zeros(0, np.int64)]
+    for owners, pieces in _pieces(texts):
+        pairs = []
+        for hashes, owner in _grams(owners, pieces):
+            some = wanted[hashes]
+            pairs.append(owner[some] << HASH_BITS | hashes[some])
+        found.append(np.unique(np.concatenate(pairs)))
+    # Only a text that was cut may have a pair in two blocks.
+    pairs = np.unique(np.concatenate(found))
+    return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
 def _clearest_ratios(counts: DataFrame, toxic: int, other: int, features: int) -> dict[int, float]:
@@ -79,26 +106,32 @@ def _clearest_ratios(counts: DataFrame, toxic: int, other: int, features: int) -
     return {row["gram"]: row["ratio"] for row in best.collect()}
 
 
+def sample_rows(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, picked by a hash of ``column``."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit_toxicity(
     labelled: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    training_rows: int = TRAINING_ROWS,
+    training_rows: int | None = TRAINING_ROWS,
     features: int = FEATURES,
 ) -> ToxicityModel:
     """Learn from rows with a text and a label of 1 (toxic) or 0.
 
     At most about ``training_rows`` rows are used, picked by a hash of their
-    text; other labels and rows without text are left out. If one of the two
+    text, or all if that is None; other labels and rows without text are left
+    out. If one of the two
     labels is missing, every text scores that label's share of 0 or 1, and 0.5
     if there are no rows at all.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         "text is not null and label in (0, 1)"
     )
-    share = training_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    if training_rows is not None:
+        rows = sample_rows(rows, "text", training_rows)
     rows = materialize(rows.repartition(F.xxhash64("text")))
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
