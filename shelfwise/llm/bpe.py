@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_columns import with_text_columns
+from shelfwise.llm.text_columns import arrow_types, with_text_columns
 
 #: Characters of the longest text that is encoded in one piece.
 PART_CHARS = 32_768
@@ -64,14 +64,18 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.sizes = self.starts = np.zeros(0, np.int64)
         # For each token of the words, its id and where in its word it ends.
         self.ids = self.ends = np.zeros(0, np.int32)
 
+    def _forget(self, new: set[str]) -> None:
+        """Drop the words that were learnt last."""
+        for word in new:
+            del self.number[word]
+        self.sizes, self.starts = (some[: len(self.number)] for some in (self.sizes, self.starts))
+        self.ids, self.ends = (some[: self.sizes.sum()] for some in (self.ids, self.ends))
+
     def _learn(self, new: set[str]) -> None:
         parts = [(self.sizes, self.ids, self.ends)]
         for some in batched(new, _LEARNED_AT_A_TIME):
@@ -92,11 +96,7 @@ class Encoder:
                 text = text.replace(space, " ")
             split.append(text.split(" "))
         new = set().union(*split).difference(self.number)
-        if len(self.number) + len(new) > REMEMBERED:
-            self._forget()
-            new = set().union(*split)
-        if new:
-            self._learn(new)
+        self._learn(new)
         for words in split:
             which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
             sizes = self.sizes[which]
@@ -105,6 +105,13 @@ class Encoder:
             after = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
             begins = np.append(0, after[:-1]).astype(np.int32)
             yield Encoding(self.ids[tokens], self.ends[tokens] + np.repeat(begins, sizes))
+        if len(self.number) > REMEMBERED:
+            # The frequent words came early and stay.
+            self._forget(new)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of the ids, special tokens included."""
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def encode_window(self, text: str) -> Encoding:
         """One short text, encoded by the library as a whole."""
@@ -178,8 +185,13 @@ def join_parts(texts: list[str], parts: list[Encoding], encode: Callable[[str],
     return parts[0]
 
 
-def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int) -> DataFrame:
-    """``(__key, token_ids)`` of distinct long texts ``(__key, __text)``."""
+def _results(encoder: Encoder, ids: list[np.ndarray], fields: str) -> list[list]:
+    """The columns named in ``fields``: ids, and the texts decoded from them if asked for."""
+    return [ids, [encoder.decode(i.tolist()) for i in ids]] if "decoded_text" in fields else [ids]
+
+
+def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int, fields: str) -> DataFrame:
+    """``__key`` and the ``fields`` of distinct long texts ``(__key, __text)``."""
     halvings = F.ceil(F.log2(F.length("__text") / F.lit(part_chars)))
     parts = (
         texts.withColumn("__n", F.pow(F.lit(2), halvings).cast("int"))
@@ -210,16 +222,20 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int) -> Data
             for i, s in zip(rows["__ids"], rows["__steps"], strict=True)
         ]
         whole = join_parts(rows["__text"].to_pylist(), found, encoder.encode_window)
-        return pa.table({"__key": rows["__key"][:1], "token_ids": pa.array([whole.ids], pa.list_(pa.int32()))})
+        columns = [pa.array(c, t) for c, t in zip(_results(encoder, [whole.ids], fields), arrow_types(fields), strict=True)]
+        return pa.table([rows["__key"][:1], *columns], names=["__key", *(f.split()[0] for f in fields.split(", "))])
 
-    return encoded.groupBy("__key").applyInArrow(join, "__key string, token_ids array<int>")
+    return encoded.groupBy("__key").applyInArrow(join, f"__key string, {fields}")
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str, text: str = "text", part_chars: int = PART_CHARS
+    docs: DataFrame, tokenizer_file: str, text: str = "text", part_chars: int = PART_CHARS, decode: bool = False
 ) -> DataFrame:
     """Add ``token_ids``, equal to the library's ids of each whole text.
 
+    With ``decode``, the ``decoded_text`` of :func:`decode_documents` is added
+    too, in the same pass.
+
     No begin and end tokens are added; the strings of special tokens inside a
     text become these tokens. Texts above ``part_chars`` characters are encoded
     in parts by several tasks, each distinct text once. ``tokenizer_file`` must
@@ -227,17 +243,18 @@ def encode_documents(
 
     A null or empty text has no ids. Repeated rows stay, with equal ids.
     """
-    docs = docs.drop("token_ids")
+    fields = "token_ids array<int>" + ", decoded_text string" * decode
+    docs = docs.drop(*(f.split()[0] for f in fields.split(", ")))
     is_long = F.coalesce(F.length(text) > part_chars, F.lit(False))
 
     def encode_whole() -> Callable[[list[str]], Iterable[tuple]]:
         encoder = _encoder(tokenizer_file)
-        return lambda some: ((e.ids,) for e in encoder.encode(some))
+        return lambda some: zip(*_results(encoder, [e.ids for e in encoder.encode(some)], fields), strict=True)
 
-    short = with_text_columns(docs.where(~is_long), text, "token_ids array<int>", encode_whole)
+    short = with_text_columns(docs.where(~is_long), text, fields, encode_whole)
     long = docs.where(is_long).withColumn("__key", F.sha2(text, 256))
     distinct = long.groupBy("__key").agg(F.first(text).alias("__text"))
-    encoded = _encode_long(distinct, tokenizer_file, part_chars)
+    encoded = _encode_long(distinct, tokenizer_file, part_chars, fields)
     return short.unionByName(long.join(encoded, "__key").drop("__key"))
 
 
@@ -248,12 +265,8 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _encoder(tokenizer_file).tokenizer
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
-            found = []
-            for at in range(0, len(batch), 256):
-                some = [v or [] for v in batch[at : at + 256].to_pylist()]
-                found += tokenizer.decode_batch(some, skip_special_tokens=False)
-            yield pa.array(found, pa.string())
+            yield pa.array([encoder.decode(v.as_py() or []) for v in batch], pa.string())
 
     return docs.withColumn("decoded_text", F.arrow_udf(decode, "string")(F.col(ids)))

@@ -65,8 +65,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER)).drop("text")
-    return bpe.decode_documents(encoded, tokenizer_file(WORD_TOKENIZER)).select(
+    return bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _joined_digest(F.col("token_ids"), " ").alias("ids_sha256"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Texts handled at a time inside a batch that Spark sends, to bound memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -52,13 +52,14 @@ def with_text_columns(
                 [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=fields
             )
 
-    kinds = _arrow_types(schema)
+    kinds = arrow_types(schema)
     found = F.arrow_udf(run, schema)(F.col(text))
     kept = [c for c in df.columns if c not in fields]
     return df.withColumn("__found", found).select(*kept, *(f"__found.{f}" for f in fields))
 
 
-def _arrow_types(schema: str) -> list[pa.DataType]:
+def arrow_types(schema: str) -> list[pa.DataType]:
+    """The Arrow types of the fields in ``schema``."""
     plain = {
         "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string(),
         "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()),

@@ -80,6 +80,12 @@ def _grams(owners: list[int], pieces: list[np.ndarray]) -> Iterator[tuple[np.nda
         yield hashes[inside].astype(np.int64), owner[:n][inside]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is far faster here than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(values[:1] == values[:1], values[1:] != values[:-1])]
+
+
 def _present(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs (text number, n-gram) among the ``wanted`` n-grams."""
     found = [np.zeros(0, np.int64)]
@@ -88,9 +94,9 @@ def _present(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for hashes, owner in _grams(owners, pieces):
             some = wanted[hashes]
             pairs.append(owner[some] << HASH_BITS | hashes[some])
-        found.append(np.unique(np.concatenate(pairs)))
-    # Only a text that was cut may have a pair in two blocks.
-    pairs = np.unique(np.concatenate(found))
+        found.append(_distinct(np.concatenate(pairs)))
+    # A text that was cut may have a pair in two blocks.
+    pairs = _distinct(np.concatenate(found))
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 

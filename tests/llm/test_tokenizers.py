@@ -45,14 +45,15 @@ def test_counts_equal_those_of_whole_texts(spark, piece_model):
     assert found == {i: (len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(some)}
 
 
-@pytest.mark.parametrize("part_chars", [48, 32_768])
+@pytest.mark.parametrize("part_chars", [48, 500])
 def test_ids_and_decoded_texts_equal_those_of_whole_texts(spark, word_tokenizer, part_chars):
     library = Tokenizer.from_file(word_tokenizer)
     library.no_padding()
     library.no_truncation()
     some = texts(2, 1_500)
-    encoded = encode_documents(documents(spark, list(enumerate(some))), word_tokenizer, part_chars=part_chars)
-    found = decode_documents(encoded, word_tokenizer).collect()
+    docs = documents(spark, list(enumerate(some))).withColumn("token_ids", F.lit("old"))
+    encoded = encode_documents(docs, word_tokenizer, part_chars=part_chars, decode=part_chars > 48)
+    found = (encoded if part_chars > 48 else decode_documents(encoded, word_tokenizer)).collect()
     assert len(found) == len(some)
     for row in found:
         ids = library.encode(some[row.doc_id] or "", add_special_tokens=False).ids
