@@ -47,8 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their token ids and the text that these decode to."""
-    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
-    return bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return bpe.encode_documents(docs, queries.tokenizer_file(queries.WORD_TOKENIZER), decode=True)
 
 
 STAGES = [
