@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text_columns import arrow_types, with_text_columns
 
 #: Characters of the longest text that is encoded in one piece.
-PART_CHARS = 32_768
+PART_CHARS = 65_536
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 128
 #: Distinct words whose ids a Python worker keeps for later texts.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Words that the library encodes at a time.
 _LEARNED_AT_A_TIME = 10_000
 
@@ -66,30 +66,30 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.number: dict[str, int] = {}
         self.sizes = self.starts = np.zeros(0, np.int64)
-        # For each token of the words, its id and where in its word it ends.
-        self.ids = self.ends = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.int32)
+        # Without a decoder, the library joins the tokens by spaces.
+        size = self.tokenizer.get_vocab_size() if self.tokenizer.decoder is None else 0
+        self.tokens = np.array([self.tokenizer.id_to_token(i) for i in range(size)], object)
 
     def _forget(self, new: set[str]) -> None:
         """Drop the words that were learnt last."""
         for word in new:
             del self.number[word]
         self.sizes, self.starts = (some[: len(self.number)] for some in (self.sizes, self.starts))
-        self.ids, self.ends = (some[: self.sizes.sum()] for some in (self.ids, self.ends))
+        self.ids = self.ids[: self.sizes.sum()]
 
     def _learn(self, new: set[str]) -> None:
-        parts = [(self.sizes, self.ids, self.ends)]
+        sizes, ids = [self.sizes], [self.ids]
         for some in batched(new, _LEARNED_AT_A_TIME):
             self.number.update(zip(some, range(len(self.number), len(self.number) + len(some)), strict=True))
-            found = self.tokenizer.encode_batch(list(some), add_special_tokens=False)
-            sizes = np.fromiter((len(e) for e in found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, sizes.sum())
-            ends = np.fromiter((b for e in found for _, b in e.offsets), np.int32, sizes.sum())
-            parts.append((sizes, ids, ends))
-        self.sizes, self.ids, self.ends = (np.concatenate(some) for some in zip(*parts, strict=True))
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, sizes[-1].sum()))
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def encode(self, texts: list[str]) -> Iterator[Encoding]:
-        """The ids of each text, and where its tokens end."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         split = []
         for text in texts:
             for space in "\t\n\x0b\x0c\r":
@@ -101,20 +101,19 @@ class Encoder:
             which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
             sizes = self.sizes[which]
             ends = np.cumsum(sizes)
-            tokens = np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + sizes, sizes)
-            after = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            begins = np.append(0, after[:-1]).astype(np.int32)
-            yield Encoding(self.ids[tokens], self.ends[tokens] + np.repeat(begins, sizes))
+            yield self.ids[np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + sizes, sizes)]
         if len(self.number) > REMEMBERED:
             # The frequent words came early and stay.
             self._forget(new)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        if self.tokenizer.decoder is None:
+            return " ".join(self.tokens[ids].tolist())
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def encode_window(self, text: str) -> Encoding:
-        """One short text, encoded by the library as a whole."""
+    def encode_with_ends(self, text: str) -> Encoding:
+        """The ids of one text and where each token ends."""
         found = self.tokenizer.encode(text, add_special_tokens=False)
         return Encoding(np.array(found.ids, np.int32), np.array([b for _, b in found.offsets], np.int32))
 
@@ -187,7 +186,7 @@ def join_parts(texts: list[str], parts: list[Encoding], encode: Callable[[str],
 
 def _results(encoder: Encoder, ids: list[np.ndarray], fields: str) -> list[list]:
     """The columns named in ``fields``: ids, and the texts decoded from them if asked for."""
-    return [ids, [encoder.decode(i.tolist()) for i in ids]] if "decoded_text" in fields else [ids]
+    return [ids, [encoder.decode(i) for i in ids]] if "decoded_text" in fields else [ids]
 
 
 def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int, fields: str) -> DataFrame:
@@ -210,7 +209,7 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int, fields:
 
     def encode_parts() -> Callable[[list[str]], Iterable[tuple]]:
         encoder = _encoder(tokenizer_file)
-        return lambda some: ((e.ids, np.diff(e.ends, prepend=0)) for e in encoder.encode(some))
+        return lambda some: ((e.ids, np.diff(e.ends, prepend=0)) for e in map(encoder.encode_with_ends, some))
 
     encoded = with_text_columns(parts, "__text", "__ids array<int>, __steps array<int>", encode_parts)
 
@@ -221,7 +220,7 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int, fields:
             Encoding(np.array(i.values, np.int32), np.cumsum(np.array(s.values), dtype=np.int32))
             for i, s in zip(rows["__ids"], rows["__steps"], strict=True)
         ]
-        whole = join_parts(rows["__text"].to_pylist(), found, encoder.encode_window)
+        whole = join_parts(rows["__text"].to_pylist(), found, encoder.encode_with_ends)
         columns = [pa.array(c, t) for c, t in zip(_results(encoder, [whole.ids], fields), arrow_types(fields), strict=True)]
         return pa.table([rows["__key"][:1], *columns], names=["__key", *(f.split()[0] for f in fields.split(", "))])
 
@@ -249,7 +248,7 @@ def encode_documents(
 
     def encode_whole() -> Callable[[list[str]], Iterable[tuple]]:
         encoder = _encoder(tokenizer_file)
-        return lambda some: zip(*_results(encoder, [e.ids for e in encoder.encode(some)], fields), strict=True)
+        return lambda some: zip(*_results(encoder, list(encoder.encode(some)), fields), strict=True)
 
     short = with_text_columns(docs.where(~is_long), text, fields, encode_whole)
     long = docs.where(is_long).withColumn("__key", F.sha2(text, 256))
@@ -267,6 +266,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            yield pa.array([encoder.decode(v.as_py() or []) for v in batch], pa.string())
+            found = (np.array(v.as_py() or [], np.int64) for v in batch)
+            yield pa.array([encoder.decode(v) for v in found], pa.string())
 
     return docs.withColumn("decoded_text", F.arrow_udf(decode, "string")(F.col(ids)))
