@@ -30,7 +30,7 @@ PART_CHARS = 65_536
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 128
 #: Distinct words whose ids a Python worker keeps for later texts.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Words that the library encodes at a time.
 _LEARNED_AT_A_TIME = 10_000
 
