@@ -26,8 +26,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """The document with the smallest id of each group of near duplicates."""
     numbered = with_row_numbers(docs, "doc_id", "__row")
     groups = simhash.near_duplicates(numbered, doc_id="__row")
-    kept = groups.where(F.col("__row") == F.col("component_id")).select("__row")
-    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
+    # As a written table the copies' numbers have a known size, so that Spark can
+    # tell whether they fit a broadcast and the texts may stay where they are.
+    path = new_folder(spark, "copies")
+    groups.where(F.col("__row") != F.col("component_id")).select("__row").write.parquet(path)
+    return numbered.join(spark.read.parquet(path), "__row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
