@@ -53,4 +53,5 @@ def approx_meal_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return propensity.conversion_propensity(_outcomes(spark, tables_dir))
+    leads = read_table(spark, tables_dir, "order_leads")
+    return propensity.conversion_propensity(_outcomes(spark, tables_dir), leads)

@@ -133,10 +133,11 @@ def meal_conversion_report(
     """Join meals, leads and representatives, then rate conversion."""
     out_dir = out_dir or new_folder(spark, "reports/meal_conversion")
     meals = read_table(spark, tables_dir, "meal_invoices")
+    leads = read_table(spark, tables_dir, "order_leads")
     outcomes = stage(
         conversion.meeting_outcomes(
             meals,
-            read_table(spark, tables_dir, "order_leads"),
+            leads,
             read_table(spark, tables_dir, "sales_team"),
         ),
         "meeting_outcomes",
@@ -149,6 +150,6 @@ def meal_conversion_report(
         "rep_meal_mix": conversion.rep_meal_mix(outcomes),
         "conversion_by_participants": conversion.conversion_by_participants(outcomes),
         "approx_meal_price_quantiles": conversion.approx_meal_price_quantiles(meals),
-        "conversion_propensity": propensity.conversion_propensity(outcomes),
+        "conversion_propensity": propensity.conversion_propensity(outcomes, leads),
     }
     return _write_all(spark, results, out_dir)

@@ -52,9 +52,8 @@ def running_total(
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = sorted(set(per_key.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets))))
-    # Null keys get their own bucket at the start (ascending) or end (descending).
-    null_bucket = -1 if not descending else len(bounds) + 1
-    bucket = F.when(F.col(order_col).isNull(), F.lit(null_bucket)).otherwise(
+    # Null keys get the lowest bucket: the first one ascending, the last one descending.
+    bucket = F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(
         _bucket_of(F.col(order_col), bounds)
     )
     keyed = per_key.withColumn("_bucket", bucket)

@@ -49,7 +49,7 @@ def typed_line(
         F.substring("customer_id", 1, id_width).alias("customer_id"),
         "country",
         *keep,
-    ).where(F.col("unit_price") != 0)
+    ).where(~F.col("unit_price").eqNullSafe(F.lit(0)))
 
 
 def earliest_copies(lines: DataFrame) -> DataFrame:

@@ -58,8 +58,11 @@ def _loo_rate(group_col: str, prefix: str, prior: float) -> list[Column]:
 
 
 def propensity_features(outcomes: DataFrame) -> DataFrame:
-    """One row per meeting with model features, ``label`` (null when unknown)
-    and ``holdout`` (true for the evaluation rows).
+    """One row per meeting and representative with model features, ``label``
+    (null when unknown) and ``holdout`` (true for the evaluation rows).
+
+    Repeated rows count once, and a meeting with two representatives counts once
+    for its company, so that leaving it out takes all of its outcome away.
     """
     base = outcomes.select(
         "order_id",
@@ -70,10 +73,14 @@ def propensity_features(outcomes: DataFrame) -> DataFrame:
         F.col("meal_price").cast("double").alias("_price"),
         count_quoted_names(F.col("participants")).alias("_people"),
     )
-    prior_row = base.agg(F.avg(F.col("converted").cast("double"))).first()[0]
+    rows = ["order_id", "company_id", "sales_rep_id"]
+    once = [F.max(c).alias(c) for c in ("converted", "meal_type", "_price", "_people")]
+    base = materialize(base.groupBy(*rows).agg(*once))
+    meetings = base.groupBy("order_id", "company_id").agg(F.max("converted").alias("converted"))
+    prior_row = meetings.agg(F.avg(F.col("converted").cast("double"))).first()[0]
     prior = float(prior_row) if prior_row is not None else 0.0
 
-    company = base.groupBy("company_id").agg(
+    company = meetings.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("company_meetings"),
         F.sum(_won()).alias("company_won"),
         F.sum(_known()).alias("company_known"),
@@ -145,11 +152,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def conversion_propensity(outcomes: DataFrame) -> DataFrame:
-    """Probability of conversion for every open lead (meetings whose outcome is
-    unknown), from a model fitted on the known outcomes.
+def conversion_propensity(outcomes: DataFrame, leads: DataFrame) -> DataFrame:
+    """Probability of conversion for every open lead with a meal: leads whose own
+    outcome is not known yet. The model is fitted on the known outcomes.
     """
     features = materialize(propensity_features(outcomes))
     fitted = fit_propensity(features)
-    open_leads = features.where(F.col("label").isNull())
+    waiting = leads.where(F.col("converted").isNull()).select("order_id", "company_id")
+    open_leads = features.where(F.col("label").isNull()).join(waiting, ["order_id", "company_id"], "left_semi")
     return score(fitted.model, open_leads).drop("converted")

@@ -1,94 +1,66 @@
 """Daily unit forecasts per store and product.
 
-A store-product pair sells a few units on scattered days, so its own
-history is too thin to forecast from alone. The forecast pools evidence:
-
-* the expected rate of a pair from its product's and its store's totals over
-  the last ``history_weeks`` weeks (units of the product x units of the store
-  / units of the chain, per day), which borrows strength across all stores
-  and products;
-* the pair's own recent units, which pull the rate towards what the pair
-  actually sold (the posterior mean of a Poisson rate under a gamma prior
-  centred on the expected rate, worth ``prior_days`` days of sales);
-* the chain's weekday index: units sold on each weekday relative to the
-  average weekday, pooled over everything.
-
-Each estimate is a partial aggregation; the weekday index has seven rows.
+Each pair has one daily rate, pooled over the whole sales history (see
+:mod:`.rates`). The calendar scales it: how much the chain sells on a weekday,
+and in a month of the year beyond what its weekdays explain. Both are taken over
+all stores and products, from one figure per calendar day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR = ["store_id", "product_id"]
+from shelfwise.plans.toy_chain.rates import PAIR, sales_history, with_daily_rates
+
+
+def calendar_factors(units_by_day: dict[dt.date, int], days: list[dt.date]) -> list[float]:
+    """Expected units of each of ``days`` relative to an average day.
+
+    Days without sales count as zero. A month that the history lacks has no
+    season.
+    """
+    if not units_by_day or not sum(units_by_day.values()):
+        return [1.0] * len(days)
+    first, last = min(units_by_day), max(units_by_day)
+    known = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    mean = sum(units_by_day.values()) / len(known)
+
+    def relative(key, expected) -> dict[int, float]:
+        sold, usual = defaultdict(float), defaultdict(float)
+        for day in known:
+            sold[key(day)] += units_by_day.get(day, 0)
+            usual[key(day)] += expected(day)
+        return {k: sold[k] / usual[k] if usual[k] else 1.0 for k in usual}
+
+    weekday = relative(dt.date.weekday, lambda day: mean)
+    month = relative(lambda day: day.month, lambda day: mean * weekday[day.weekday()])
+    return [weekday.get(day.weekday(), 1.0) * month.get(day.month, 1.0) for day in days]
 
 
 def daily_units_forecast(
-    sales: DataFrame,
-    horizon_days: int = 28,
-    history_weeks: int = 12,
-    as_of: dt.date | None = None,
-    prior_days: float = 56.0,
+    sales: DataFrame, horizon_days: int = 28, as_of: dt.date | None = None, prior_days: float = 56.0
 ) -> DataFrame:
-    """Forecast units for each pair on each of the ``horizon_days`` days after
-    ``as_of`` (default: the last sale date). A pair that sold before ``as_of``
-    but not in the recent weeks keeps its store and product's expected rate.
+    """Forecast units for each pair that ever sold, on each of the
+    ``horizon_days`` days after ``as_of`` (default: the last sale date). Sales
+    after ``as_of`` are not looked at.
 
     Columns: store_id, product_id, forecast_date, weekday, forecast_units.
     """
-    if as_of is None:
-        as_of = sales.agg(F.max("sale_date")).first()[0]
-    if as_of is None:
-        return sales.select(*PAIR).limit(0).select(
-            *PAIR,
-            F.lit(None).cast("date").alias("forecast_date"),
-            F.lit(None).cast("int").alias("weekday"),
-            F.lit(None).cast("double").alias("forecast_units"),
-        )
-    days = 7 * history_weeks
-    last = F.lit(as_of)
-    history = sales.where(F.col("sale_date") <= last)
-    recent = history.where(F.col("sale_date") >= F.date_sub(last, days - 1))
-
-    per_pair = recent.groupBy(*PAIR).agg(F.coalesce(F.sum("units"), F.lit(0)).alias("_pair"))
-    per_product = per_pair.groupBy("product_id").agg(F.sum("_pair").alias("_product"))
-    per_store = per_pair.groupBy("store_id").agg(F.sum("_pair").alias("_store"))
-    chain_total = per_pair.agg(F.sum("_pair")).first()[0] or 0
-    expected = (
-        F.coalesce("_product", F.lit(0)) * F.coalesce("_store", F.lit(0)) / F.lit(float(chain_total))
-        if chain_total
-        else F.lit(0.0)
-    ) / F.lit(float(days))
-    own = F.coalesce("_pair", F.lit(0)).cast("double")
-    rate = (own + F.lit(prior_days) * expected) / F.lit(days + prior_days)
-    by_weekday = recent.groupBy(F.dayofweek("sale_date").alias("weekday")).agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("_units")
-    )
-    total = by_weekday.agg(F.sum("_units")).first()[0] or 0.0
-    index = by_weekday.select(
-        "weekday",
-        (F.col("_units") / F.lit(total / 7.0) if total else F.lit(1.0)).alias("_index"),
-    )
-
-    pairs = history.select(*PAIR).distinct()
-    future = pairs.select(
+    history = sales_history(sales.where(F.col("sale_date") <= F.lit(as_of)) if as_of else sales)
+    last = as_of or history.last_day
+    days = [last + dt.timedelta(days=i + 1) for i in range(horizon_days)] if last else []
+    factors = calendar_factors(history.units_by_day, days)
+    ahead = F.array(*(F.struct(F.lit(d).alias("day"), F.lit(f).alias("factor")) for d, f in zip(days, factors, strict=True)))
+    if not days:
+        ahead = F.lit(None).cast("array<struct<day: date, factor: double>>")
+    rates = with_daily_rates(history.pairs.select(*PAIR), history, prior_days)
+    return rates.select(*PAIR, "daily_rate", F.explode(ahead).alias("ahead")).select(
         *PAIR,
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias(
-            "forecast_date"
-        ),
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return (
-        future.join(per_pair, PAIR, "left")
-        .join(per_product, "product_id", "left")
-        .join(per_store, "store_id", "left")
-        .join(F.broadcast(index), "weekday", "left")
-        .select(
-            *PAIR,
-            "forecast_date",
-            "weekday",
-            (rate * F.coalesce("_index", F.lit(0.0))).alias("forecast_units"),
-        )
+        F.col("ahead.day").alias("forecast_date"),
+        F.dayofweek("ahead.day").alias("weekday"),
+        (F.col("daily_rate") * F.col("ahead.factor")).alias("forecast_units"),
     )

@@ -28,9 +28,9 @@ from shelfwise.functions.calendar import day_gap
 from shelfwise.functions.numeric import percent
 from shelfwise.operators.sequence import previous_event
 from shelfwise.plans.toy_chain.catalog import typed_products
+from shelfwise.plans.toy_chain.rates import PAIR, sales_history, with_daily_rates
 
 SITE = ["store_location", "store_city", "product_name"]
-PAIR = ["store_id", "product_id"]
 
 
 def stock_sites(stock: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -328,45 +328,24 @@ def sales_without_stock_row(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return per_pair.join(stock.select(*PAIR), PAIR, "left_anti")
 
 
-def stock_days_of_cover(stock: DataFrame, sales: DataFrame, window_days: int = 28) -> DataFrame:
-    """How many days each store's stock of each product lasts at its recent rate.
+def stock_days_of_cover(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """How many days each store's stock of each product lasts at its daily rate.
 
-    The rate is the pair's units over the last ``window_days`` days of the
-    chain's sales history (days without sales count as zero). A stock row
-    sent twice is counted once, since it is the same snapshot figure. Pairs
-    that did not sell in the window have a null cover (it never runs out at
-    that rate).
+    The rate comes from the whole sales history (see :mod:`.rates`): a pair that
+    sells rarely borrows from what its store and its product sell elsewhere. A
+    stock row sent twice is counted once, since it is the same snapshot figure.
+    The cover is null only if the store or the product never sold anything, or
+    the stock is unknown.
     """
-    last_day = sales.agg(F.max("sale_date")).first()[0]
-    if last_day is None:
-        empty = stock.select(*PAIR).limit(0)
-        return empty.select(
-            *PAIR,
-            F.lit(None).cast("bigint").alias("stock_on_hand"),
-            F.lit(None).cast("bigint").alias("units_recent"),
-            F.lit(None).cast("double").alias("daily_rate"),
-            F.lit(None).cast("double").alias("days_of_cover"),
-            F.lit(None).cast("date").alias("runs_out_on"),
-        )
-    start = F.date_sub(F.lit(last_day), window_days - 1)
-    recent = (
-        sales.where(F.col("sale_date") >= start)
-        .groupBy(*PAIR)
-        .agg(F.sum("units").alias("units_recent"))
-    )
-    on_hand = stock.dropDuplicates().groupBy(*PAIR).agg(
-        F.sum("stock_on_hand").alias("stock_on_hand")
-    )
-    joined = on_hand.join(recent, PAIR, "left").withColumn(
-        "units_recent", F.coalesce("units_recent", F.lit(0)).cast("bigint")
-    )
-    rate = F.col("units_recent") / F.lit(float(window_days))
-    cover = F.when(rate > 0, F.col("stock_on_hand") / rate)
-    return joined.select(
+    history = sales_history(sales)
+    on_hand = stock.dropDuplicates().groupBy(*PAIR).agg(F.sum("stock_on_hand").alias("stock_on_hand"))
+    cover = F.when(F.col("daily_rate") > 0, F.col("stock_on_hand") / F.col("daily_rate"))
+    return with_daily_rates(on_hand, history).select(
         *PAIR,
         "stock_on_hand",
-        "units_recent",
-        rate.alias("daily_rate"),
+        "units_sold",
+        "daily_rate",
         cover.alias("days_of_cover"),
-        F.date_add(F.lit(last_day), F.floor(cover).cast("int")).alias("runs_out_on"),
+        # Later than a lifetime counts as no date.
+        F.when(cover < 36_500, F.date_add(F.lit(history.last_day).cast("date"), F.floor(cover).cast("int"))).alias("runs_out_on"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.plans.toy_chain.catalog import split_readable_products
 from shelfwise.sources.tables import RAW_SCHEMAS, check_schema
@@ -46,7 +47,24 @@ def ingest_as_is(raw: DataFrame, table: str, out_dir: str) -> IngestResult:
     return IngestResult(_write(checked, path), path)
 
 
-def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headed CSV export of one of the raw tables with its declared schema."""
-    schema = RAW_SCHEMAS[table]
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+def ingest_csv(spark: SparkSession, path: str, table: str, out_dir: str) -> IngestResult:
+    """Load a headed CSV export of a raw table into ``out_dir/<table>``.
+
+    Columns are matched by their header names, in any order and case; a missing
+    one fails the load before anything is written. A row with a value that
+    cannot be read as its column's type goes, as text, to
+    ``out_dir/<table>_quarantine`` with the name of the failing column.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    header = {name.strip().lower(): name for name in raw.columns}
+    fields = RAW_SCHEMAS[table].fields
+    if missing := [f.name for f in fields if f.name not in header]:
+        raise ValueError(f"{table}: the file has no column {', '.join(missing)}")
+    texts = raw.select(*(F.col(f"`{header[f.name]}`").alias(f.name) for f in fields))
+    unread = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in fields]
+    judged = texts.withColumn("failed_column", F.coalesce(*unread))
+    target, quarantine = f"{out_dir}/{table}", f"{out_dir}/{table}_quarantine"
+    judged.where(F.col("failed_column").isNotNull()).write.mode("errorifexists").parquet(quarantine)
+    readable = judged.where(F.col("failed_column").isNull())
+    typed = readable.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
+    return IngestResult(_write(typed, target), target, quarantine)

@@ -38,13 +38,19 @@ def _plain(path: str) -> str:
 
 
 def release(df: DataFrame) -> None:
-    """Drop a staged table's view and delete its folder, if ``stage`` made it."""
+    """Drop a staged table's view and delete its folder, if ``stage`` made it.
+
+    A view that a newer table has taken over stays.
+    """
     spark = df.sparkSession
     files = [_plain(f) for f in df.inputFiles()]
     for target in list(_STAGED):
         prefix = _plain(target).rstrip("/") + "/"
         if any(f.startswith(prefix) for f in files):
-            spark.catalog.dropTempView(_STAGED.pop(target))
+            newest = [t for t, name in _STAGED.items() if name == _STAGED[target]][-1]
+            name = _STAGED.pop(target)
+            if newest == target:
+                spark.catalog.dropTempView(name)
             remove_path(spark, target)
 
 

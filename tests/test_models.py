@@ -72,12 +72,35 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, data_dir):
     assert errors[0] < errors[1]
 
 
+def test_forecast_beats_each_pairs_own_mean_on_held_out_weeks(spark, data_dir):
+    sales = read_table(spark, f"{data_dir}/sf0.01", "toy_sales")
+    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
+    cut = last - dt.timedelta(days=28)
+    before = sales.where(F.col("sale_date") <= F.lit(cut))
+    own = before.groupBy("store_id", "product_id").agg((F.sum("units") / ((cut - first).days + 1)).alias("own"))
+    forecast = daily_units_forecast(sales, as_of=cut).join(own, ["store_id", "product_id"])
+    joined = forecast.join(_actual_daily(sales, cut, last), ["store_id", "product_id", "forecast_date"], "left")
+    actual = F.coalesce("actual", F.lit(0.0))
+    errors = joined.agg(
+        F.avg(F.pow(F.col("forecast_units") - actual, 2)),
+        F.avg(F.pow(F.coalesce("own", F.lit(0.0)) - actual, 2)),
+    ).first()
+    assert errors[0] < errors[1]
+
+
+def test_forecast_knows_the_season(spark):
+    days = [D(2020, 1, 1) + dt.timedelta(days=i) for i in range(670)]
+    sales = spark.createDataFrame([(i, d, 1, 1, 9 if d.month == 12 else 3) for i, d in enumerate(days)], RAW_SCHEMAS["toy_sales"])
+    got = {r.forecast_date: r.forecast_units for r in daily_units_forecast(sales, horizon_days=45).collect()}
+    assert got[D(2021, 12, 10)] == pytest.approx(9.0, rel=0.05) and got[days[-1] + dt.timedelta(days=1)] == pytest.approx(3.0, rel=0.05)
+
+
 def test_forecast_reproduces_a_weekly_pattern(spark):
     start = D(2022, 1, 3)  # a Monday
     rows = [(i, start + dt.timedelta(days=i), 1, 1, 7 if (start + dt.timedelta(days=i)).weekday() == 0 else 1)
             for i in range(56)]
     sales = spark.createDataFrame(rows, RAW_SCHEMAS["toy_sales"])
-    got = {r.forecast_date: r.forecast_units for r in daily_units_forecast(sales, horizon_days=14, history_weeks=8).collect()}
+    got = {r.forecast_date: r.forecast_units for r in daily_units_forecast(sales, horizon_days=14).collect()}
     assert len(got) == 14
     for day, units in got.items():
         assert units == pytest.approx(7.0 if day.weekday() == 0 else 1.0)
@@ -91,21 +114,42 @@ def test_propensity_learns_meal_signal(spark):
         p = {"Breakfast": 0.1, "Lunch": 0.5, "Dinner": 0.9}[kind]
         oid, company = f"o{i:05d}", f"c{rng.randint(0, 300):04d}"
         meals.append((oid, D(2022, 1, 1), f"m{i}", company, "['A B']", Decimal("50.00"), kind))
-        if i % 10:
-            leads.append((oid, company, "Co", Decimal("10.00"), int(rng.random() < p)))
+        # A tenth of the meals have an open lead, and another tenth none.
+        if i % 10 != 1:
+            leads.append((oid, company, "Co", Decimal("10.00"), int(rng.random() < p) if i % 10 else None))
+    lead_table = spark.createDataFrame(leads, RAW_SCHEMAS["order_leads"])
     outcomes = meeting_outcomes(
         spark.createDataFrame(meals, RAW_SCHEMAS["meal_invoices"]),
-        spark.createDataFrame(leads, RAW_SCHEMAS["order_leads"]),
+        lead_table,
         spark.createDataFrame([], RAW_SCHEMAS["sales_team"]),
     )
     fitted = propensity.fit_propensity(propensity.propensity_features(outcomes))
     assert fitted.holdout_auc is not None and fitted.holdout_auc > 0.8
-    scored = propensity.conversion_propensity(outcomes)
+    scored = propensity.conversion_propensity(outcomes, lead_table)
     assert scored.count() == 300
     mean = {r.meal_type: r.p for r in scored.groupBy("meal_type").agg(F.avg("p_convert").alias("p")).collect()}
     assert mean["Breakfast"] < mean["Lunch"] < mean["Dinner"]
 
 
+def test_a_meetings_own_outcome_does_not_change_its_features(spark):
+    team = spark.createDataFrame([("c1", "A", "r1", "Co"), ("c1", "B", "r2", "Co")], RAW_SCHEMAS["sales_team"])
+    meals = [(f"o{i}", D(2022, 1, 1), f"m{i}", "c1", "['A B']", Decimal("50.00"), "Lunch") for i in (1, 1, 2, 3)]
+    rates = []
+    for outcome in (0, 1):
+        # The other meeting of another company keeps the overall rate the same.
+        leads = [("o1", "c1", "Co", Decimal(1), outcome), ("o2", "c1", "Co", Decimal(1), 1), ("o4", "c2", "Co", Decimal(1), 1 - outcome)]
+        other = ("o4", D(2022, 1, 1), "m4", "c2", "['A B']", Decimal("50.00"), "Lunch")
+        outcomes = meeting_outcomes(
+            spark.createDataFrame([*meals, other], RAW_SCHEMAS["meal_invoices"]),
+            spark.createDataFrame(leads, RAW_SCHEMAS["order_leads"]),
+            team,
+        )
+        rows = propensity.propensity_features(outcomes).where("order_id = 'o1'").collect()
+        assert len(rows) == 2
+        rates.append(sorted((r.sales_rep_id, r.company_rate, r.rep_rate) for r in rows))
+    assert rates[0] == rates[1]
+
+
 def test_days_of_cover(spark):
     stock = spark.createDataFrame([(1, 1, 14), (1, 1, 14), (1, 2, 5)], RAW_SCHEMAS["stock_levels"])
     sales = spark.createDataFrame(
@@ -115,6 +159,15 @@ def test_days_of_cover(spark):
     assert got == {1: (14, 1.0, 14.0), 2: (5, 0.0, None)}
 
 
+def test_every_pair_whose_store_and_product_sell_has_a_cover(spark):
+    stock = spark.createDataFrame([(1, 1, 14), (1, 2, 6), (2, 1, 0), (3, 1, 4)], RAW_SCHEMAS["stock_levels"])
+    rows = [(1, D(2020, 1, 1), 1, 1, 5), (2, D(2021, 1, 1), 2, 2, 5), (3, D(2022, 1, 1), 2, 2, 1)]
+    got = {(r.store_id, r.product_id): r for r in stock_days_of_cover(stock, spark.createDataFrame(rows, RAW_SCHEMAS["toy_sales"])).collect()}
+    assert got[1, 2].days_of_cover > 0 and got[2, 1].days_of_cover == 0
+    assert got[3, 1].days_of_cover is None
+    assert stock_days_of_cover(stock, spark.createDataFrame([], RAW_SCHEMAS["toy_sales"])).count() == 4
+
+
 def test_approximate_counts_within_bounds(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     clean = cleaning.clean_invoice_lines(read_table(spark, tables, "invoice_lines"))

@@ -84,3 +84,9 @@ def test_column_profile_matches_python(spark):
         values = [r[i] for r in rows]
         distinct = len(Counter(v for v in values if v is not None))
         assert got[name] == (len(rows), values.count(None), distinct)
+
+
+def test_null_keys_come_last_in_a_descending_running_total(spark):
+    df = spark.createDataFrame([(5, 1), (3, 2), (None, 100)], "k int, v int")
+    got = {r.k: r.cum for r in running_total(df, "k", "v", "cum", descending=True).collect()}
+    assert got == {5: 1, 3: 3, None: 103}

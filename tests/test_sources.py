@@ -51,11 +51,23 @@ def test_csv_ingest(spark, scratch):
     with open(path, "w") as handle:
         handle.write("store_id,store_name,store_city,store_location,store_open_date\n")
         handle.write("1,Made-up Store,Some City,Downtown,1992-09-18\n")
-    df = ingest.ingest_csv(spark, path, "toy_stores")
-    row = df.first()
+    row = ingest.ingest_csv(spark, path, "toy_stores", f"{scratch}/out").table.first()
     assert row.store_id == 1 and str(row.store_open_date) == "1992-09-18"
 
 
+def test_csv_columns_match_by_name_and_bad_values_are_kept_aside(spark, scratch):
+    path = f"{scratch}/stock.csv"
+    with open(path, "w") as handle:
+        # Made-up rows; the second has a figure that is no number.
+        handle.write("Product_ID,Store_ID,Stock_On_Hand\n7,1,5\n8,1,many\n9,1,\n")
+    result = ingest.ingest_csv(spark, path, "stock_levels", f"{scratch}/out")
+    assert sorted(map(tuple, result.table.collect())) == [(1, 7, 5), (1, 9, None)]
+    aside = spark.read.parquet(result.quarantine_path).collect()
+    assert [(r.stock_on_hand, r.failed_column) for r in aside] == [("many", "stock_on_hand")]
+    with pytest.raises(ValueError, match="store_name"):
+        ingest.ingest_csv(spark, path, "toy_stores", f"{scratch}/none")
+
+
 def test_stage_and_release(spark):
     df = spark.range(5).withColumnRenamed("id", "n")
     staged = stage(df, "numbers_for_test")
@@ -66,5 +78,13 @@ def test_stage_and_release(spark):
     assert "numbers_for_test" not in [t.name for t in spark.catalog.listTables()]
 
 
+def test_releasing_an_older_table_keeps_the_newer_view(spark):
+    older, newer = stage(spark.range(2), "shared_name"), stage(spark.range(3), "shared_name")
+    release(older)
+    assert spark.table("shared_name").count() == 3
+    release(newer)
+    assert "shared_name" not in [t.name for t in spark.catalog.listTables()]
+
+
 def test_new_folders_are_distinct(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")

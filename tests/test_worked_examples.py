@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.invoices import cleaning, customers, ranking, summaries
 from shelfwise.plans.meals import conversion
+from shelfwise.plans.toy_chain import sales as sales_plans
 from shelfwise.plans.toy_chain import stock
 from shelfwise.sources.tables import RAW_SCHEMAS
 
@@ -42,6 +43,37 @@ def chain(spark):
     return stock_rows, stores, sales, products
 
 
+def test_profit_and_seasons_in_order(spark):
+    products = spark.createDataFrame(
+        [(1, "Kite", "Toys", "$4.00 ", "$10.00 "), (2, "Yoyo", "Toys", "$1.00", "$3.00 "), (3, "Cards", "Games", "$2.00", "$5.00")],
+        RAW_SCHEMAS["toy_products"],
+    )
+    stores = spark.createDataFrame(
+        [(1, "One", "Alba", "Downtown", None), (2, "Two", "Alba", "Airport", None)], RAW_SCHEMAS["toy_stores"]
+    )
+    sales = spark.createDataFrame(
+        [(1, D(2022, 1, 3), 1, 1, 2), (2, D(2022, 1, 5), 1, 2, 4), (3, D(2022, 2, 2), 1, 3, 3), (4, D(2022, 1, 9), 2, 3, 5), (5, D(2021, 1, 9), 2, 1, 1)],
+        RAW_SCHEMAS["toy_sales"],
+    )
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    assert rows(sales_plans.category_profit(sales, products)) == [("Toys", 26, 7), ("Games", 24, 8)]
+    assert rows(sales_plans.category_location_profit(sales, products, stores)) == [
+        ("Games", "Airport", 15, 5), ("Toys", "Airport", 6, 1), ("Toys", "Downtown", 20, 6), ("Games", "Downtown", 9, 3),
+    ]
+    assert rows(sales_plans.category_vs_location_max(sales, products, stores)) == [
+        ("Games", 15, 5, "Airport", 5), ("Toys", 6, 1, "Airport", 5), ("Toys", 20, 6, "Downtown", 6), ("Games", 9, 3, "Downtown", 6),
+    ]
+    assert rows(sales_plans.price_point_vs_location_max(sales, products, stores)) == [
+        ("Games", 15, 5, "Airport", 5), ("Toys", 6, 1, "Airport", 5),
+        ("Toys", 12, 2, "Downtown", 4), ("Games", 9, 3, "Downtown", 4), ("Toys", 8, 4, "Downtown", 4),
+    ]
+    seasons = sales_plans.category_seasonality(sales, products).select("product_category", "month", "year", "total_units_sold")
+    assert rows(seasons) == [("Games", 1, 2022, 5), ("Games", 2, 2022, 3), ("Toys", 1, 2021, 1), ("Toys", 1, 2022, 6)]
+
+
 def test_ledger_rows(chain):
     ledger = stock.stock_ledger(*chain).collect()
     assert len(ledger) == 10
