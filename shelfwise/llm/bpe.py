@@ -12,6 +12,7 @@ tokens around them, so encodings may be exchanged at any token that they share.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ from shelfwise.llm.text_columns import arrow_types, with_text_columns
 PART_CHARS = 65_536
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 128
-#: Distinct words whose ids a Python worker keeps for later texts.
+#: Distinct words whose ids a task keeps for later texts.
 REMEMBERED = 150_000
 #: Words that the library encodes at a time.
 _LEARNED_AT_A_TIME = 10_000
@@ -46,6 +47,19 @@ class Encoding(NamedTuple):
     ends: np.ndarray
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_file: str):
+    """The tokenizer of a Python worker, which serves one task after another."""
+    # Spark runs a task for each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, remembering words.
 
@@ -55,15 +69,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        import os
-
-        # Spark runs a task for each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.number: dict[str, int] = {}
         self.sizes = self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -118,12 +124,6 @@ class Encoder:
         return Encoding(np.array(found.ids, np.int32), np.array([b for _, b in found.offsets], np.int32))
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Encoder:
-    """The encoder of a Python worker, which serves one task after another."""
-    return Encoder(tokenizer_file)
-
-
 def _settled(text: str, start: int, stop: int) -> bool:
     """Whether enough text lies between a token's end and a cut or edge."""
     between = text[start:stop]
@@ -208,13 +208,13 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, part_chars: int, fields:
     )
 
     def encode_parts() -> Callable[[list[str]], Iterable[tuple]]:
-        encoder = _encoder(tokenizer_file)
+        encoder = Encoder(tokenizer_file)
         return lambda some: ((e.ids, np.diff(e.ends, prepend=0)) for e in map(encoder.encode_with_ends, some))
 
     encoded = with_text_columns(parts, "__text", "__ids array<int>, __steps array<int>", encode_parts)
 
     def join(rows: pa.Table) -> pa.Table:
-        encoder = _encoder(tokenizer_file)
+        encoder = Encoder(tokenizer_file)
         rows = rows.sort_by("__part")
         found = [
             Encoding(np.array(i.values, np.int32), np.cumsum(np.array(s.values), dtype=np.int32))
@@ -247,7 +247,7 @@ def encode_documents(
     is_long = F.coalesce(F.length(text) > part_chars, F.lit(False))
 
     def encode_whole() -> Callable[[list[str]], Iterable[tuple]]:
-        encoder = _encoder(tokenizer_file)
+        encoder = Encoder(tokenizer_file)
         return lambda some: zip(*_results(encoder, list(encoder.encode(some)), fields), strict=True)
 
     short = with_text_columns(docs.where(~is_long), text, fields, encode_whole)
@@ -264,7 +264,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer_file)
+        encoder = Encoder(tokenizer_file)
         for batch in batches:
             found = (np.array(v.as_py() or [], np.int64) for v in batch)
             yield pa.array([encoder.decode(v) for v in found], pa.string())
