@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 #: Texts handled at a time inside a batch that Spark sends, to bound memory.
 SLICE_BYTES = 1 << 20
+#: Rows that Spark sends to Python at a time, unless the session has a setting.
+ROWS_PER_BATCH = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -36,7 +39,13 @@ def with_text_columns(
 
     ``compute()`` runs once in each task and returns a function from a list of
     texts to their result rows. Only the text column is sent to Python.
+
+    Spark's usual batches of 10,000 rows are large for whole texts. If the
+    session leaves their size open, it is set to ``ROWS_PER_BATCH``.
     """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_SETTING, "0") == "0":
+        settings.set(_BATCH_SETTING, str(ROWS_PER_BATCH))
     fields = [f.split()[0] for f in schema.split(", ")]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +131,10 @@ def fit_toxicity(
     labels is missing, every text scores that label's share of 0 or 1, and 0.5
     if there are no rows at all.
     """
+    # Imported here, since scoring in the executors' Python needs none of it.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors, VectorUDT
+
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         "text is not null and label in (0, 1)"
     )
