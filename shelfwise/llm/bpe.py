@@ -31,9 +31,9 @@ PART_CHARS = 65_536
 #: Characters on each side of a cut in the first window.
 FIRST_WINDOW = 128
 #: Distinct words whose ids a task keeps for later texts.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 #: Words that the library encodes at a time.
-_LEARNED_AT_A_TIME = 10_000
+_LEARNED_AT_A_TIME = 2_000
 
 # Characters that may not lie between an exchanged token and a cut: the longest
 # special token, and as many that start a new character in normalisation.
