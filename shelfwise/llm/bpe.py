@@ -13,8 +13,9 @@ tokens around them, so encodings may be exchanged at any token that they share.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain
 from typing import NamedTuple
@@ -32,8 +33,12 @@ PART_CHARS = 65_536
 FIRST_WINDOW = 128
 #: Distinct words whose ids a task keeps for later texts.
 REMEMBERED = 100_000
-#: Words that the library encodes at a time.
-_LEARNED_AT_A_TIME = 2_000
+#: Words that the library encodes at a time, joined into one text by a mark.
+_LEARNED_AT_A_TIME = 200
+_MARK = "~"
+
+# Punctuation at the end of a word, without the apostrophe of contractions.
+_LAST_MARKS = re.compile(r"(?<=[A-Za-z0-9])[!-&(-/:-@\[-`{-~]+(?= |$)")
 
 # Characters that may not lie between an exchanged token and a cut: the longest
 # special token, and as many that start a new character in normalisation.
@@ -60,6 +65,14 @@ def _tokenizer(tokenizer_file: str):
     return tokenizer
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, remembering words.
 
@@ -76,6 +89,9 @@ class Encoder:
         # Without a decoder, the library joins the tokens by spaces.
         size = self.tokenizer.get_vocab_size() if self.tokenizer.decoder is None else 0
         self.tokens = np.array([self.tokenizer.id_to_token(i) for i in range(size)], object)
+        # Whether the file itself ignores case and parts letters from other signs.
+        self.folds = all(self._same_ids(*pair) for pair in (("Az ÀÞ", "az àþ"), ("az.", "az ."), ("9!?", "9 !?")))
+        self.mark_ids = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def _forget(self, new: set[str]) -> None:
         """Drop the words that were learnt last."""
@@ -84,23 +100,50 @@ class Encoder:
         self.sizes, self.starts = (some[: len(self.number)] for some in (self.sizes, self.starts))
         self.ids = self.ids[: self.sizes.sum()]
 
+    def _same_ids(self, *texts: str) -> bool:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return ids[0] == ids[1]
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each word, and the ids of all words in turn.
+
+        One text of many words costs the library less than many texts of one.
+        """
+        if len(self.mark_ids) == 1 and not any(_MARK in word for word in words):
+            joined = self.tokenizer.encode_batch_fast([f" {_MARK} ".join(words)], add_special_tokens=False)
+            ids = np.array(joined[0].ids, np.int32)
+            marks = np.flatnonzero(ids == self.mark_ids[0])
+            if len(marks) == len(words) - 1:
+                return np.diff(marks, prepend=-1, append=len(ids)) - 1, np.delete(ids, marks)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+
     def _learn(self, new: set[str]) -> None:
         sizes, ids = [self.sizes], [self.ids]
-        for some in batched(new, _LEARNED_AT_A_TIME):
+        # Words with a mark come last, so that few others are encoded one by one.
+        for some in batched(sorted(new, key=lambda word: _MARK in word), _LEARNED_AT_A_TIME):
             self.number.update(zip(some, range(len(self.number), len(self.number) + len(some)), strict=True))
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32, sizes[-1].sum()))
+            some_sizes, some_ids = self._encode_words(some)
+            sizes.append(some_sizes)
+            ids.append(some_ids)
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def _split(self, text: str) -> list[str]:
+        """Words with the same ids as the text, spelt alike where that changes no id."""
+        for space in "\t\n\x0b\x0c\r":
+            text = text.replace(space, " ")
+        if self.folds and "<|" not in text:
+            text = _LAST_MARKS.sub(r" \g<0>", text)
+            # In Latin-1 there are no characters that combine with others.
+            if text.isascii() or _is_latin(text):
+                text = text.lower()
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        split = []
-        for text in texts:
-            for space in "\t\n\x0b\x0c\r":
-                text = text.replace(space, " ")
-            split.append(text.split(" "))
+        split = [self._split(text) for text in texts]
         new = set().union(*split).difference(self.number)
         self._learn(new)
         for words in split:
