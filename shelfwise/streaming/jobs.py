@@ -1,36 +1,39 @@
 """Streaming versions of three analyses, kept current as files arrive.
 
-Each reads a folder of Parquet files as a stream (in arrival order) and
-merges every micro-batch into a :class:`~shelfwise.streaming.blocks.BlockTable`
-from ``foreachBatch``. Progress is checkpointed in ``checkpoint_dir``; a
-restart with the same folders resumes where the last run stopped, and once
-every file has been read the table equals the batch analysis over all rows.
-
-* daily units: blocks are calendar months of ``sale_date``; late sales
-  update their own day and are never dropped, however late.
-* daily stock-outs: site-day balances in month blocks; a late sale changes
-  its day's balance, so the day may enter or leave the stock-out list. The
-  stock, store and product tables are read whole and kept in memory while
-  the stream runs.
-* clean invoice lines: blocks are ranges of invoice numbers, so all copies of
-  a line meet in one block, and a copy arriving later with an earlier time
-  replaces the kept one.
+Each reads a folder of Parquet files as a stream. Every micro-batch is reduced
+by itself and appended, with its batch id, to ``<table_dir>/parts``; the parts
+are combined when the result is read. Nothing is rewritten, so the cost of a
+batch does not depend on how much came before it, and a late row counts however
+late it is. Progress is kept in ``checkpoint_dir``.
+
+A batch that runs again after a stop appends the same rows under the same batch
+id. They are recognised by that id and counted once.
+
+Once all files are read, the combined result is written to a new folder below
+``<table_dir>/results`` and returned. It equals the batch analysis of all rows.
+
+* daily units: parts are sums per day.
+* daily stock-outs: parts are balances per site and day, so a late sale may put
+  a day on the stock-out list or take it off.
+* clean invoice lines: parts are clean lines; of the copies of a line, the
+  earliest is kept, whichever batch brought it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.plans.invoices.cleaning import (
     CLEAN_COLUMNS,
-    REPEAT_KEY,
     earliest_copies,
     typed_line,
 )
+from shelfwise.plans.toy_chain.sales import daily_units
 from shelfwise.plans.toy_chain.stock import (
     SITE,
     balances_for_sites,
@@ -38,13 +41,8 @@ from shelfwise.plans.toy_chain.stock import (
     stock_sites,
 )
 from shelfwise.sources.tables import RAW_SCHEMAS
-from shelfwise.streaming.blocks import BlockTable
 
-INVOICE_BLOCK_SIZE = 10_000
-
-
-def _month_block(date_col: str) -> F.Column:
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+BATCH = "batch_id"
 
 
 def read_stream(
@@ -74,89 +72,64 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-# Daily units.
+def append_part(part: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append the reduced rows of one micro-batch."""
+    part.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{table_dir}/parts")
 
-DAILY_UNITS_SCHEMA = T.StructType([
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("total_units_sold_day", T.LongType()),
-    T.StructField("block", T.IntegerType()),
-])
 
+def summed_parts(spark: SparkSession, table_dir: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """The ``sums`` of all batches per key, with each batch counted once."""
+    parts = spark.read.parquet(f"{table_dir}/parts")
+    once = parts.groupBy(*keys, BATCH).agg(F.max(F.struct(*sums)).alias("part"))
+    return once.groupBy(*keys).agg(*(F.sum(f"part.{name}").alias(name) for name in sums))
 
-def daily_units_table(spark: SparkSession, table_dir: str) -> BlockTable:
-    return BlockTable(spark, table_dir, DAILY_UNITS_SCHEMA, "block")
 
+def publish(result: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``result`` to a new folder, the last by name, and read it from there."""
+    path = f"{table_dir}/results/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
+# Daily units.
 
-def daily_units_batch(table: BlockTable) -> Callable[[DataFrame, int], None]:
+def daily_units_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("sale_date").agg(
-            F.sum("units").alias("total_units_sold_day")
-        ).withColumn("block", _month_block("sale_date"))
-        table.merge_batch(
-            partial,
-            batch_id,
-            lambda rows: rows.groupBy("sale_date", "block").agg(
-                F.sum("total_units_sold_day").alias("total_units_sold_day")
-            ),
-        )
+        append_part(daily_units(batch), batch_id, table_dir)
     return per_batch
 
 
+def current_daily_units(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summed_parts(spark, table_dir, ["sale_date"], ["total_units_sold_day"])
+
+
 def stream_daily_units(
     spark: SparkSession,
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bring the daily units table up to date with every sales file in
-    ``source_dir`` and return it.
-    """
-    table = daily_units_table(spark, table_dir)
+    """Add every new sales file in ``source_dir`` to the daily units and return them."""
     stream = read_stream(spark, source_dir, "toy_sales", max_files_per_trigger)
-    run_until_caught_up(stream, daily_units_batch(table), checkpoint_dir)
-    return table.read().select("sale_date", "total_units_sold_day")
+    run_until_caught_up(stream, daily_units_batch(table_dir), checkpoint_dir)
+    return publish(current_daily_units(spark, table_dir), table_dir)
 
 
 # Daily stock-outs.
 
-BALANCE_SCHEMA = T.StructType([
-    T.StructField("store_location", T.StringType()),
-    T.StructField("store_city", T.StringType()),
-    T.StructField("product_name", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("stock_available", T.LongType()),
-    T.StructField("units_sold", T.LongType()),
-    T.StructField("block", T.IntegerType()),
-])
-
-
-def balance_table(spark: SparkSession, table_dir: str) -> BlockTable:
-    return BlockTable(spark, table_dir, BALANCE_SCHEMA, "block")
-
-
-def stockouts_batch(table: BlockTable, sites: DataFrame) -> Callable[[DataFrame, int], None]:
+def stockouts_batch(table_dir: str, sites: DataFrame) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = balances_for_sites(sites, batch, "day").withColumn(
-            "block", _month_block("sale_date")
-        )
-        table.merge_batch(
-            partial,
-            batch_id,
-            lambda rows: rows.groupBy(*SITE, "sale_date", "block").agg(
-                F.sum("stock_available").alias("stock_available"),
-                F.sum("units_sold").alias("units_sold"),
-            ),
-        )
+        balances = balances_for_sites(sites, batch, "day")
+        append_part(balances.select(*SITE, "sale_date", "stock_available", "units_sold"), batch_id, table_dir)
     return per_batch
 
 
-def current_stockouts(table: BlockTable) -> DataFrame:
-    """The stock-out list from the current site-day balances."""
-    balances = table.read().withColumn(
-        "stock_left", F.col("stock_available") - F.col("units_sold")
-    )
-    return daily_stockout_view(balances.where(F.col("stock_left") == 0))
+def current_stockouts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stock-out list from the site-day balances of all batches."""
+    balances = summed_parts(spark, table_dir, [*SITE, "sale_date"], ["stock_available", "units_sold"])
+    left = balances.withColumn("stock_left", F.col("stock_available") - F.col("units_sold"))
+    return daily_stockout_view(left.where(F.col("stock_left") == 0))
 
 
 def stream_daily_stockouts(
@@ -167,88 +140,50 @@ def stream_daily_stockouts(
     products: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bring the site-day balances up to date with every sales file in
-    ``source_dir`` and return the current daily stock-out list.
+    """Add every new sales file in ``source_dir`` to the site-day balances and
+    return the stock-out list. The other tables are read whole.
     """
-    table = balance_table(spark, table_dir)
     sites = stock_sites(stock, stores, products).persist()
     try:
         stream = read_stream(spark, source_dir, "toy_sales", max_files_per_trigger)
-        run_until_caught_up(stream, stockouts_batch(table, sites), checkpoint_dir)
+        run_until_caught_up(stream, stockouts_batch(table_dir, sites), checkpoint_dir)
     finally:
         sites.unpersist()
-    return current_stockouts(table)
+    return publish(current_stockouts(spark, table_dir), table_dir)
 
 
 # Clean invoice lines.
 
-CLEAN_STATE_SCHEMA = T.StructType([
-    T.StructField("invoice_no", T.StringType()),
-    T.StructField("is_cancelled", T.IntegerType()),
-    T.StructField("stock_code", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("invoice_date", T.TimestampNTZType()),
-    T.StructField("unit_price", T.DecimalType(10, 2)),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("raw_unit_price", T.StringType()),
-    T.StructField("raw_customer_id", T.StringType()),
-    T.StructField("block", T.LongType()),
-])
-
-# The repeat key in the stored form: raw price and customer text are kept
-# beside their typed values; the typed values follow from them.
-_STORED_KEY = [
-    "invoice_no", "stock_code", "description", "quantity", "raw_unit_price", "raw_customer_id",
-    "country", "is_cancelled", "unit_price", "customer_id", "block",
-]
-
-
-def _invoice_block() -> F.Column:
-    digits = F.regexp_extract(F.col("invoice_no"), r"(\d+)", 1).try_cast("bigint")
-    return F.floor(digits / F.lit(INVOICE_BLOCK_SIZE)).cast("bigint")
+# Lines are copies of each other by their raw price and customer text, from
+# which the typed values follow.
+_RAW = {"raw_unit_price": "unit_price", "raw_customer_id": "customer_id"}
 
 
-def clean_lines_table(spark: SparkSession, table_dir: str) -> BlockTable:
-    return BlockTable(spark, table_dir, CLEAN_STATE_SCHEMA, "block")
-
-
-def clean_lines_batch(table: BlockTable) -> Callable[[DataFrame, int], None]:
+def clean_lines_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        with_customer = batch.where(F.col("customer_id").isNotNull())
-        earliest = earliest_copies(with_customer).select(
-            *REPEAT_KEY,
-            "invoice_date",
-            F.col("unit_price").alias("raw_unit_price"),
-            F.col("customer_id").alias("raw_customer_id"),
-        )
-        partial = typed_line(earliest, keep=("raw_unit_price", "raw_customer_id")).withColumn(
-            "block", _invoice_block()
-        )
-        table.merge_batch(
-            partial,
-            batch_id,
-            lambda rows: rows.groupBy(*_STORED_KEY).agg(
-                F.min("invoice_date").alias("invoice_date")
-            ),
-        )
+        earliest = earliest_copies(batch.where(F.col("customer_id").isNotNull()))
+        lines = earliest.withColumns({raw: F.col(typed) for raw, typed in _RAW.items()})
+        append_part(typed_line(lines, keep=tuple(_RAW)), batch_id, table_dir)
     return per_batch
 
 
+def current_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The earliest copy of each line of all batches."""
+    parts = spark.read.parquet(f"{table_dir}/parts")
+    key = [c for c in parts.columns if c not in ("invoice_date", BATCH)]
+    return parts.groupBy(*key).agg(F.min("invoice_date").alias("invoice_date")).select(*CLEAN_COLUMNS)
+
+
 def stream_clean_invoice_lines(
     spark: SparkSession,
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bring the clean-lines table up to date with every invoice-line file in
-    ``source_dir`` and return the clean lines.
-    """
-    table = clean_lines_table(spark, table_dir)
+    """Add every new file of invoice lines in ``source_dir`` and return the clean lines."""
     stream = read_stream(spark, source_dir, "invoice_lines", max_files_per_trigger)
-    run_until_caught_up(stream, clean_lines_batch(table), checkpoint_dir)
-    return table.read().select(*CLEAN_COLUMNS)
+    run_until_caught_up(stream, clean_lines_batch(table_dir), checkpoint_dir)
+    return publish(current_clean_lines(spark, table_dir), table_dir)

@@ -49,14 +49,20 @@ def test_daily_units_late_rows_and_restart(spark):
 
 
 def test_replayed_batch_is_not_counted_twice(spark):
-    _, table_dir, _ = _folders()
-    table = jobs.daily_units_table(spark, table_dir)
+    _, table, _ = _folders()
     per_batch = jobs.daily_units_batch(table)
     batch = spark.createDataFrame([(1, D(2022, 1, 1), 1, 1, 2)], RAW_SCHEMAS["toy_sales"])
     per_batch(batch, 0)
     per_batch(batch, 1)
     per_batch(batch, 1)  # batch 1 replayed after a stop
-    assert [r.total_units_sold_day for r in table.read().collect()] == [4]
+    assert [r.total_units_sold_day for r in jobs.current_daily_units(spark, table).collect()] == [4]
+
+
+def test_run_without_new_files_keeps_the_result(spark):
+    source, table, checkpoint = _folders()
+    _arrive(spark, source, [(1, D(2022, 1, 1), 1, 1, 2)], "toy_sales")
+    first = _rows(jobs.stream_daily_units(spark, source, table, checkpoint))
+    assert first == _rows(jobs.stream_daily_units(spark, source, table, checkpoint)) == [(D(2022, 1, 1), 2)]
 
 
 def test_stockouts_enter_and_leave(spark):
@@ -98,22 +104,3 @@ def test_clean_lines_late_earlier_copy_replaces(spark):
     assert _rows(got) == _rows(clean_invoice_lines(everything))
     kept = got.where(F.col("invoice_no") == "500").first()
     assert kept.invoice_date == dt.datetime(2022, 3, 1, 10, 1) and kept.unit_price == Decimal("1.50")
-
-
-def test_version_without_manifest_is_not_current(spark):
-    _, table_dir, _ = _folders()
-    table = jobs.daily_units_table(spark, table_dir)
-    per_batch = jobs.daily_units_batch(table)
-    batch = spark.createDataFrame([(1, D(2022, 1, 1), 1, 1, 2)], RAW_SCHEMAS["toy_sales"])
-    per_batch(batch, 0)
-    # A batch that stopped after writing its rows but before its manifest.
-    spark.createDataFrame([(D(2022, 1, 1), 99, 202201)], jobs.DAILY_UNITS_SCHEMA).withColumn(
-        "_block", F.col("block")
-    ).write.partitionBy("_block").parquet(f"{table_dir}/v=000000000001")
-    assert [r.total_units_sold_day for r in table.read().collect()] == [2]
-    per_batch(batch, 1)  # the replay overwrites it and commits
-    assert [r.total_units_sold_day for r in table.read().collect()] == [4]
-    later = spark.createDataFrame([(2, D(2022, 2, 1), 1, 1, 5)], RAW_SCHEMAS["toy_sales"])
-    per_batch(later, 2)  # touches February only; January stays at version 1
-    assert sorted(table.current_blocks()) == ["_block=202201", "_block=202202"]
-    assert table.current_blocks()["_block=202201"].endswith("v=000000000001/_block=202201")
