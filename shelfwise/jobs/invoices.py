@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.invoices import cleaning, customers, ranking, segments, summaries
+from shelfwise.plans.invoices import cleaning, customers, journeys, ranking, segments, summaries
 from shelfwise.sources.staging import stage
 from shelfwise.sources.tables import read_table
 
@@ -90,3 +90,15 @@ def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -
 
 def approx_daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_daily_active_customers(_clean(spark, tables_dir))
+
+
+def product_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.product_directory(_raw(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.customer_cohorts(_clean(spark, tables_dir))
+
+
+def cancellation_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.cancellation_origins(_clean(spark, tables_dir))

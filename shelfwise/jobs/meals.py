@@ -55,3 +55,9 @@ def approx_meal_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     leads = read_table(spark, tables_dir, "order_leads")
     return propensity.conversion_propensity(_outcomes(spark, tables_dir), leads)
+
+
+def company_meal_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion.company_meal_return(
+        read_table(spark, tables_dir, "meal_invoices"), read_table(spark, tables_dir, "order_leads")
+    )

@@ -97,3 +97,21 @@ def approx_daily_active_customers(clean: DataFrame) -> DataFrame:
         .agg(F.approx_count_distinct("customer_id", SKETCH_RSD).alias("approx_customers"))
         .orderBy("day")
     )
+
+
+def product_directory(raw: DataFrame) -> DataFrame:
+    """The most frequent description of each stock code, and how many others it has.
+
+    Descriptions are compared in upper case without outer spaces; of equally
+    frequent ones the first in code-point order is taken. Null and empty
+    descriptions do not count; a code with no others has a null name.
+    """
+    name = F.upper(F.trim("description"))
+    counts = raw.groupBy("stock_code", F.when(name != "", name).alias("name")).agg(F.count("*").alias("lines"))
+    ranked = F.when(F.col("name").isNotNull(), F.struct((-F.col("lines")).alias("minus_lines"), "name"))
+    return counts.groupBy("stock_code").agg(F.min(ranked).alias("best"), F.count("name").alias("names")).select(
+        "stock_code",
+        F.col("best.name").alias("description"),
+        F.coalesce(-F.col("best.minus_lines"), F.lit(0)).cast("long").alias("name_lines"),
+        F.greatest(F.col("names") - 1, F.lit(0)).cast("long").alias("other_names"),
+    )

@@ -8,7 +8,7 @@ converted) or null (unknown: no lead, or the meal has no date).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import percent
@@ -168,3 +168,42 @@ def approx_meal_price_quantiles(meals: DataFrame) -> DataFrame:
         F.col("_q")[0].cast("double").alias("p50"),
         F.col("_q")[1].cast("double").alias("p90"),
     )
+
+
+def company_meal_return(meals: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per company with meals, the money spent on them beside the orders won.
+
+    A meal or order sent several times counts once, with its greatest amount;
+    an order is won if any of its rows converted. Orders without a meal count.
+    """
+    spend = (
+        meals.groupBy("company_id", "meal_id")
+        .agg(F.max("meal_price").alias("price"))
+        .groupBy("company_id")
+        .agg(F.count("*").alias("meals"), F.sum("price").alias("meal_spend"))
+    )
+    won = F.col("won") == 1
+    orders = (
+        leads.groupBy("company_id", "order_id")
+        .agg(F.max("order_value").alias("value"), F.max((F.col("converted") == 1).cast("int")).alias("won"))
+        .groupBy("company_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(won).alias("won_orders"),
+            F.sum(F.when(won, F.col("value"))).alias("won_value"),
+        )
+    )
+
+    def filled(name: str, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    both = spend.join(orders, "company_id", "left").select(
+        "company_id",
+        "meals",
+        filled("meal_spend", RATE_TYPE),
+        filled("orders", "long"),
+        filled("won_orders", "long"),
+        filled("won_value", RATE_TYPE),
+    )
+    spent = F.nullif(F.col("meal_spend").cast("double"), F.lit(0.0))
+    return both.withColumn("value_per_spend", F.col("won_value").cast("double") / spent)
