@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.toy_chain import catalog, forecast, sales as sales_plans, stock as stock_plans
+from shelfwise.plans.toy_chain import catalog, forecast, mart, sales as sales_plans, stock as stock_plans
 from shelfwise.session import new_folder
 from shelfwise.sources import ingest
 from shelfwise.sources.staging import stage
@@ -188,3 +188,8 @@ def ingest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_toy_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_as_is(spark, tables_dir, "toy_sales")
+
+
+def sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table, written below the shared folder."""
+    return mart.write_sales_mart(*_sales_products_stores(spark, tables_dir), new_folder(spark, "sales-mart"))
