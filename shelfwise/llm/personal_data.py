@@ -4,8 +4,10 @@ Strict formats find e-mail addresses, IP addresses, payment cards and phone
 numbers. Looser generators propose many more spans, which may overlap. Boosted
 trees judge each proposal by its format and the text before it. They learn from
 proposals of the corpus itself: those that a strict format or a known form of
-credential confirms, against the rest. Each kind has a threshold at which held-out
-proposals were almost always right.
+credential confirms, against the rest. Each kind has a threshold at which proposals
+of the other documents were almost always right.
+
+Credentials of a known form need no such judgement and are always found.
 """
 
 from __future__ import annotations
@@ -25,10 +27,14 @@ from shelfwise.llm.text_columns import with_text_columns
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Most documents whose proposals the trees learn from.
 TRAINING_DOCS = 20_000
-#: Share of held-out proposals above a threshold that must be right.
+#: Share of the texts that the trees learn from at most; the others set the thresholds.
+LEARNING_SHARE = 2 / 3
+#: Share of proposals above a threshold that must be right.
 PRECISION = 0.98
-#: Right held-out proposals without which a kind gets no learned spans.
+#: Right proposals without which a kind gets no learned spans.
 LEAST_RIGHT = 20
+#: Steps in which chances are counted.
+_STEPS = 200
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -42,6 +48,8 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 # Words before a credential, and the prefix of a common kind of access key.
 _KEY_WORDS = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=:]?[\"' ]*\Z", re.IGNORECASE)
 _KEY_PREFIX = "AKIA"
+_ACCESS_KEY = re.compile(_KEY_PREFIX + "[0-9A-Z]{16}(?![0-9A-Za-z])")
+_ASSIGNED = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=:] *([\"']?)\Z", re.IGNORECASE)
 _CONTACT_WORDS = re.compile(r"call|phone|tel|fax|mobile|mail|contact|card|visa|address|server|host", re.IGNORECASE)
 
 
@@ -89,6 +97,32 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _keys(text: str) -> Iterator[Span]:
+    for m in _KEY.finditer(text):
+        begin = m.start() + m[0].find("=") + 1 if "=" in m[0].rstrip("=") else m.start()
+        if m.end() - begin >= 12:
+            yield Span(begin, 4, m.end())
+
+
+def known_credentials(text: str) -> list[Span]:
+    """Access keys, and keys assigned to a name like ``token``.
+
+    Without quotes a key needs a digit, since names of variables look alike.
+    """
+    found = []
+    for span in _keys(text):
+        named = _ASSIGNED.search(text, max(0, span.start - 24), span.start)
+        if _ACCESS_KEY.match(text, span.start) or named and (named[1] or re.search("[0-9]", text[span.start : span.end])):
+            found.append(span)
+    return found
+
+
+def certain_spans(text: str, strict: list[Span]) -> list[Span]:
+    """The strict spans and the known credentials that do not lie inside one of them."""
+    keys = [k for k in known_credentials(text) if not any(s.start <= k.start and k.end <= s.end for s in strict)]
+    return sorted(strict + keys)
+
+
 def proposals(text: str) -> list[Span]:
     """Spans that might be personal data: many, and overlapping ones among them."""
     found = []
@@ -107,11 +141,7 @@ def proposals(text: str) -> list[Span]:
         if 7 <= digits <= 15:
             # With and without the sign, since numbers are written either way.
             found += {Span(m.start(), 3, m.end()), Span(bare, 3, m.end())}
-    for m in _KEY.finditer(text):
-        begin = m.start() + m[0].find("=") + 1 if "=" in m[0].rstrip("=") else m.start()
-        if m.end() - begin >= 12:
-            found.append(Span(begin, 4, m.end()))
-    return found
+    return [*found, *_keys(text)]
 
 
 def describe(text: str, span: Span) -> list[float]:
@@ -156,10 +186,11 @@ def fit_span_model(docs: DataFrame, text: str = "text", training_docs: int = TRA
     """Learn to judge proposals from about ``training_docs`` documents.
 
     The documents are picked by a hash of their text. A tenth of the proposals
-    that are not confirmed is enough, since most are long words.
+    that are not confirmed is enough, since most are long words. All proposals
+    of all other documents set the thresholds.
     """
-    share = min(1.0, training_docs / max(1, docs.count()))
-    some = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(LEARNING_SHARE, training_docs / max(1, docs.count()))
+    learning = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def rows(texts: list[str]) -> Iterator[tuple]:
         for value in texts:
@@ -170,29 +201,58 @@ def fit_span_model(docs: DataFrame, text: str = "text", training_docs: int = TRA
                     found += [float(right), *describe(value, span)]
             yield (found,)
 
+    some = docs.select(text).where(learning)
     table = with_text_columns(some, text, "found array<double>", lambda: rows).where("size(found) > 0")
     width = len(describe("0", Span(0, 0, 1))) + 1
     values = [np.array(row["found"]).reshape(-1, width) for row in table.select("found").collect()]
     known = np.concatenate([np.zeros((0, width)), *values])
-    fold = np.arange(len(known)) % 3 == 0
-    trees = BoostedTrees().fit(known[~fold, 1:], known[~fold, 0])
-    held, right = known[fold, 1:], known[fold, 0]
-    return SpanModel(trees, tuple(_threshold(trees, held, right, k) for k in range(len(KINDS))))
+    trees = BoostedTrees().fit(known[:, 1:], known[:, 0])
+    counts = _count_scores(docs.select(text).where(~learning), text, trees)
+    return SpanModel(trees, tuple(map(_threshold, counts)))
+
+
+def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray:
+    """How many proposals are wrong and right, by kind and step of their chance."""
+    sent = docs.sparkSession.sparkContext.broadcast(trees)
+    shape = len(KINDS), _STEPS + 1, 2
+
+    def scorer() -> Callable[[list[str]], Iterable[tuple]]:
+        judge = sent.value
+
+        def rows(texts: list[str]) -> Iterator[tuple]:
+            features, right, sizes = [], [], []
+            for value in texts:
+                strict = strict_spans(value)
+                found = proposals(value)
+                features += [describe(value, span) for span in found]
+                right += [_confirmed(value, span, strict) for span in found]
+                sizes.append(len(found))
+            if not right:
+                return (([],) for _ in texts)
+            table = np.array(features, float)
+            steps = (judge.predict(table) * _STEPS).astype(int)
+            cells = np.ravel_multi_index((table[:, 0].astype(int), steps, np.array(right, int)), shape)
+            return ((some,) for some in np.split(cells, np.cumsum(sizes)[:-1]))
+
+        return rows
+
+    cells = with_text_columns(docs, text, "cells array<int>", scorer).select(F.explode("cells").alias("cell"))
+    counts = np.zeros(shape, np.int64)
+    for cell, times in cells.groupBy("cell").count().collect():
+        counts.flat[cell] = times
+    return counts
 
 
-def _threshold(trees: BoostedTrees, held: np.ndarray, right: np.ndarray, kind: int) -> float:
+def _threshold(counts: np.ndarray) -> float:
     """The lowest chance, 0.5 at least, from which on proposals were right often enough."""
-    mine = held[:, 0] == kind
-    chance, right = trees.predict(held[mine]), right[mine]
-    order = np.argsort(-chance, kind="stable")
-    precision = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
-    enough = np.flatnonzero((precision >= PRECISION) & (np.cumsum(right[order]) >= LEAST_RIGHT))
-    return max(0.5, float(chance[order][enough[-1]])) if len(enough) else 2.0
+    wrong, right = np.cumsum(counts[::-1], axis=0)[::-1].T
+    enough = np.flatnonzero(counts.any(axis=1) & (right >= LEAST_RIGHT) & (right >= PRECISION * (wrong + right)))
+    return max(0.5, enough[0] / _STEPS) if len(enough) else 2.0
 
 
-def learned_spans(text: str, strict: list[Span], model: SpanModel) -> list[Span]:
+def learned_spans(text: str, certain: list[Span], model: SpanModel) -> list[Span]:
     """Proposals above their threshold, the likeliest first, that overlap no other span."""
-    taken = [(s.start, s.end) for s in strict]
+    taken = [(s.start, s.end) for s in certain]
     found = [s for s in proposals(text) if not any(a < s.end and s.start < b for a, b in taken)]
     if not found:
         return []
@@ -230,7 +290,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
         def rows(texts: list[str]) -> Iterator[tuple]:
             for value in texts:
                 strict = strict_spans(value)
-                spans = sorted(strict + learned_spans(value, strict, learned))
+                certain = certain_spans(value, strict)
+                spans = sorted(certain + learned_spans(value, certain, learned))
                 yield [*map(str, strict)], [*map(str, spans)], redact(value, spans)
 
         return rows
