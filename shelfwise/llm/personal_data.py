@@ -3,11 +3,13 @@
 Strict formats find e-mail addresses, IP addresses, payment cards and phone
 numbers. Looser generators propose many more spans, which may overlap. Boosted
 trees judge each proposal by its format and the text before it. They learn from
-proposals of the corpus itself: those that a strict format or a known form of
-credential confirms, against the rest. Each kind has a threshold at which proposals
-of the other documents were almost always right.
+proposals of the corpus itself: those for which there is evidence, such as a word
+that announces a phone number or a valid mail domain, against the rest. Each kind
+has a threshold at which proposals of the other documents were almost always right;
+only proposals that are not certain anyway count there.
 
-Credentials of a known form need no such judgement and are always found.
+Credentials and national phone numbers of a known form need no such judgement and
+are always found.
 """
 
 from __future__ import annotations
@@ -50,7 +52,16 @@ _KEY_WORDS = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=
 _KEY_PREFIX = "AKIA"
 _ACCESS_KEY = re.compile(_KEY_PREFIX + "[0-9A-Z]{16}(?![0-9A-Za-z])")
 _ASSIGNED = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=:] *([\"']?)\Z", re.IGNORECASE)
-_CONTACT_WORDS = re.compile(r"call|phone|tel|fax|mobile|mail|contact|card|visa|address|server|host", re.IGNORECASE)
+# Words that announce an address, a card or a phone number, by the kind's number.
+_ANNOUNCED = {
+    order: re.compile(rf"\b(?:{words})\b[^0-9]*\Z", re.IGNORECASE)
+    for order, words in enumerate(
+        ("e-?mail|mail|contact|write", "ip|server|host|address", "card|visa|mastercard|amex",
+         "call|phone|telephone|tel|fax|mobile|cell|whatsapp")
+    )
+}
+_MAILBOX = re.compile(r"[\w.%+-]+@(?:\w[\w-]*\.)+[^\W\d_]{2,}")
+_NATIONAL = re.compile(r"(?<![\w.+-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}-[0-9]{4}(?![\w-])")
 
 
 class Span(NamedTuple):
@@ -85,7 +96,7 @@ def strict_spans(text: str) -> list[Span]:
     """Spans of the strict formats, in order. Those of different kinds may overlap."""
     found = [Span(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if _is_address(m[0]):
             found.append(Span(m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -118,9 +129,13 @@ def known_credentials(text: str) -> list[Span]:
 
 
 def certain_spans(text: str, strict: list[Span]) -> list[Span]:
-    """The strict spans and the known credentials that do not lie inside one of them."""
-    keys = [k for k in known_credentials(text) if not any(s.start <= k.start and k.end <= s.end for s in strict)]
-    return sorted(strict + keys)
+    """The strict spans, and known credentials and national numbers that do not lie inside one of them."""
+    known = [*known_credentials(text), *(Span(m.start(), 3, m.end()) for m in _NATIONAL.finditer(text))]
+    return sorted(strict + [k for k in known if not any(s.start <= k.start and k.end <= s.end for s in strict)])
+
+
+def _is_address(text: str) -> bool:
+    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
 
 
 def proposals(text: str) -> list[Span]:
@@ -164,16 +179,28 @@ def describe(text: str, span: Span) -> list[float]:
         len(set(inside)) / len(inside),
         len(re.findall("[0-9][A-Za-z]|[A-Za-z][0-9]", inside)) / len(inside),
         bool(_KEY_WORDS.search(before)),
-        bool(_CONTACT_WORDS.search(before)),
+        span.order < 4 and bool(_ANNOUNCED[span.order].search(before)),
         text[span.end : span.end + 1].isalnum() + before[-1:].isalnum(),
     ]
 
 
-def _confirmed(text: str, span: Span, strict: list[Span]) -> bool:
+def _overlaps(span: Span, others: list[Span]) -> bool:
+    return any(s.start < span.end and span.start < s.end for s in others)
+
+
+def _has_evidence(text: str, span: Span) -> bool:
+    """Whether the proposal is valid for its kind and, but for mail addresses, announced."""
+    inside, before = text[span.start : span.end], text[max(0, span.start - 24) : span.start]
+    if span.order == 0:
+        return bool(_MAILBOX.fullmatch(inside))
     if span.order == 4:
-        key = text[span.start : span.end]
-        return bool(_KEY_WORDS.search(text[max(0, span.start - 24) : span.start])) or key.startswith(_KEY_PREFIX)
-    return any(s.order == span.order and s.start < span.end and span.start < s.end for s in strict)
+        return bool(_KEY_WORDS.search(before) and re.search("[0-9]", inside) and re.search("[A-Za-z]", inside))
+    if not _ANNOUNCED[span.order].search(before):
+        return False
+    if span.order == 1:
+        parts = re.sub("[ ()+/-]", "", inside)
+        return bool(_IP.fullmatch(parts)) and _is_address(parts)
+    return span.order == 3 or passes_luhn(_NOT_DIGITS.sub("", inside))
 
 
 @dataclass(frozen=True)
@@ -185,34 +212,38 @@ class SpanModel:
 def fit_span_model(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS) -> SpanModel:
     """Learn to judge proposals from about ``training_docs`` documents.
 
-    The documents are picked by a hash of their text. A tenth of the proposals
-    that are not confirmed is enough, since most are long words. All proposals
-    of all other documents set the thresholds.
+    The documents are picked by a hash of their text. All proposals of all other
+    documents set the thresholds.
     """
     share = min(LEARNING_SHARE, training_docs / max(1, docs.count()))
     learning = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
 
-    def rows(texts: list[str]) -> Iterator[tuple]:
-        for value in texts:
-            strict, found = strict_spans(value), []
-            for k, span in enumerate(proposals(value)):
-                right = _confirmed(value, span, strict)
-                if right or span.order < 4 or k % 10 == 0:
-                    found += [float(right), *describe(value, span)]
-            yield (found,)
-
-    some = docs.select(text).where(learning)
-    table = with_text_columns(some, text, "found array<double>", lambda: rows).where("size(found) > 0")
-    width = len(describe("0", Span(0, 0, 1))) + 1
-    values = [np.array(row["found"]).reshape(-1, width) for row in table.select("found").collect()]
-    known = np.concatenate([np.zeros((0, width)), *values])
+    known = _sample_proposals(docs.select(text).where(learning), text)
     trees = BoostedTrees().fit(known[:, 1:], known[:, 0])
     counts = _count_scores(docs.select(text).where(~learning), text, trees)
     return SpanModel(trees, tuple(map(_threshold, counts)))
 
 
+def _sample_proposals(docs: DataFrame, text: str) -> np.ndarray:
+    """The different proposals: whether each is right, and its features."""
+
+    def rows(texts: list[str]) -> Iterator[tuple]:
+        for value in texts:
+            certain, found = certain_spans(value, strict_spans(value)), set()
+            for span in proposals(value):
+                same = [s for s in certain if s.order == span.order]
+                right = _overlaps(span, same) or _has_evidence(value, span)
+                found.add((float(right), *map(float, describe(value, span))))
+            yield ([*found],)
+
+    table = with_text_columns(docs, text, "found array<array<double>>", lambda: rows)
+    some = table.select(F.explode("found").alias("row")).distinct().sort("row").toArrow()
+    width = len(describe("0", Span(0, 0, 1))) + 1
+    return some["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+
 def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray:
-    """How many proposals are wrong and right, by kind and step of their chance."""
+    """How many uncertain proposals are wrong and right, by kind and step of their chance."""
     sent = docs.sparkSession.sparkContext.broadcast(trees)
     shape = len(KINDS), _STEPS + 1, 2
 
@@ -222,10 +253,10 @@ def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray
         def rows(texts: list[str]) -> Iterator[tuple]:
             features, right, sizes = [], [], []
             for value in texts:
-                strict = strict_spans(value)
-                found = proposals(value)
+                certain = certain_spans(value, strict_spans(value))
+                found = [s for s in proposals(value) if not _overlaps(s, certain)]
                 features += [describe(value, span) for span in found]
-                right += [_confirmed(value, span, strict) for span in found]
+                right += [_has_evidence(value, span) for span in found]
                 sizes.append(len(found))
             if not right:
                 return (([],) for _ in texts)
@@ -252,15 +283,14 @@ def _threshold(counts: np.ndarray) -> float:
 
 def learned_spans(text: str, certain: list[Span], model: SpanModel) -> list[Span]:
     """Proposals above their threshold, the likeliest first, that overlap no other span."""
-    taken = [(s.start, s.end) for s in certain]
-    found = [s for s in proposals(text) if not any(a < s.end and s.start < b for a, b in taken)]
+    found = [s for s in proposals(text) if not _overlaps(s, certain)]
     if not found:
         return []
     chance = model.trees.predict(np.array([describe(text, s) for s in found], float))
     chosen = []
     for k in np.argsort(-chance, kind="stable"):
         span = found[k]
-        if chance[k] >= model.thresholds[span.order] and not any(c.start < span.end and span.start < c.end for c in chosen):
+        if chance[k] >= model.thresholds[span.order] and not _overlaps(span, chosen):
             chosen.append(span)
     return chosen
 

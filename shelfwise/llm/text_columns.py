@@ -73,5 +73,6 @@ def arrow_types(schema: str) -> list[pa.DataType]:
         "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string(),
         "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()),
         "array<double>": pa.list_(pa.float64()), "array<string>": pa.list_(pa.string()),
+        "array<array<double>>": pa.list_(pa.list_(pa.float64())),
     }
     return [plain[f.split(" ", 1)[1]] for f in schema.split(", ")]
