@@ -29,6 +29,8 @@ from shelfwise.llm.text_columns import with_text_columns
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Most documents whose proposals the trees learn from.
 TRAINING_DOCS = 20_000
+#: Most proposals that the trees learn from, which bounds the driver's memory.
+TRAINING_ROWS = 40_000
 #: Share of the texts that the trees learn from at most; the others set the thresholds.
 LEARNING_SHARE = 2 / 3
 #: Share of proposals above a threshold that must be right.
@@ -209,23 +211,26 @@ class SpanModel:
     thresholds: tuple[float, ...]
 
 
-def fit_span_model(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS) -> SpanModel:
+def fit_span_model(
+    docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS, training_rows: int = TRAINING_ROWS
+) -> SpanModel:
     """Learn to judge proposals from about ``training_docs`` documents.
 
-    The documents are picked by a hash of their text. All proposals of all other
-    documents set the thresholds.
+    The documents are picked by a hash of their text. They give at most about
+    ``training_rows`` different proposals, half of them right ones. All proposals of
+    all other documents set the thresholds.
     """
     share = min(LEARNING_SHARE, training_docs / max(1, docs.count()))
     learning = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
 
-    known = _sample_proposals(docs.select(text).where(learning), text)
+    known = _sample_proposals(docs.select(text).where(learning), text, training_rows)
     trees = BoostedTrees().fit(known[:, 1:], known[:, 0])
     counts = _count_scores(docs.select(text).where(~learning), text, trees)
     return SpanModel(trees, tuple(map(_threshold, counts)))
 
 
-def _sample_proposals(docs: DataFrame, text: str) -> np.ndarray:
-    """The different proposals: whether each is right, and its features."""
+def _sample_proposals(docs: DataFrame, text: str, most: int) -> np.ndarray:
+    """Different proposals, about ``most`` of them: whether each is right, and its features."""
 
     def rows(texts: list[str]) -> Iterator[tuple]:
         for value in texts:
@@ -237,7 +242,13 @@ def _sample_proposals(docs: DataFrame, text: str) -> np.ndarray:
             yield ([*found],)
 
     table = with_text_columns(docs, text, "found array<array<double>>", lambda: rows)
-    some = table.select(F.explode("found").alias("row")).distinct().sort("row").toArrow()
+    known = table.select(F.explode("found").alias("row")).distinct().persist()
+    right = F.element_at("row", 1)
+    times = dict(known.groupBy(right).count().collect())
+    # Rows are picked by their hash, so that a run on the same texts learns the same.
+    share = F.when(right == 1, most / 2 / max(1, times.get(1.0, 0))).otherwise(most / 2 / max(1, times.get(0.0, 0)))
+    some = known.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < share * 1_000_000).sort("row").toArrow()
+    known.unpersist()
     width = len(describe("0", Span(0, 0, 1))) + 1
     return some["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
 
