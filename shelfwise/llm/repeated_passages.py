@@ -11,6 +11,9 @@ each other. Only if different stretches share an anchor, some of their windows
 may still be equal: then their text is fetched, and the suffixes that begin at
 the anchor are sorted, to the right and, read backwards, to the left. Two windows
 are equal if both suffixes agree for long enough.
+
+Some anchors, such as a phrase of a license, have too many different stretches to
+sort in one task. Each window of these is filed by two hashes of its own instead.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ from shelfwise.llm.suffix_order import common_prefix, deep_shallow_order
 WINDOW = 100
 GRAM = 32
 _PLACES = WINDOW - GRAM + 1
-#: Stretches whose suffixes are sorted at a time; an anchor's stay together.
+#: Stretches whose suffixes are sorted at a time. An anchor's stay together, and
+#: anchors with more have their windows compared by hash.
 SORTED_AT_A_TIME = 20_000
 _SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -189,6 +193,18 @@ def _picked(rows: list[np.ndarray], which: np.ndarray, repeat: bool) -> pa.Recor
     )
 
 
+def _crowded_anchors(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Anchors with more than ``most`` rows, of rows in order of the anchor."""
+    last, before = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchors, times = np.unique(batch["anchor"].to_numpy(), return_counts=True)
+        times[0] += before if anchors[0] == last else 0
+        last, before = anchors[-1], times[-1]
+        yield pa.record_batch([pa.array(anchors[times > most])], names=["anchor"])
+
+
 def _compare_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows among stretches ``(anchor, doc, first, text)`` in order of the anchor."""
     waiting: list[pa.RecordBatch] = []
@@ -238,6 +254,26 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         )
 
 
+def _compared(filed: DataFrame) -> DataFrame:
+    return (
+        filed.repartition("anchor")
+        .sortWithinPartitions("anchor", "own", "doc", "place")
+        .mapInArrow(_compare_hashes, "anchor long, doc long, place long, repeat boolean")
+    )
+
+
+def _single_windows(fetched: DataFrame) -> DataFrame:
+    """Each window of the stretches ``(doc, first, text)`` as a stretch of its own, filed by its hash."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - WINDOW)).alias("at")
+    window = F.substring("text", F.col("at") + 1, F.lit(WINDOW))
+    return fetched.select("doc", "first", "text", at).select(
+        F.xxhash64(window).alias("anchor"),
+        F.xxhash64(F.lit(1), window).alias("own"),
+        "doc",
+        (F.shiftleft(F.col("first") + F.col("at"), _COUNT_BITS) + 1).alias("place"),
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes`` to each document.
 
@@ -254,25 +290,27 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     numbered = with_row_numbers(docs.drop(*results), doc_id, "__doc")
     texts = numbered.select("__doc", F.col(text).alias("__text"))
     filed = texts.mapInArrow(_file_windows, "anchor long, own long, doc long, place long")
-    compared = (
-        filed.repartition("anchor")
-        .sortWithinPartitions("anchor", "own", "doc", "place")
-        .mapInArrow(_compare_hashes, "anchor long, doc long, place long, repeat boolean")
+    compared = _compared(filed)
+    different, most = compared.where("not repeat"), SORTED_AT_A_TIME
+    crowded = different.mapInArrow(lambda batches: _crowded_anchors(batches, most), "anchor long").distinct()
+    wanted = (
+        different.join(F.broadcast(crowded.withColumn("crowded", F.lit(True))), "anchor", "left")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("anchor", "place", "crowded")).alias("wanted"))
     )
-    wanted = compared.where("not repeat").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
     first = F.shiftright("place", _COUNT_BITS)
     length = F.col("place").bitwiseAND((1 << _COUNT_BITS) - 1) + WINDOW - 1
     fetched = (
         texts.join(wanted, F.col("__doc") == F.col("doc"))
         .select("doc", F.col("__text").cast("binary").alias("raw"), F.explode("wanted").alias("w"))
-        .select("doc", "raw", "w.anchor", "w.place")
-        .select("anchor", "doc", first.alias("first"), F.substring("raw", (first + 1).cast("int"), length.cast("int")).alias("text"))
-    )
-    sorted_out = (
-        fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_texts, "doc long, place long")
+        .select("doc", "raw", "w.anchor", "w.place", "w.crowded")
+        .select("crowded", "anchor", "doc", first.alias("first"), F.substring("raw", (first + 1).cast("int"), length.cast("int")).alias("text"))
     )
+    few = fetched.where("crowded is null").drop("crowded")
+    sorted_out = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_texts, "doc long, place long")
+    by_window = _compared(_single_windows(fetched.where("crowded"))).where("repeat").select("doc", "place")
     repeats = (
-        compared.where("repeat").select("doc", "place").unionByName(sorted_out)
+        compared.where("repeat").select("doc", "place").unionByName(sorted_out).unionByName(by_window)
         .groupBy("doc")
         .agg(F.collect_list("place").alias("__places"))
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import repeated_passages
 from shelfwise.llm.repeated_passages import WINDOW, remove_repeated_passages
 from shelfwise.llm.suffix_order import deep_shallow_order
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -52,6 +54,25 @@ def test_removes_what_a_search_of_all_windows_finds(spark, seed):
     assert len(found) == len(rows)
 
 
+def test_a_phrase_in_many_different_texts_is_not_held_in_one_task(spark, monkeypatch):
+    most, compare_texts = 20, repeated_passages._compare_texts
+
+    def checked(batches):
+        rows = list(batches)
+        times = Counter(anchor for batch in rows for anchor in batch["anchor"].to_pylist())
+        assert max(times.values(), default=0) <= most
+        yield from compare_texts(rows)
+
+    monkeypatch.setattr(repeated_passages, "SORTED_AT_A_TIME", most)
+    monkeypatch.setattr(repeated_passages, "_compare_texts", checked)
+    rng = random.Random(5)
+    phrase, longer = prose(rng, 12)[:48], prose(rng, 40)[:130]
+    rows = [(i, prose(rng, 30) + (longer if i % 3 else phrase) + prose(rng, 30)) for i in range(150)] + corpus(6)[:40]
+    rows = [(i, text) for i, (_, text) in enumerate(rows)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found} == expected(rows)
+
+
 def test_repeated_and_missing_ids_keep_one_copy(spark):
     passage = prose(random.Random(3), 60)
     docs = documents(spark, [(None, passage), (None, passage), (5, passage), (5, passage), (5, None)])
