@@ -8,6 +8,8 @@ this id and gives one nested row per capture, wherever its records lie.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -154,17 +156,31 @@ def _unzip(data: bytes) -> bytes:
     return b"".join([*out, data])
 
 
+def _measured(headers: dict[str, str], payload: bytes, size: int) -> str:
+    """The payload's SHA-1. Fails if it or the size is not what the headers say."""
+    sha1 = hashlib.sha1(payload)
+    said = headers.get("warc-payload-digest", "")
+    # Archives write the digest in base 16 or 32.
+    known = sha1.hexdigest(), base64.b32encode(sha1.digest()).decode().lower()
+    if len(payload) != size or said.startswith("sha1:") and said[5:].lower() not in known:
+        raise ValueError(f"The payload of record {headers['warc-record-id']} is damaged")
+    return sha1.hexdigest()
+
+
 def _row(headers: dict[str, str], block: bytes) -> tuple:
     kind = headers["warc-type"]
     size = payload = page = refers = None
     if kind in ("response", "revisit"):
         head, _, payload = block.partition(b"\r\n\r\n")
         size = int(re.search(rb"(?i)\ncontent-length: *(\d+)", head)[1])
-        payload = payload if kind == "response" else None
     if kind == "metadata":
         fields = dict(line.split(": ", 1) for line in block.decode().split("\r\n") if line)
         page, refers = (int(v) if (v := fields.get(k)) else None for k in ("page-id", "refers-to-page-id"))
     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "response":
+        digest, size = _measured(headers, payload, size), len(payload)
+    else:
+        payload = None
     return (
         kind, headers["warc-record-id"], headers.get("warc-concurrent-to"), headers.get("warc-target-uri"),
         digest, size, payload, page, refers,
@@ -172,7 +188,10 @@ def _row(headers: dict[str, str], block: bytes) -> tuple:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives below ``path``."""
+    """One row per record of the archives below ``path``.
+
+    Digest and size of a response are measured on its payload; a damaged one is an error.
+    """
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[t]) for n, t in (f.split() for f in _RECORD_FIELDS.split(", "))])
 

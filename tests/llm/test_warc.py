@@ -7,6 +7,9 @@ import hashlib
 import random
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
+
 from shelfwise.llm.warc import assemble_captures, parse_records, read_records, write_archives
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -49,6 +52,16 @@ def test_files_are_archives_with_three_records_for_each_page(spark, scratch):
     assert sorted(kinds) == ["metadata"] * 50 + ["request"] * 50 + ["response"] * 50
 
 
+def test_a_damaged_payload_is_an_error(spark, scratch):
+    round_trip(spark, [(1, "https://site.example/", "a page")], scratch)
+    data = b"".join(gzip.decompress(f.read_bytes()) for f in Path(f"{scratch}/archives").glob("part-*"))
+    # Damaged on purpose, without a change of length.
+    Path(f"{scratch}/damaged").mkdir()
+    Path(f"{scratch}/damaged/part-0").write_bytes(data.replace(b"a page", b"a pagf"))
+    with pytest.raises(PythonException, match="is damaged"):
+        read_records(spark, f"{scratch}/damaged").collect()
+
+
 def test_missing_values_and_no_rows(spark, scratch):
     found = round_trip(spark, [(None, None, None), (None, "a\r\nb", "z" * 2_000), (4, None, "z" * 2_000)], scratch)
     assert sorted((str(r.page_id), str(r.target_uri), r.response.payload_bytes) for r in found) == [
