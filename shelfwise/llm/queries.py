@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes ``(spark, tables_dir)``, reads ``documents``, ``pages``,
-``labels`` or ``benchmark`` whole and returns one row per document or page.
+``embeddings``, ``labels`` or ``benchmark`` whole and returns one row per
+document or page, or per vector and component.
 Texts, spans and ids become digests here; the operators return them in full.
 Tokenizer files are read from the folder named by ``TOKENIZER_DIR``.
 """
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     bpe,
     decontamination,
+    embedding_whitening,
     line_cleaning,
     personal_data,
+    repeated_lines,
     repeated_passages,
     sharding,
     simhash,
@@ -33,6 +36,9 @@ TOKEN_LIMIT = 4_096
 SHARDS = 40
 SHARD_ROW_BYTES = 16
 TOXIC_FROM = 0.7
+COMPONENTS = 32
+# Vector entries become whole numbers: 64 steps to one, moved above zero.
+ENTRY_STEPS, ENTRY_OFFSET = 64, 1_000_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -162,3 +168,41 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector on the 32 widest components of all vectors, scaled to variance 1.
+
+    ``deviation`` is n squared times the squared distance from the mean; it is
+    exact, and null beyond the range of a long.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").where(embedding_whitening.is_complete(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * ENTRY_STEPS) + ENTRY_OFFSET)
+    rows = vectors.select("vec_id", steps.alias("steps"))
+    fitted = embedding_whitening.fit_whitening(rows, "steps", COMPONENTS)
+    whitened = embedding_whitening.whiten(rows, fitted, "steps")
+    error = embedding_whitening.identity_error(whitened)
+
+    n = F.lit(fitted.n).cast("long")
+    sums = F.lit(fitted.sums).cast("array<long>")
+    from_mean = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    squared = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    shares = F.lit([float(v) / fitted.total_variance for v in fitted.variances]).cast("array<double>")
+    placed = whitened.select("vec_id", squared.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that ten documents or more have."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeated_lines.find_common_lines(docs)
+    kept = repeated_lines.kept_text(F.col("text"), F.col("keep_bitmap"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
