@@ -110,7 +110,10 @@ def find_common_lines(
             F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("keep_bitmap"),
         )
     )
-    return rows.join(_written(words, "keep-bitmaps"), "__row", "left").select(
+    # Bitmaps grow with the documents. They are merged at any size, so that a table
+    # just above the broadcast limit costs no more for each document than one below.
+    bitmaps = _written(words, "keep-bitmaps").hint("merge")
+    return rows.join(bitmaps, "__row", "left").select(
         *kept,
         F.size(lines_of(F.col(text))).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
