@@ -68,6 +68,51 @@ def test_csv_columns_match_by_name_and_bad_values_are_kept_aside(spark, scratch)
         ingest.ingest_csv(spark, path, "toy_stores", f"{scratch}/none")
 
 
+def _chain_files(folder, **changed):
+    """The chain's four files, made up, with some of them replaced."""
+    texts = {
+        "products": 'Product_ID,Product_Name,Product_Category,Product_Cost,Product_Price\n'
+                    '1,"Kite, ""big""\nred",,"$1,000.50 ",$2.00\n2,"",Toys,N/A,\n3,Yoyo,"",,$3.00\n',
+        "stores": "Store_ID,Store_Name,Store_City,Store_Location,Store_Open_Date\n1, One ,Alba,Downtown,2001-02-03\n",
+        "inventory": "Product_ID,Store_ID,Stock_On_Hand\n7,1,5\n8,1,many\n9,1\n10,1,\n",
+        "sales": "Sale_ID,Date,Store_ID,Product_ID,Units\n1,2022-01-02,1,7,3\n2,soon,1,7,3\n",
+    } | changed
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w") as handle:
+            handle.write(text)
+    return {name: f"{folder}/{name}.csv" for name in texts}
+
+
+def test_chain_files_load_with_counts(spark, scratch):
+    counts = ingest.load_chain_csv(spark, _chain_files(scratch), f"{scratch}/out").collect()
+    assert sorted(map(tuple, counts)) == [("inventory", 4, 2, 2), ("products", 3, 2, 1), ("sales", 2, 1, 1), ("stores", 1, 1, 0)]
+    products = spark.read.parquet(f"{scratch}/out/toy_products").orderBy("product_id").collect()
+    # A quoted empty text stays one; an unquoted empty field is null.
+    assert [(r.product_name, r.product_category, r.product_cost and float(r.product_cost)) for r in products] == [
+        ('Kite, "big"\nred', None, 1000.5), ("Yoyo", "", None),
+    ]
+    assert spark.read.parquet(f"{scratch}/out/toy_stores").first().store_name == " One "
+    assert str(spark.read.parquet(f"{scratch}/out/toy_sales").first().sale_date) == "2022-01-02"
+    aside = spark.read.parquet(f"{scratch}/out/stock_levels_quarantine").collect()
+    assert {r.product_id: r.failed_column for r in aside} == {"8": "stock_on_hand", "9": "number of fields"}
+
+
+def test_a_missing_column_fails_before_anything_is_written(spark, scratch):
+    paths = _chain_files(scratch, sales="Sale_ID,Date,Store_ID,Units\n1,2022-01-02,1,3\n")
+    with pytest.raises(ValueError, match="product_id"):
+        ingest.load_chain_csv(spark, paths, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_files_of_one_folder_must_agree_on_the_header(spark, scratch):
+    os.makedirs(f"{scratch}/stock")
+    for i, header in enumerate(["Store_ID,Product_ID,Stock_On_Hand", "Product_ID,Store_ID,Stock_On_Hand"]):
+        with open(f"{scratch}/stock/{i}.csv", "w") as handle:
+            handle.write(f"{header}\n1,2,3\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        ingest.ingest_csv(spark, f"{scratch}/stock", "stock_levels", f"{scratch}/out")
+
+
 def test_stage_and_release(spark):
     df = spark.range(5).withColumnRenamed("id", "n")
     staged = stage(df, "numbers_for_test")
