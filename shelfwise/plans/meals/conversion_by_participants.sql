@@ -1,11 +1,10 @@
-WITH outcomes AS (
-    SELECT iv.order_id, iv.invoice_date, iv.meal_id, iv.company_id, iv.participants, iv.meal_price, iv.type_of_meal,
-           ol.company_name, ol.order_value, st.sales_rep, st.sales_rep_id, ol.converted
-    FROM meal_invoices iv
-    LEFT JOIN order_leads ol
-      ON iv.order_id = ol.order_id AND iv.company_id = ol.company_id AND iv.invoice_date IS NOT NULL
-    LEFT JOIN sales_team st ON iv.company_id = st.company_id
+-- Only meals with a date have a lead.
+WITH led AS (
+    SELECT * FROM meal_invoices LEFT JOIN order_leads USING (order_id, company_id) WHERE invoice_date IS NOT NULL
+    UNION ALL BY NAME
+    SELECT * FROM meal_invoices WHERE invoice_date IS NULL
 ),
+outcomes AS (SELECT led.*, sales_rep, sales_rep_id FROM led LEFT JOIN sales_team USING (company_id)),
 per AS (
     SELECT CAST(len(regexp_extract_all(participants, '''[^'']*''')) AS INTEGER) AS n_participants,
            CAST(COUNT(*) AS BIGINT) AS meetings, CAST(COUNT(converted) AS BIGINT) AS known,

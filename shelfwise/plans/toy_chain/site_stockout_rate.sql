@@ -1,14 +1,14 @@
-WITH ledger AS (
-    SELECT st.store_location, p.product_name, i.stock_on_hand, s.units, s.sale_date, st.store_city
-    FROM stock_levels i
-    LEFT JOIN toy_stores st ON i.store_id = st.store_id
-    JOIN toy_sales s ON i.store_id = s.store_id AND i.product_id = s.product_id
-    LEFT JOIN toy_products p ON i.product_id = p.product_id
+WITH sold AS (
+    SELECT store_id, product_id, sale_date, COUNT(*) AS times, SUM(units) AS units FROM toy_sales GROUP BY ALL
 ),
 days AS (
-    SELECT store_location, store_city, product_name, sale_date, SUM(stock_on_hand) - SUM(units) AS stock_left
-    FROM ledger
-    GROUP BY store_location, store_city, product_name, sale_date
+    SELECT place.store_location, place.store_city, named.product_name, sold.sale_date,
+           SUM(stock.stock_on_hand * sold.times) - SUM(sold.units) AS stock_left
+    FROM sold
+    JOIN stock_levels stock USING (store_id, product_id)
+    LEFT JOIN toy_stores place USING (store_id)
+    LEFT JOIN toy_products named USING (product_id)
+    GROUP BY ALL
 ),
 per_site AS (
     SELECT store_location, store_city, product_name, COUNT(*) AS selling_days,

@@ -1,10 +1,8 @@
-WITH ledger AS (
-    SELECT st.store_location, s.sale_id, p.product_name, i.stock_on_hand, s.units, s.sale_date, st.store_city
-    FROM stock_levels i
-    LEFT JOIN toy_stores st ON i.store_id = st.store_id
-    LEFT JOIN toy_sales s ON i.store_id = s.store_id AND i.product_id = s.product_id
-    LEFT JOIN toy_products p ON i.product_id = p.product_id
-)
-SELECT store_location, sale_id, product_name, stock_on_hand, units, sale_date, store_city,
-       CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, CAST(day(sale_date) AS INTEGER) AS day
-FROM ledger
+-- Stock rows with their sales side by side; those without a sale stay once.
+SELECT place.store_location, sale.sale_id, named.product_name, stock.stock_on_hand, sale.units, sale.sale_date, place.store_city,
+       CAST(year(sale.sale_date) AS INTEGER) AS year, CAST(month(sale.sale_date) AS INTEGER) AS month,
+       CAST(day(sale.sale_date) AS INTEGER) AS day
+FROM toy_sales sale
+RIGHT JOIN stock_levels stock USING (store_id, product_id)
+LEFT JOIN toy_products named USING (product_id)
+LEFT JOIN toy_stores place USING (store_id)
