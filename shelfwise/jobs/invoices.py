@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.invoices import cleaning, customers, journeys, ranking, segments, summaries
+from shelfwise.plans.invoices import (
+    associations,
+    cleaning,
+    customers,
+    journeys,
+    ranking,
+    recommendations,
+    segments,
+    summaries,
+)
 from shelfwise.sources.staging import stage
 from shelfwise.sources.tables import read_table
 
@@ -102,3 +111,11 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cancellation_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.cancellation_origins(_clean(spark, tables_dir))
+
+
+def product_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return associations.product_associations(_clean(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(_clean(spark, tables_dir))

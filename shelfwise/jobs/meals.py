@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.meals import conversion, propensity
+from shelfwise.plans.meals import conversion, factor_tests, propensity
 from shelfwise.sources.staging import stage
 from shelfwise.sources.tables import read_table
 
@@ -61,3 +61,7 @@ def company_meal_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.company_meal_return(
         read_table(spark, tables_dir, "meal_invoices"), read_table(spark, tables_dir, "order_leads")
     )
+
+
+def conversion_factor_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return factor_tests.conversion_factor_tests(_outcomes(spark, tables_dir))

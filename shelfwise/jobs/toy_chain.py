@@ -6,11 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.toy_chain import catalog, forecast, mart, sales as sales_plans, stock as stock_plans
+from shelfwise.plans.toy_chain import balance, catalog, forecast, mart, relisted, stock_money, survival, unusual
+from shelfwise.plans.toy_chain import sales as sales_plans
+from shelfwise.plans.toy_chain import stock as stock_plans
 from shelfwise.session import new_folder
 from shelfwise.sources import ingest
 from shelfwise.sources.staging import stage
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, read_tables
 
 
 def _sales_products(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -166,6 +168,39 @@ def daily_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.daily_units_forecast(read_table(spark, tables_dir, "toy_sales"))
 
 
+def stockout_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.stockout_survival(*_stock_inputs(spark, tables_dir))
+
+
+def unusual_sales_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual.unusual_sales_days(*_sales_products(spark, tables_dir))
+
+
+def relisted_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relisted.relisted_products(read_table(spark, tables_dir, "toy_products"))
+
+
+def store_stock_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = read_tables(spark, tables_dir, "stock_levels", "toy_sales", "toy_products", "toy_stores")
+    return stock_money.store_stock_money(*tables)
+
+
+def lost_sales_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_money.lost_sales_estimate(*read_tables(spark, tables_dir, "stock_levels", "toy_sales", "toy_products"))
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_money.stock_transfer_plan(*read_tables(spark, tables_dir, "stock_levels", "toy_sales", "toy_stores"))
+
+
+def running_stock_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balance.running_stock_balance(*read_tables(spark, tables_dir, "stock_counts", "stock_deliveries", "toy_sales"))
+
+
+def restocking_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balance.restocking_times(running_stock_balance(spark, tables_dir), read_table(spark, tables_dir, "toy_products"))
+
+
 # Loading.
 
 def ingest_toy_products(spark: SparkSession, tables_dir: str) -> DataFrame:

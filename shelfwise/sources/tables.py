@@ -1,4 +1,4 @@
-"""The eight raw tables: their expected schemas and a checked reader."""
+"""The raw tables: their expected schemas and a checked reader."""
 
 from __future__ import annotations
 
@@ -34,6 +34,19 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("product_id", T.LongType()),
         T.StructField("units", T.IntegerType()),
     ]),
+    "stock_deliveries": T.StructType([
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("delivery_date", T.DateType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("units", T.IntegerType()),
+    ]),
+    "stock_counts": T.StructType([
+        T.StructField("store_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("count_date", T.DateType()),
+        T.StructField("stock_on_hand", T.IntegerType()),
+    ]),
     "invoice_lines": T.StructType([
         T.StructField("invoice_no", T.StringType()),
         T.StructField("stock_code", T.StringType()),

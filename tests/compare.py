@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "toy_products", "toy_stores", "stock_levels", "toy_sales",
+    "toy_products", "toy_stores", "stock_levels", "toy_sales", "stock_deliveries", "stock_counts",
     "invoice_lines", "meal_invoices", "order_leads", "sales_team",
 ]
 
