@@ -17,6 +17,7 @@ from shelfwise.plans.invoices import (
     journeys,
     ranking,
     recommendations,
+    repurchase,
     segments,
     summaries,
 )
@@ -119,3 +120,13 @@ def product_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.product_recommendations(_clean(spark, tables_dir))
+
+
+def repurchase_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chances, after a trial without the last 90 days.
+
+    The trial's calibration is staged as the view ``repurchase_calibration``.
+    """
+    clean = stage(_clean(spark, tables_dir), "clean_invoice_lines")
+    stage(repurchase.repurchase_calibration(clean), "repurchase_calibration")
+    return repurchase.repurchase_chance(clean)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.toy_chain import balance, catalog, forecast, mart, relisted, stock_money, survival, unusual
+from shelfwise.plans.toy_chain import arranged, balance, catalog, forecast, mart, relisted, stock_money, survival, unusual
 from shelfwise.plans.toy_chain import sales as sales_plans
 from shelfwise.plans.toy_chain import stock as stock_plans
 from shelfwise.session import new_folder
@@ -228,3 +228,9 @@ def ingest_toy_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales table, written below the shared folder."""
     return mart.write_sales_mart(*_sales_products_stores(spark, tables_dir), new_folder(spark, "sales-mart"))
+
+
+def stage_stock_and_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock and sales, stored by store and product in the session's warehouse."""
+    tables = read_tables(spark, tables_dir, "stock_levels", "toy_sales")
+    return arranged.store_stock_and_sales(*tables, f"{spark.conf.get('spark.sql.warehouse.dir')}/store-chain")

@@ -1,17 +1,19 @@
 """Conversion propensity of leads, learnt with Spark ML logistic regression.
 
 Features of a meeting: its meal type, meal price, number of participants,
-the company's meeting count and the conversion rate of the company's *other*
-meetings, and the representative's conversion rate over their *other*
-meetings. Leaving the meeting itself out of the company and representative
-rates keeps its own outcome out of its features. Rates are smoothed towards
-the overall rate so a company with one meeting does not get 0% or 100%.
+the company's meeting count, and the conversion rates of its company and its
+representative. Rates are smoothed towards the overall rate so a company with
+one meeting does not get 0% or 100%.
+
+A rate must not tell the outcome that it is to predict. Orders are dealt into
+folds, one of which is held out for evaluation. The rates of a fold come from the
+meetings of the other folds, and never from held-out ones. Subtracting a meeting's
+own outcome from its group's total would not do: the difference shows what it was.
 
 Company and representative figures are aggregations joined back on their
 key, never windows over a company, so a company with a very large number of
-meals does not land in one task. Known outcomes are split into training
-and held-out rows by a hash of the order id, which is stable across runs and
-partitionings.
+meals does not land in one task. Folds follow from a hash of the order id, which
+is stable across runs and partitionings.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from shelfwise.functions.text import count_quoted_names
 from shelfwise.sources.staging import materialize
 
 SMOOTHING = 5.0
-HOLDOUT_BUCKETS = 5
+FOLDS = 5
+HELD_OUT = 0
 
 
 @dataclass
@@ -49,12 +52,26 @@ def _won(col: str = "converted") -> Column:
     return F.coalesce((F.col(col) == 1).cast("int"), F.lit(0))
 
 
-def _loo_rate(group_col: str, prefix: str, prior: float) -> list[Column]:
-    """Smoothed conversion rate of the group's other meetings."""
-    others_won = F.col(f"{prefix}_won") - _won()
-    others_known = F.col(f"{prefix}_known") - _known()
-    rate = (others_won + F.lit(SMOOTHING * prior)) / (others_known + F.lit(SMOOTHING))
-    return [rate.alias(f"{prefix}_rate")]
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")
+
+
+def _other_folds() -> list[tuple[Column, Column]]:
+    """For each fold, conversions and known outcomes of all others but the held-out one."""
+    return [
+        tuple(F.sum(F.when(~F.col("fold").isin(HELD_OUT, fold), value).otherwise(0)) for value in (_won(), _known()))
+        for fold in range(FOLDS)
+    ]
+
+
+def _rates_by_fold(meetings: DataFrame, group: str, name: str, priors: list[float]) -> DataFrame:
+    """The conversion rates of each group: an array with one for each fold, smoothed
+    towards that fold's prior."""
+    rates = [
+        (won + F.lit(SMOOTHING * prior)) / (known + F.lit(SMOOTHING))
+        for (won, known), prior in zip(_other_folds(), priors, strict=True)
+    ]
+    return meetings.groupBy(group).agg(F.array(*rates).alias(name))
 
 
 def propensity_features(outcomes: DataFrame) -> DataFrame:
@@ -62,7 +79,7 @@ def propensity_features(outcomes: DataFrame) -> DataFrame:
     (null when unknown) and ``holdout`` (true for the evaluation rows).
 
     Repeated rows count once, and a meeting with two representatives counts once
-    for its company, so that leaving it out takes all of its outcome away.
+    for its company.
     """
     base = outcomes.select(
         "order_id",
@@ -75,19 +92,14 @@ def propensity_features(outcomes: DataFrame) -> DataFrame:
     )
     rows = ["order_id", "company_id", "sales_rep_id"]
     once = [F.max(c).alias(c) for c in ("converted", "meal_type", "_price", "_people")]
-    base = materialize(base.groupBy(*rows).agg(*once))
-    meetings = base.groupBy("order_id", "company_id").agg(F.max("converted").alias("converted"))
-    prior_row = meetings.agg(F.avg(F.col("converted").cast("double"))).first()[0]
-    prior = float(prior_row) if prior_row is not None else 0.0
-
-    company = meetings.groupBy("company_id").agg(
-        F.count(F.lit(1)).alias("company_meetings"),
-        F.sum(_won()).alias("company_won"),
-        F.sum(_known()).alias("company_known"),
-    )
-    rep = base.groupBy("sales_rep_id").agg(
-        F.sum(_won()).alias("rep_won"), F.sum(_known()).alias("rep_known")
-    )
+    base = materialize(base.groupBy(*rows).agg(*once).withColumn("fold", _fold()))
+    meetings = base.groupBy("order_id", "company_id", "fold").agg(F.max("converted").alias("converted"))
+    overall = meetings.agg(*(F.coalesce(F.try_divide(won, known), F.lit(0.0)) for won, known in _other_folds()))
+    priors = [float(rate) for rate in overall.first()]
+
+    sizes = meetings.groupBy("company_id").agg(F.count(F.lit(1)).alias("company_meetings"))
+    company = sizes.join(_rates_by_fold(meetings, "company_id", "company_rates", priors), "company_id")
+    rep = _rates_by_fold(base, "sales_rep_id", "rep_rates", priors)
     joined = base.join(company, "company_id", "left").join(
         rep, base["sales_rep_id"].eqNullSafe(rep["sales_rep_id"]), "left"
     ).drop(rep["sales_rep_id"])
@@ -100,10 +112,10 @@ def propensity_features(outcomes: DataFrame) -> DataFrame:
         F.col("_price").isNull().cast("double").alias("price_missing"),
         F.coalesce("_people", F.lit(0)).cast("double").alias("participants"),
         F.log1p(F.col("company_meetings").cast("double")).alias("company_log_meetings"),
-        *_loo_rate("company_id", "company", prior),
-        *_loo_rate("sales_rep_id", "rep", prior),
+        F.get("company_rates", F.col("fold")).alias("company_rate"),
+        F.get("rep_rates", F.col("fold")).alias("rep_rate"),
         F.col("converted").cast("double").alias("label"),
-        ((F.abs(F.xxhash64("order_id")) % HOLDOUT_BUCKETS) == 0).alias("holdout"),
+        (F.col("fold") == HELD_OUT).alias("holdout"),
     )
 
 

@@ -131,13 +131,30 @@ def test_propensity_learns_meal_signal(spark):
     assert mean["Breakfast"] < mean["Lunch"] < mean["Dinner"]
 
 
+@pytest.mark.parametrize("reps", [0, 30])
+def test_propensity_learns_nothing_from_coin_flips(spark, reps):
+    rng = random.Random(10 + reps)
+    meals, leads = [], []
+    for i in range(6000):
+        oid, company = f"o{i:05d}", f"c{rng.randint(0, 600):04d}"
+        meals.append((oid, D(2022, 1, 1), f"m{i}", company, "['A B']", Decimal("50.00"), rng.choice(["Lunch", "Dinner"])))
+        leads.append((oid, company, "Co", Decimal("10.00"), rng.randint(0, 1)))
+    team = [(f"c{c:04d}", "R", f"r{c % reps}", "Co") for c in range(601)] if reps else []
+    outcomes = meeting_outcomes(
+        spark.createDataFrame(meals, RAW_SCHEMAS["meal_invoices"]),
+        spark.createDataFrame(leads, RAW_SCHEMAS["order_leads"]),
+        spark.createDataFrame(team, RAW_SCHEMAS["sales_team"]),
+    )
+    fitted = propensity.fit_propensity(propensity.propensity_features(outcomes))
+    assert 0.45 <= fitted.holdout_auc <= 0.55
+
+
 def test_a_meetings_own_outcome_does_not_change_its_features(spark):
     team = spark.createDataFrame([("c1", "A", "r1", "Co"), ("c1", "B", "r2", "Co")], RAW_SCHEMAS["sales_team"])
     meals = [(f"o{i}", D(2022, 1, 1), f"m{i}", "c1", "['A B']", Decimal("50.00"), "Lunch") for i in (1, 1, 2, 3)]
     rates = []
     for outcome in (0, 1):
-        # The other meeting of another company keeps the overall rate the same.
-        leads = [("o1", "c1", "Co", Decimal(1), outcome), ("o2", "c1", "Co", Decimal(1), 1), ("o4", "c2", "Co", Decimal(1), 1 - outcome)]
+        leads = [("o1", "c1", "Co", Decimal(1), outcome), ("o2", "c1", "Co", Decimal(1), 1), ("o4", "c2", "Co", Decimal(1), 0)]
         other = ("o4", D(2022, 1, 1), "m4", "c2", "['A B']", Decimal("50.00"), "Lunch")
         outcomes = meeting_outcomes(
             spark.createDataFrame([*meals, other], RAW_SCHEMAS["meal_invoices"]),
