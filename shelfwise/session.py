@@ -86,6 +86,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def latest_complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The subfolder of ``folder`` that is last by name and holds ``marker``, if any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
+    return next((f"{folder}/{n}" for n in names if path_exists(spark, f"{folder}/{n}/{marker}")), None)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a path recursively. Callers pass only paths they created."""
     jvm = spark.sparkContext._jvm

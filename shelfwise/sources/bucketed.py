@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import path_exists
+from shelfwise.session import latest_complete
 
 
 def _name(root: str, table: str) -> str:
@@ -39,8 +39,11 @@ def write_bucketed(df: DataFrame, root: str, table: str, keys: list[str], bucket
 def open_bucketed(spark: SparkSession, root: str, table: str, keys: list[str]) -> DataFrame:
     """The latest complete version of a table that :func:`write_bucketed` wrote."""
     folder = f"{root.rstrip('/')}/{table}"
-    version = _latest_version(spark, folder)
-    path, buckets = f"{folder}/{version}", int(version.rsplit("-", 1)[1])
+    path = latest_complete(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds no complete table")
+    version = path.rsplit("/", 1)[1]
+    buckets = int(version.rsplit("-", 1)[1])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
     name, by = f"{_name(root, table)}_{version.replace('-', '_')}", ", ".join(f"`{k}`" for k in keys)
     spark.sql(
@@ -49,12 +52,3 @@ def open_bucketed(spark: SparkSession, root: str, table: str, keys: list[str]) -
     )
     return spark.table(name)
 
-
-def _latest_version(spark: SparkSession, folder: str) -> str:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
-    for name in names:
-        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return name
-    raise FileNotFoundError(f"{folder} holds no complete table")

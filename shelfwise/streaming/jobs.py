@@ -1,16 +1,18 @@
 """Streaming versions of three analyses, kept current as files arrive.
 
 Each reads a folder of Parquet files as a stream. Every micro-batch is reduced
-by itself and appended, with its batch id, to ``<table_dir>/parts``; the parts
-are combined when the result is read. Nothing is rewritten, so the cost of a
+by itself and written as one part below ``<table_dir>/parts``, so the cost of a
 batch does not depend on how much came before it, and a late row counts however
 late it is. Progress is kept in ``checkpoint_dir``.
 
-A batch that runs again after a stop appends the same rows under the same batch
-id. They are recognised by that id and counted once.
+A part is known by its batch number and by an id that lies with the checkpoint.
+A batch that runs again after a stop appends the same rows under the same name and
+is counted once. A new checkpoint starts again at batch 0, but under another id.
 
-Once all files are read, the combined result is written to a new folder below
-``<table_dir>/results`` and returned. It equals the batch analysis of all rows.
+At the end of each run, the base table and the parts written since are combined to a
+new base below ``<table_dir>/base``, and the result that follows from it is written to
+a new folder below ``<table_dir>/results`` and returned. Parts in the base are not read
+again. The result equals the batch analysis of all rows.
 
 * daily units: parts are sums per day.
 * daily stock-outs: parts are balances per site and day, so a late sale may put
@@ -40,9 +42,10 @@ from shelfwise.plans.toy_chain.stock import (
     daily_stockout_view,
     stock_sites,
 )
+from shelfwise.session import latest_complete, path_exists
 from shelfwise.sources.tables import RAW_SCHEMAS
 
-BATCH = "batch_id"
+STREAM, BATCH = "stream_id", "batch_id"
 
 
 def read_stream(
@@ -72,30 +75,68 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def append_part(part: DataFrame, batch_id: int, table_dir: str) -> None:
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id of the stream that keeps its progress in ``checkpoint_dir``."""
+    path = f"{checkpoint_dir}/stream-id"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(f"stream-{uuid.uuid4()}",)], "value string").coalesce(1).write.mode("append").text(path)
+    return spark.read.text(path).agg(F.min("value")).first()[0]
+
+
+def append_part(part: DataFrame, batch_id: int, table_dir: str, stream: str) -> None:
     """Append the reduced rows of one micro-batch."""
-    part.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{table_dir}/parts")
+    named = part.withColumns({STREAM: F.lit(stream), BATCH: F.lit(batch_id).cast("long")})
+    named.write.mode("append").partitionBy(STREAM, BATCH).parquet(f"{table_dir}/parts")
+
+
+def _new_name() -> str:
+    """A folder name that sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def parts_and_base(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The base, if there is one, as one more part, and all parts written since."""
+    parts = spark.read.parquet(f"{table_dir}/parts")
+    base = latest_complete(spark, f"{table_dir}/base", "covered/_SUCCESS")
+    if base is None:
+        return parts
+    # One row for each checkpoint: the last of its batches that the base holds.
+    for r in spark.read.parquet(f"{base}/covered").collect():
+        parts = parts.where(~((F.col(STREAM) == r[STREAM]) & (F.col(BATCH) <= r[BATCH])))
+    rows = spark.read.parquet(f"{base}/rows").withColumns({STREAM: F.lit("base"), BATCH: F.lit(-1)})
+    return parts.unionByName(rows)
+
+
+def fold_parts(combined: DataFrame, table_dir: str) -> DataFrame:
+    """Write the combination of all parts as the new base, and read it from there.
+
+    Runs when a stream has stopped, so every part is complete.
+    """
+    spark, base = combined.sparkSession, f"{table_dir}/base/{_new_name()}"
+    covered = spark.read.parquet(f"{table_dir}/parts").groupBy(STREAM).agg(F.max(BATCH).alias(BATCH))
+    combined.write.parquet(f"{base}/rows")
+    covered.write.parquet(f"{base}/covered")
+    return spark.read.parquet(f"{base}/rows")
 
 
 def summed_parts(spark: SparkSession, table_dir: str, keys: list[str], sums: list[str]) -> DataFrame:
     """The ``sums`` of all batches per key, with each batch counted once."""
-    parts = spark.read.parquet(f"{table_dir}/parts")
-    once = parts.groupBy(*keys, BATCH).agg(F.max(F.struct(*sums)).alias("part"))
+    once = parts_and_base(spark, table_dir).groupBy(*keys, STREAM, BATCH).agg(F.max(F.struct(*sums)).alias("part"))
     return once.groupBy(*keys).agg(*(F.sum(f"part.{name}").alias(name) for name in sums))
 
 
 def publish(result: DataFrame, table_dir: str) -> DataFrame:
     """Write ``result`` to a new folder, the last by name, and read it from there."""
-    path = f"{table_dir}/results/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir}/results/{_new_name()}"
     result.write.parquet(path)
     return result.sparkSession.read.parquet(path)
 
 
 # Daily units.
 
-def daily_units_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
+def daily_units_batch(table_dir: str, stream: str = "stream") -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        append_part(daily_units(batch), batch_id, table_dir)
+        append_part(daily_units(batch), batch_id, table_dir, stream)
     return per_batch
 
 
@@ -112,22 +153,25 @@ def stream_daily_units(
 ) -> DataFrame:
     """Add every new sales file in ``source_dir`` to the daily units and return them."""
     stream = read_stream(spark, source_dir, "toy_sales", max_files_per_trigger)
-    run_until_caught_up(stream, daily_units_batch(table_dir), checkpoint_dir)
-    return publish(current_daily_units(spark, table_dir), table_dir)
+    run_until_caught_up(stream, daily_units_batch(table_dir, stream_id(spark, checkpoint_dir)), checkpoint_dir)
+    return publish(fold_parts(current_daily_units(spark, table_dir), table_dir), table_dir)
 
 
 # Daily stock-outs.
 
-def stockouts_batch(table_dir: str, sites: DataFrame) -> Callable[[DataFrame, int], None]:
+def stockouts_batch(table_dir: str, sites: DataFrame, stream: str) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         balances = balances_for_sites(sites, batch, "day")
-        append_part(balances.select(*SITE, "sale_date", "stock_available", "units_sold"), batch_id, table_dir)
+        append_part(balances.select(*SITE, "sale_date", "stock_available", "units_sold"), batch_id, table_dir, stream)
     return per_batch
 
 
-def current_stockouts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stock-out list from the site-day balances of all batches."""
-    balances = summed_parts(spark, table_dir, [*SITE, "sale_date"], ["stock_available", "units_sold"])
+def current_balances(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The site-day balances of all batches."""
+    return summed_parts(spark, table_dir, [*SITE, "sale_date"], ["stock_available", "units_sold"])
+
+
+def stockouts_of(balances: DataFrame) -> DataFrame:
     left = balances.withColumn("stock_left", F.col("stock_available") - F.col("units_sold"))
     return daily_stockout_view(left.where(F.col("stock_left") == 0))
 
@@ -148,10 +192,10 @@ def stream_daily_stockouts(
     sites = stock_sites(stock, stores, products).persist()
     try:
         stream = read_stream(spark, source_dir, "toy_sales", max_files_per_trigger)
-        run_until_caught_up(stream, stockouts_batch(table_dir, sites), checkpoint_dir)
+        run_until_caught_up(stream, stockouts_batch(table_dir, sites, stream_id(spark, checkpoint_dir)), checkpoint_dir)
     finally:
         sites.unpersist()
-    return publish(current_stockouts(spark, table_dir), table_dir)
+    return publish(stockouts_of(fold_parts(current_balances(spark, table_dir), table_dir)), table_dir)
 
 
 # Clean invoice lines.
@@ -161,19 +205,19 @@ def stream_daily_stockouts(
 _RAW = {"raw_unit_price": "unit_price", "raw_customer_id": "customer_id"}
 
 
-def clean_lines_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
+def clean_lines_batch(table_dir: str, stream: str) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         earliest = earliest_copies(batch.where(F.col("customer_id").isNotNull()))
         lines = earliest.withColumns({raw: F.col(typed) for raw, typed in _RAW.items()})
-        append_part(typed_line(lines, keep=tuple(_RAW)), batch_id, table_dir)
+        append_part(typed_line(lines, keep=tuple(_RAW)), batch_id, table_dir, stream)
     return per_batch
 
 
 def current_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The earliest copy of each line of all batches."""
-    parts = spark.read.parquet(f"{table_dir}/parts")
-    key = [c for c in parts.columns if c not in ("invoice_date", BATCH)]
-    return parts.groupBy(*key).agg(F.min("invoice_date").alias("invoice_date")).select(*CLEAN_COLUMNS)
+    parts = parts_and_base(spark, table_dir).drop(STREAM, BATCH)
+    key = [c for c in parts.columns if c != "invoice_date"]
+    return parts.groupBy(*key).agg(F.min("invoice_date").alias("invoice_date"))
 
 
 def stream_clean_invoice_lines(
@@ -185,5 +229,5 @@ def stream_clean_invoice_lines(
 ) -> DataFrame:
     """Add every new file of invoice lines in ``source_dir`` and return the clean lines."""
     stream = read_stream(spark, source_dir, "invoice_lines", max_files_per_trigger)
-    run_until_caught_up(stream, clean_lines_batch(table_dir), checkpoint_dir)
-    return publish(current_clean_lines(spark, table_dir), table_dir)
+    run_until_caught_up(stream, clean_lines_batch(table_dir, stream_id(spark, checkpoint_dir)), checkpoint_dir)
+    return publish(fold_parts(current_clean_lines(spark, table_dir), table_dir).select(*CLEAN_COLUMNS), table_dir)

@@ -58,6 +58,25 @@ def test_replayed_batch_is_not_counted_twice(spark):
     assert [r.total_units_sold_day for r in jobs.current_daily_units(spark, table).collect()] == [4]
 
 
+def test_a_new_checkpoint_adds_to_what_is_there(spark):
+    source, table, checkpoint = _folders()
+    _arrive(spark, source, [(1, D(2022, 1, 1), 1, 1, 5)], "toy_sales")
+    jobs.stream_daily_units(spark, source, table, checkpoint)
+    other, _, new_checkpoint = _folders()
+    _arrive(spark, other, [(2, D(2022, 1, 1), 1, 1, 7)], "toy_sales")
+    assert _rows(jobs.stream_daily_units(spark, other, table, new_checkpoint)) == [(D(2022, 1, 1), 12)]
+
+
+def test_parts_in_the_base_are_not_read_again(spark):
+    source, table, checkpoint = _folders()
+    for units in (1, 2, 4):
+        _arrive(spark, source, [(units, D(2022, 1, 1), 1, 1, units)], "toy_sales")
+        result = jobs.stream_daily_units(spark, source, table, checkpoint)
+    assert _rows(result) == [(D(2022, 1, 1), 7)]
+    left = jobs.parts_and_base(spark, table).select(jobs.STREAM).distinct().collect()
+    assert [r[0] for r in left] == ["base"]
+
+
 def test_run_without_new_files_keeps_the_result(spark):
     source, table, checkpoint = _folders()
     _arrive(spark, source, [(1, D(2022, 1, 1), 1, 1, 2)], "toy_sales")
