@@ -2,11 +2,14 @@
 
 Strict formats find e-mail addresses, IP addresses, payment cards and phone
 numbers. Looser generators propose many more spans, which may overlap. Boosted
-trees judge each proposal by its format and the text before it. They learn from
-proposals of the corpus itself: those for which there is evidence, such as a word
-that announces a phone number or a valid mail domain, against the rest. Each kind
-has a threshold at which proposals of the other documents were almost always right;
-only proposals that are not certain anyway count there.
+trees judge each proposal by its shape and by what surrounds it. They learn from
+proposals of the corpus itself: those that a rule confirms, such as a checksum, a
+word that announces a phone number or a name that a key is assigned to, against the
+rest. What the rules look at is hidden from the trees: they see neither checksums
+nor plus signs, telling words or assignments. So they can find what the rules miss.
+
+Each kind has a threshold at which proposals of other documents were almost always
+right. Those of the rules count there too, as the only ones known to be right.
 
 Credentials and national phone numbers of a known form need no such judgement and
 are always found.
@@ -15,6 +18,7 @@ are always found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,11 +36,11 @@ TRAINING_DOCS = 20_000
 #: Most proposals that the trees learn from, which bounds the driver's memory.
 TRAINING_ROWS = 40_000
 #: Share of the texts that the trees learn from at most; the others set the thresholds.
-LEARNING_SHARE = 2 / 3
+LEARNING_SHARE = 1 / 2
 #: Share of proposals above a threshold that must be right.
 PRECISION = 0.98
-#: Right proposals without which a kind gets no learned spans.
-LEAST_RIGHT = 20
+#: Standard errors to spare above that share, so that luck with a few does not count.
+ERRORS_TO_SPARE = 1.0
 #: Steps in which chances are counted.
 _STEPS = 200
 
@@ -51,6 +55,11 @@ _KEY = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 # Words before a credential, and the prefix of a common kind of access key.
 _KEY_WORDS = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=:]?[\"' ]*\Z", re.IGNORECASE)
+_TELLING = re.compile(
+    r"(?:\b(?:e-?mail|mail|contact|write|ip|server|host|address|card|visa|mastercard|amex|call|phone|telephone|tel|fax"
+    r"|mobile|cell|whatsapp)|[\w.-]*(?:password|passwd|pwd|secret|token|api.?key))?[\"' ]*[=:]?[\"' ]*\Z",
+    re.IGNORECASE,
+)
 _KEY_PREFIX = "AKIA"
 _ACCESS_KEY = re.compile(_KEY_PREFIX + "[0-9A-Z]{16}(?![0-9A-Za-z])")
 _ASSIGNED = re.compile(r"(?:password|passwd|pwd|secret|token|api.?key)[\"' ]*[=:] *([\"']?)\Z", re.IGNORECASE)
@@ -75,6 +84,28 @@ class Span(NamedTuple):
         return f"{KINDS[self.order]}:{self.start}:{self.end}"
 
 
+class Placed:
+    """Spans that can be searched by position, however many there are."""
+
+    def __init__(self, spans: Iterable[Span]):
+        ordered = sorted(spans)
+        self.starts = [s.start for s in ordered]
+        self.reach, furthest = [], 0
+        for span in ordered:
+            furthest = max(furthest, span.end)
+            self.reach.append(furthest)
+
+    def overlaps(self, span: Span) -> bool:
+        """Whether any of the spans shares a character with ``span``."""
+        before = bisect_left(self.starts, span.end)
+        return before > 0 and self.reach[before - 1] > span.start
+
+    def covers(self, span: Span) -> bool:
+        """Whether ``span`` lies inside one of the spans."""
+        before = bisect_right(self.starts, span.start)
+        return before > 0 and self.reach[before - 1] >= span.end
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
@@ -133,7 +164,8 @@ def known_credentials(text: str) -> list[Span]:
 def certain_spans(text: str, strict: list[Span]) -> list[Span]:
     """The strict spans, and known credentials and national numbers that do not lie inside one of them."""
     known = [*known_credentials(text), *(Span(m.start(), 3, m.end()) for m in _NATIONAL.finditer(text))]
-    return sorted(strict + [k for k in known if not any(s.start <= k.start and k.end <= s.end for s in strict)])
+    placed = Placed(strict)
+    return sorted(strict + [k for k in known if not placed.covers(k)])
 
 
 def _is_address(text: str) -> bool:
@@ -156,14 +188,16 @@ def proposals(text: str) -> list[Span]:
         if 12 <= digits <= 19:
             found.append(Span(bare, 2, m.end()))
         if 7 <= digits <= 15:
-            # With and without the sign, since numbers are written either way.
-            found += {Span(m.start(), 3, m.end()), Span(bare, 3, m.end())}
+            # With the sign if there is one: of equals, the first is taken.
+            found.append(Span(m.start(), 3, m.end()))
     return [*found, *_keys(text)]
 
 
 def describe(text: str, span: Span) -> list[float]:
-    """Format and context features of a proposal."""
-    inside, before = text[span.start : span.end], text[max(0, span.start - 24) : span.start]
+    """Format and context features of a proposal, without what the rules look at."""
+    inside, before = text[span.start : span.end].lstrip("+"), text[max(0, span.start - 40) : span.start]
+    before = before[: _TELLING.search(before).start()]
+    around = before[-1:] + text[span.end : span.end + 1]
     groups = [len(g) for g in re.findall("[0-9]+", inside)] or [0]
     digits, letters = sum(groups), sum(map(str.isalpha, inside))
     return [
@@ -180,16 +214,12 @@ def describe(text: str, span: Span) -> list[float]:
         inside.count("(") - inside.count(")"),
         len(set(inside)) / len(inside),
         len(re.findall("[0-9][A-Za-z]|[A-Za-z][0-9]", inside)) / len(inside),
-        bool(_KEY_WORDS.search(before)),
-        span.order < 4 and bool(_ANNOUNCED[span.order].search(before)),
-        text[span.end : span.end + 1].isalnum() + before[-1:].isalnum(),
+        sum(map(str.isalnum, text[max(0, span.start - 1) : span.start] + text[span.end : span.end + 1])),
+        sum(map(str.isdigit, before[-16:])),
+        any(c in "#$€£%/_" for c in around),
     ]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(s.start < span.end and span.start < s.end for s in others)
-
-
 def _has_evidence(text: str, span: Span) -> bool:
     """Whether the proposal is valid for its kind and, but for mail addresses, announced."""
     inside, before = text[span.start : span.end], text[max(0, span.start - 24) : span.start]
@@ -205,6 +235,13 @@ def _has_evidence(text: str, span: Span) -> bool:
     return span.order == 3 or passes_luhn(_NOT_DIGITS.sub("", inside))
 
 
+def _judge_by_rules(text: str) -> Callable[[Span], bool]:
+    """Whether a rule confirms a proposal: as a certain span of its kind, or by evidence."""
+    certain = certain_spans(text, strict_spans(text))
+    same = [Placed(s for s in certain if s.order == order) for order in range(len(KINDS))]
+    return lambda span: same[span.order].overlaps(span) or _has_evidence(text, span)
+
+
 @dataclass(frozen=True)
 class SpanModel:
     trees: BoostedTrees
@@ -234,11 +271,8 @@ def _sample_proposals(docs: DataFrame, text: str, most: int) -> np.ndarray:
 
     def rows(texts: list[str]) -> Iterator[tuple]:
         for value in texts:
-            certain, found = certain_spans(value, strict_spans(value)), set()
-            for span in proposals(value):
-                same = [s for s in certain if s.order == span.order]
-                right = _overlaps(span, same) or _has_evidence(value, span)
-                found.add((float(right), *map(float, describe(value, span))))
+            is_right = _judge_by_rules(value)
+            found = {(float(is_right(span)), *map(float, describe(value, span))) for span in proposals(value)}
             yield ([*found],)
 
     table = with_text_columns(docs, text, "found array<array<double>>", lambda: rows)
@@ -254,7 +288,7 @@ def _sample_proposals(docs: DataFrame, text: str, most: int) -> np.ndarray:
 
 
 def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray:
-    """How many uncertain proposals are wrong and right, by kind and step of their chance."""
+    """How many proposals are wrong and right, by kind and step of their chance."""
     sent = docs.sparkSession.sparkContext.broadcast(trees)
     shape = len(KINDS), _STEPS + 1, 2
 
@@ -264,10 +298,9 @@ def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray
         def rows(texts: list[str]) -> Iterator[tuple]:
             features, right, sizes = [], [], []
             for value in texts:
-                certain = certain_spans(value, strict_spans(value))
-                found = [s for s in proposals(value) if not _overlaps(s, certain)]
+                found, is_right = proposals(value), _judge_by_rules(value)
                 features += [describe(value, span) for span in found]
-                right += [_has_evidence(value, span) for span in found]
+                right += [is_right(span) for span in found]
                 sizes.append(len(found))
             if not right:
                 return (([],) for _ in texts)
@@ -286,23 +319,35 @@ def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray
 
 
 def _threshold(counts: np.ndarray) -> float:
-    """The lowest chance, 0.5 at least, from which on proposals were right often enough."""
+    """The lowest chance, 0.5 at least, from which on proposals are right often enough.
+
+    The lower end of Wilson's interval decides. If no chance is good enough, the
+    threshold cannot be reached.
+    """
     wrong, right = np.cumsum(counts[::-1], axis=0)[::-1].T
-    enough = np.flatnonzero(counts.any(axis=1) & (right >= LEAST_RIGHT) & (right >= PRECISION * (wrong + right)))
+    n, z = np.maximum(wrong + right, 1), ERRORS_TO_SPARE
+    share = right / n
+    least = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    enough = np.flatnonzero(counts.any(axis=1) & (least >= PRECISION))
     return max(0.5, enough[0] / _STEPS) if len(enough) else 2.0
 
 
 def learned_spans(text: str, certain: list[Span], model: SpanModel) -> list[Span]:
     """Proposals above their threshold, the likeliest first, that overlap no other span."""
-    found = [s for s in proposals(text) if not _overlaps(s, certain)]
+    placed = Placed(certain)
+    found = [s for s in proposals(text) if not placed.overlaps(s)]
     if not found:
         return []
     chance = model.trees.predict(np.array([describe(text, s) for s in found], float))
-    chosen = []
+    chosen: list[Span] = []
     for k in np.argsort(-chance, kind="stable"):
         span = found[k]
-        if chance[k] >= model.thresholds[span.order] and not _overlaps(span, chosen):
-            chosen.append(span)
+        if chance[k] < model.thresholds[span.order]:
+            continue
+        # The chosen spans are apart, so only the two neighbours can be in the way.
+        at = bisect_left(chosen, span)
+        if all(s.end <= span.start or span.end <= s.start for s in chosen[max(0, at - 1) : at + 1]):
+            insort(chosen, span)
     return chosen
 
 
