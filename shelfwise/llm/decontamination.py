@@ -10,10 +10,12 @@ lists the windows that can end there, and these are compared directly.
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from shelfwise.llm.text_columns import with_text_columns
 from shelfwise.sources.staging import materialize
 
 WINDOW_WORDS = 10
-#: Bytes of windows searched for, and sent to executors, in one pass.
-PASS_BYTES = 32 << 20
+#: Bytes of windows searched for, and sent to executors, in one pass. In a worker
+#: they take about six times as much.
+PASS_BYTES = 16 << 20
 
 # Words are runs of ASCII digits, letters and non-ASCII characters; A-Z count as a-z.
 _WORD_BYTES = bytes(
@@ -44,7 +47,11 @@ def item_windows(text: str, size: int = WINDOW_WORDS) -> set[bytes]:
 
 
 class _Tables:
-    """Shift table and buckets for patterns of similar length."""
+    """Shift table and buckets for patterns of similar length.
+
+    A shift takes one byte, at a place that follows from the block's hash. Blocks that
+    share a place share the smaller shift, which is slower but never wrong.
+    """
 
     def __init__(self, patterns: list[bytes]) -> None:
         self.frame = min(map(len, patterns))
@@ -52,26 +59,30 @@ class _Tables:
         # bytes; four counts as the alphabet, since letters are far from even.
         advised = math.ceil(math.log(2 * sum(map(len, patterns)), 4))
         self.block = min(self.frame, max(2, advised))
-        self.far = self.frame - self.block + 1
-        self.shift: dict[bytes, int] = {}
+        self.far = min(255, self.frame - self.block + 1)
+        first = self.frame - self.block + 1 - self.far
+        # Patterns of one item overlap, so there are about as many blocks as patterns.
+        self.mask = (1 << (16 * len(patterns)).bit_length()) - 1
+        self.shift = bytearray([self.far]) * (self.mask + 1)
         self.bucket: dict[bytes, list[bytes]] = defaultdict(list)
         for pattern in patterns:
             for i in range(self.far):
-                block = pattern[i : i + self.block]
-                self.shift[block] = min(self.shift.get(block, self.far), self.far - 1 - i)
+                place = hash(pattern[first + i : first + i + self.block]) & self.mask
+                if self.shift[place] > self.far - 1 - i:
+                    self.shift[place] = self.far - 1 - i
             self.bucket[pattern[self.frame - self.block : self.frame]].append(pattern)
 
     def search(self, text: bytes) -> Iterable[tuple[int, bytes]]:
-        block, far, shift = self.block, self.far, self.shift.get
+        block, mask, shift = self.block, self.mask, self.shift
         at, last = self.frame - block, len(text) - block
         while at <= last:
             end = text[at : at + block]
-            step = shift(end, far)
+            step = shift[hash(end) & mask]
             if step:
                 at += step
                 continue
             start = at - self.frame + block
-            for pattern in self.bucket[end]:
+            for pattern in self.bucket.get(end, ()):
                 if text.startswith(pattern, start):
                     yield start, pattern
             at += 1
@@ -108,12 +119,24 @@ def _find_hits(windows: dict[bytes, list]) -> Callable[[list[str]], Iterable[tup
             edge = np.zeros(len(found) + 1, np.int64)
             np.add.at(edge, starts, 1)
             np.add.at(edge, ends, -1)
-            items = {item for pattern in {p for _, p in hits} for item in windows[pattern]}
+            items = {item for pattern in {p for _, p in hits} for item in windows[pattern] if item is not None}
             yield len(found), np.flatnonzero(np.cumsum(edge)[:-1]).tolist(), sorted(items)
 
     return rows
 
 
+#: The last search that this worker built, by the name of its pass. Workers serve
+#: many tasks, and building the tables of a large benchmark takes seconds.
+_BUILT: dict[str, Callable] = {}
+
+
+def _search_of_pass(name: str, sent: Broadcast) -> Callable[[list[str]], Iterable[tuple]]:
+    if name not in _BUILT:
+        _BUILT.clear()
+        _BUILT[name] = _find_hits(sent.value)
+    return _BUILT[name]
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -129,18 +152,17 @@ def find_benchmark_passages(
     sent to the executors in passes of about ``pass_bytes``, so that a large
     benchmark takes more passes and not more memory.
 
-    A null or empty text has no words. Items without words or id are not
-    searched for; items that share a window are all reported. Repeated
-    documents and items change nothing, and an empty benchmark hits nothing.
+    A null or empty text has no words. Items without words are not searched for;
+    those without an id hit words, but are not in ``hit_items``. Items that share a
+    window are all reported. Repeated documents and items change nothing, and an empty
+    benchmark hits nothing.
     """
     spread = F.udf(lambda value: [bytearray(w) for w in item_windows(value or "", window_words)], "array<binary>")
-    windows = (
-        benchmark.where(F.col(item_id).isNotNull())
-        .select(F.col(item_id).cast("string").alias("item"), F.explode(spread(item_text)).alias("window"))
-        .distinct()
-    )
+    windows = benchmark.select(
+        F.col(item_id).cast("string").alias("item"), F.explode(spread(item_text)).alias("window")
+    ).distinct()
     windows = materialize(windows)
-    total = windows.agg(F.sum(F.octet_length("window") + F.octet_length("item"))).first()[0] or 0
+    total = windows.agg(F.sum(F.octet_length("window") + F.coalesce(F.octet_length("item"), F.lit(0)))).first()[0] or 0
     passes = max(1, math.ceil(total / pass_bytes))
     out = docs.drop("n_words", "hit_words", "hit_items")
     for k in range(passes):
@@ -149,7 +171,7 @@ def find_benchmark_passages(
             some[bytes(row["window"])].append(row["item"])
         sent = docs.sparkSession.sparkContext.broadcast(dict(some))
         out = with_text_columns(
-            out, text, "__n long, __hits array<int>, __items array<string>", lambda s=sent: _find_hits(s.value)
+            out, text, "__n long, __hits array<int>, __items array<string>", lambda s=sent, name=f"{uuid.uuid4()}": _search_of_pass(name, s)
         )
         if k:
             out = out.withColumn("__hits", F.array_union("hit_words", "__hits")).withColumn(

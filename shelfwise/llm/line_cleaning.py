@@ -21,8 +21,10 @@ SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
-# Characters that end a sentence or close a quotation or bracket after one.
-SENTENCE_ENDS = tuple(".!?:;…\"'”’»)]。！？")
+# Characters that end a sentence or close a quotation or bracket after one; then
+# those of Chinese and Japanese, Hindi, Arabic, Urdu, Armenian, Ethiopic, Burmese,
+# Khmer and Tibetan.
+SENTENCE_ENDS = tuple(".!?:;…\"'”’»)]" "。！？｡」』" "।॥" "؟؛" "۔" "։" "።፧" "။" "។" "།")
 # Separators between the links of a menu or a path.
 MENU_MARKS = frozenset(["|", "»", "›", "•", "·", ">", "/"])
 # Phrases of site furniture, as a rule alone on a line.

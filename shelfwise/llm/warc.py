@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 #: Shorter payloads are always stored, even if they repeat.
 LEAST_REVISIT_BYTES = 1_000
-#: Captures in one archive file, so that a reader can hold a file in memory.
+#: Captures in one archive file at most, and about how many bytes of payloads. A reader
+#: holds a file in memory as it is stored, compressed.
 CAPTURES_PER_FILE = 2_000
+BYTES_PER_FILE = 128 << 20
+#: Bytes that are unpacked at a time, and payload bytes passed on at a time.
+_PIECE_BYTES, _BATCH_BYTES = 1 << 18, 8 << 20
 
 _END = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_FIELDS = (
     "record_type string, record_id string, concurrent_to string, target_uri string, "
-    "payload_digest string, payload_bytes long, payload binary, page_id long, refers_to long"
+    "payload_digest string, payload_bytes long, payload binary, page_id long, refers_to long, refers_to_record string"
 )
 
 
@@ -50,6 +54,16 @@ def _record(kind: Column | str, record_id: Column, headers: list[Column], block:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), block)
 
 
+def _captures_per_file(pages: DataFrame, most: int) -> int:
+    """As many captures as give about ``BYTES_PER_FILE``.
+
+    Pages are weighed by their size, so that files of mostly large pages stay small too.
+    """
+    size = F.octet_length("html").cast("double")
+    typical = pages.agg(F.try_divide(F.sum(size * size), F.sum(size))).first()[0] or 1
+    return max(1, min(most, int(BYTES_PER_FILE / typical)))
+
+
 def write_archives(
     pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", captures_per_file: int = CAPTURES_PER_FILE
 ) -> None:
@@ -57,7 +71,8 @@ def write_archives(
 
     ``pages`` has ``page_id``, ``url`` and ``html``; the payload is the html in
     UTF-8. Of the pages with an equal payload of ``LEAST_REVISIT_BYTES`` and
-    more, the one with the largest id holds it and the others revisit it.
+    more, the one with the largest id holds it and the others revisit it: they name
+    its record in ``WARC-Refers-To``, and its page in their metadata.
     ``path`` is a folder that all executors reach. The files are gzip streams.
 
     A null html is an empty payload. A null url has no target; line ends in a
@@ -76,9 +91,9 @@ def write_archives(
     holders = (
         plain.where(F.col("size") >= LEAST_REVISIT_BYTES)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("holder"), F.count("page_id").alias("times"))
+        .agg(F.max(F.struct("page_id", "url")).alias("held"), F.count("page_id").alias("times"))
         .where("times > 1")
-        .select("digest", "holder")
+        .select("digest", F.col("held.page_id").alias("holder"), _urn(F.col("held.page_id"), F.col("held.url"), F.col("digest")).alias("held_in"))
     )
     known = plain.join(holders, "digest", "left").withColumn(
         "refers_to", F.when(F.col("page_id") < F.col("holder"), F.col("holder"))
@@ -115,6 +130,7 @@ def write_archives(
                 http,
                 F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
                 F.when(revisit, F.lit(f"WARC-Profile: {_REVISIT_PROFILE}")),
+                F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), F.col("held_in"))),
             ],
             F.concat(response_head, F.when(revisit, "").otherwise(F.col("html"))),
         ),
@@ -130,30 +146,55 @@ def write_archives(
         .select(F.explode(records).alias("value"))
         .write.option("lineSep", _END)
         .option("compression", "gzip")
-        .option("maxRecordsPerFile", 3 * captures_per_file)
+        .option("maxRecordsPerFile", 3 * _captures_per_file(pages, captures_per_file))
         .text(path)
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, in lower case, and block of each record. Content-Length rules."""
-    at = 0
-    while (head := data.find(b"\r\n\r\n", at)) >= 0:
-        lines = data[at:head].decode("utf-8").split("\r\n")
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers, in lower case, and block of each record. Content-Length rules.
+
+    The archive comes in pieces of any size; only the current record is held.
+    """
+    pieces = iter(pieces)
+    held = bytearray()
+
+    def fill(size: int) -> bool:
+        while len(held) < size:
+            piece = next(pieces, None)
+            if piece is None:
+                return False
+            held.extend(piece)
+        return True
+
+    while True:
+        looked = 0
+        while (head := held.find(_END.encode(), looked)) < 0:
+            looked = max(0, len(held) - 3)
+            if not fill(len(held) + 1):
+                return
+        lines = held[:head].decode("utf-8").split("\r\n")
         headers = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}
-        end = head + 4 + int(headers["content-length"])
-        yield headers, data[head + 4 : end]
-        at = end + 4
+        start = head + 4
+        end = start + int(headers["content-length"])
+        fill(end + 4)
+        yield headers, bytes(held[start:end])
+        del held[: end + 4]
 
 
-def _unzip(data: bytes) -> bytes:
+def _unzip(data: bytes) -> Iterator[bytes]:
     """The content of one or several gzip members, or the data if it is plain."""
-    out = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out += [member.decompress(data), member.flush()]
-        data = member.unused_data
-    return b"".join([*out, data])
+    view = memoryview(data)
+    member = zlib.decompressobj(31) if data[:2] == b"\x1f\x8b" else None
+    for at in range(0, len(view), _PIECE_BYTES):
+        piece = bytes(view[at : at + _PIECE_BYTES])
+        while member and piece:
+            yield member.decompress(piece)
+            piece = member.unused_data
+            if member.eof:
+                member = zlib.decompressobj(31)
+        if not member:
+            yield piece
 
 
 def _measured(headers: dict[str, str], payload: bytes, size: int) -> str:
@@ -183,7 +224,7 @@ def _row(headers: dict[str, str], block: bytes) -> tuple:
         payload = None
     return (
         kind, headers["warc-record-id"], headers.get("warc-concurrent-to"), headers.get("warc-target-uri"),
-        digest, size, payload, page, refers,
+        digest, size, payload, page, refers, headers.get("warc-refers-to"),
     )
 
 
@@ -195,13 +236,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[t]) for n, t in (f.split() for f in _RECORD_FIELDS.split(", "))])
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
+
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = [_row(*record) for record in parse_records(_unzip(content.as_py()))]
-                for at in range(0, len(rows), 500):
-                    columns = zip(*rows[at : at + 500], strict=True)
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
+                rows, size = [], 0
+                for headers, block in parse_records(_unzip(content.as_py())):
+                    rows.append(_row(headers, block))
+                    size += len(block)
+                    if len(rows) == 500 or size > _BATCH_BYTES:
+                        yield table(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield table(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInArrow(parse, _RECORD_FIELDS)
@@ -211,8 +261,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """Join request, response and metadata records into one row per capture.
 
     Columns: ``page_id``, ``target_uri``, ``request`` (its record id),
-    ``response`` (record id, type, payload digest, size and payload) and
-    ``refers_to``, the page whose payload a revisit repeats. A capture without
+    ``response`` (record id, type, payload digest, size and payload, and the record
+    that a revisit repeats) and ``refers_to``, the page of that record. A capture without
     a request or metadata record has nulls there.
     """
     whole = records.withColumn("capture", F.coalesce("concurrent_to", "record_id"))
@@ -227,7 +277,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             of("page_id", "metadata").alias("page_id"),
             of("refers_to", "metadata").alias("refers_to"),
             of("record_id", "request").alias("request_id"),
-            *(of(c, *held).alias(c) for c in ("target_uri", "record_type", "payload_digest", "payload_bytes", "payload")),
+            *(of(c, *held).alias(c) for c in ("target_uri", "record_type", "payload_digest", "payload_bytes", "payload", "refers_to_record")),
         )
         .where("record_type is not null")
         .select(
@@ -235,7 +285,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             "target_uri",
             F.struct(F.col("request_id").alias("record_id")).alias("request"),
             F.struct(
-                F.col("capture").alias("record_id"), "record_type", "payload_digest", "payload_bytes", "payload"
+                F.col("capture").alias("record_id"), "record_type", "payload_digest", "payload_bytes", "payload", "refers_to_record"
             ).alias("response"),
             "refers_to",
         )

@@ -22,8 +22,8 @@ def expected(rows: list[tuple], items: list[tuple]) -> dict:
     for item, text in items:
         found = split(text)
         for i in range(max(1, len(found) - 9)):
-            if found and item is not None:
-                windows.setdefault(tuple(found[i : i + 10]), set()).add(str(item))
+            if found:
+                windows.setdefault(tuple(found[i : i + 10]), set()).update([] if item is None else [str(item)])
     sizes = {len(w) for w in windows}
     out = {}
     for doc_id, text in rows:
@@ -47,7 +47,8 @@ def test_finds_all_windows(spark, pass_bytes):
         passage = rng.choice(items[:40])[1]
         cut = rng.randrange(len(passage))
         some.append(prose(rng, 20) + rng.choice([passage, passage[:cut], passage[cut:].upper(), ""]) + " " + prose(rng, 20))
-    some.append("2 b 2 b 2 b 2 b 2 b 2")
+    some += ["2 b 2 b 2 b 2 b 2 b 2", f"x {items[-5][1]} x", "long " * 100_000 + items[3][1]]
+    assert items[-5][0] is None
     rows = list(enumerate(some))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, rows).withColumn("hit_items", F.lit("old"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shelfwise.llm.line_cleaning import clean_lines
+from shelfwise.llm.line_cleaning import CleaningRules, clean_lines, line_passes
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -49,3 +49,10 @@ def test_furniture_goes_and_prose_stays(spark):
     assert not found[3].base_failed and not found[3].kept
     assert not found[4].kept and found[4].cleaned_text == ""
     assert clean_lines(documents(spark, [])).collect() == []
+
+
+def test_prose_in_other_scripts_stays():
+    # Made-up sentences of twenty words, with the sign that ends a sentence in each script.
+    for word, end in [("शब्द", "।"), ("كلمة", "؟"), ("لفظ", "۔"), ("բառ", "։"), ("ቃል", "።"), ("စကား", "။")]:
+        line = " ".join(f"{word}{i}" for i in range(20))
+        assert line_passes(f"{line}{end}", CleaningRules()) and not line_passes(line, CleaningRules())

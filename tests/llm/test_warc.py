@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from shelfwise.llm.warc import assemble_captures, parse_records, read_records, write_archives
+from shelfwise.llm.warc import _unzip, assemble_captures, parse_records, read_records, write_archives
 from tests.llm.texts import ODD_TEXTS, prose
 
 SCHEMA = "page_id long, url string, html string, note string"
@@ -31,7 +31,9 @@ def test_pages_come_back_whole(spark, scratch):
     found = round_trip(spark, rows, scratch)
     largest = {html: page for page, _, html in rows}
     assert len(found) == len(rows)
+    records = {r.page_id: r.response.record_id for r in found}
     for r in found:
+        assert r.response.refers_to_record == (None if r.refers_to is None else records[r.refers_to])
         html = htmls[r.page_id // 3]
         raw = (html or "").encode()
         refers = largest[html] if len(raw) >= 1_000 and largest[html] != r.page_id else None
@@ -48,10 +50,27 @@ def test_files_are_archives_with_three_records_for_each_page(spark, scratch):
     for file in Path(f"{scratch}/archives").glob("part-*"):
         data = gzip.decompress(file.read_bytes())
         assert data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n")
-        kinds += [headers["warc-type"] for headers, _ in parse_records(data)]
+        kinds += [headers["warc-type"] for headers, _ in parse_records([data])]
     assert sorted(kinds) == ["metadata"] * 50 + ["request"] * 50 + ["response"] * 50
 
 
+def test_records_are_read_in_pieces():
+    # Two made-up records, one of them with a block like the end of a header.
+    blocks = [b"a\r\n\r\nb", b"", b"x" * 50]
+    data = b"".join(b"WARC/1.1\r\nWARC-Type: t\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in blocks)
+    for size in (1, 7, 1_000):
+        pieces = [data[i : i + size] for i in range(0, len(data), size)]
+        assert [block for _, block in parse_records(pieces)] == blocks
+        packed = gzip.compress(data[:40]) + gzip.compress(data[40:])
+        assert [block for _, block in parse_records(_unzip(packed))] == blocks
+
+
+def test_large_pages_come_back(spark, scratch):
+    htmls = [str(i) * (5 << 20) for i in range(4)]
+    found = round_trip(spark, [(i, "https://site.example/", html) for i, html in enumerate(htmls)], scratch)
+    assert sorted((r.page_id, len(r.response.payload)) for r in found) == [(i, 5 << 20) for i in range(4)]
+
+
 def test_a_damaged_payload_is_an_error(spark, scratch):
     round_trip(spark, [(1, "https://site.example/", "a page")], scratch)
     data = b"".join(gzip.decompress(f.read_bytes()) for f in Path(f"{scratch}/archives").glob("part-*"))
