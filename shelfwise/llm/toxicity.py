@@ -23,8 +23,11 @@ GRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 20
 #: Most labelled rows that the model is fitted on.
 TRAINING_ROWS = 20_000
-#: N-grams that get a weight: those whose ratio is the clearest.
-FEATURES = 4_096
+#: N-grams that get a weight: those whose ratio is the clearest. More of them drown the
+#: few that tell toxic texts of a rare language; together with the penalty on weights
+#: this number was chosen by cross-validation.
+FEATURES = 1_024
+PENALTY = 1e-3
 #: Characters whose n-grams are held at a time, to bound memory.
 BLOCK_CHARS = 1 << 18
 
@@ -122,6 +125,7 @@ def fit_toxicity(
     label: str = "toxic",
     training_rows: int | None = TRAINING_ROWS,
     features: int = FEATURES,
+    penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Learn from rows with a text and a label of 1 (toxic) or 0.
 
@@ -177,7 +181,7 @@ def fit_toxicity(
         return Vectors.sparse(len(grams), places, scale[places])
 
     examples = materialize(rows.select("label", scaled("text").alias("features")))
-    fitted = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=60, standardization=False).fit(examples)
+    fitted = LogisticRegression(labelCol="label", regParam=penalty, maxIter=60, standardization=False).fit(examples)
     weights = np.zeros(1 << HASH_BITS, np.float32)
     weights[grams] = fitted.coefficients.toArray() * scale
     return ToxicityModel(weights, float(fitted.intercept))
