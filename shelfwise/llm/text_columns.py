@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Texts handled at a time inside a batch that Spark sends, to bound memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Rows that Spark sends to Python at a time, unless the session has a setting.
 ROWS_PER_BATCH = 1_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -60,6 +60,8 @@ def with_text_columns(
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=fields
             )
+        # The worker goes on to other tasks, and should not keep what this one needed.
+        pa.default_memory_pool().release_unused()
 
     kinds = arrow_types(schema)
     found = F.arrow_udf(run, schema)(F.col(text))

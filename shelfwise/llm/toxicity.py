@@ -29,7 +29,7 @@ TRAINING_ROWS = 20_000
 FEATURES = 1_024
 PENALTY = 1e-3
 #: Characters whose n-grams are held at a time, to bound memory.
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 17
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
