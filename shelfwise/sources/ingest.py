@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ class IngestResult:
     table: DataFrame
     path: str
     quarantine_path: str | None = None
-    rows_read: int | None = None
+    rows_loaded: int | None = None
     rows_quarantined: int | None = None
 
 
@@ -91,22 +91,17 @@ def _typed(field: T.StructField) -> Column:
 def _load_texts(texts: DataFrame, table: str, out_dir: str) -> IngestResult:
     """Write the readable rows typed, and the others as they came.
 
-    Rows are counted while they are written. The file is read again only if some
-    of its rows are unreadable.
+    Rows are counted in the written tables, whose files know their number of rows.
     """
     fields = RAW_SCHEMAS[table].fields
     unread = (F.when(F.col(f.name).isNotNull() & _typed(f).isNull(), F.lit(f.name)) for f in fields)
     failed = F.coalesce(F.when(F.col(_MALFORMED).isNotNull(), F.lit("number of fields")), *unread)
     judged = texts.withColumn("failed_column", failed)
-    rows = Observation()
-    counted = judged.observe(rows, F.count(F.lit(1)).alias("read"), F.count("failed_column").alias("failed"))
     target, quarantine = f"{out_dir}/{table}", f"{out_dir}/{table}_quarantine"
-    readable = counted.where(F.col("failed_column").isNull())
+    readable = judged.where(F.col("failed_column").isNull())
     loaded = _write(readable.select(*(_typed(f).alias(f.name) for f in fields)), target)
-    found = rows.get
-    aside = judged.where(F.col("failed_column").isNotNull()) if found["failed"] else judged.limit(0)
-    aside.write.mode("errorifexists").parquet(quarantine)
-    return IngestResult(loaded, target, quarantine, found["read"], found["failed"])
+    aside = _write(judged.where(F.col("failed_column").isNotNull()), quarantine)
+    return IngestResult(loaded, target, quarantine, loaded.count(), aside.count())
 
 
 def ingest_csv(spark: SparkSession, path: str, table: str, out_dir: str) -> IngestResult:
@@ -138,5 +133,6 @@ def load_chain_csv(spark: SparkSession, paths: dict[str, str], out_dir: str) ->
     counts = []
     for name, table in CHAIN_FILES.items():
         result = _load_texts(texts[name], table, out_dir)
-        counts.append((name, result.rows_read, result.rows_read - result.rows_quarantined, result.rows_quarantined))
+        loaded, aside = result.rows_loaded, result.rows_quarantined
+        counts.append((name, loaded + aside, loaded, aside))
     return spark.createDataFrame(counts, "file_name string, rows_read long, rows_loaded long, rows_quarantined long")

@@ -19,6 +19,7 @@ SINGLE_PARTITION_OK = {
     "cancellation_pareto": "one row per running-total bucket",
     "product_revenue_pareto": "one row per running-total bucket",
     "customer_segments": "one row per cluster",
+    "stage_stock_and_sales": "one partial count per task",
 }
 
 
