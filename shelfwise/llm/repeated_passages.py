@@ -7,10 +7,12 @@ Each window is filed under its anchor, the string of ``GRAM`` bytes with the
 smallest hash inside it. Equal windows have equal anchors at equal places, so
 they meet in one task. Neighbouring windows mostly share their anchor and travel
 as one stretch of text, first only as a hash. Stretches with equal hashes repeat
-each other. Only if different stretches share an anchor, some of their windows
-may still be equal: then their text is fetched, and the suffixes that begin at
-the anchor are sorted, to the right and, read backwards, to the left. Two windows
-are equal if both suffixes agree for long enough.
+each other. Of those that lie close together in the input only the earliest goes to
+its anchor's task, so that thousands of copies do not meet there. Only if
+different stretches share an anchor, some of their windows may still be equal: then
+their text is fetched, and the suffixes that begin at the anchor are sorted, to the
+right and, read backwards, to the left. Two windows are equal if both suffixes agree
+for long enough.
 
 Some anchors, such as a phrase of a license, have too many different stretches to
 sort in one task. Each window of these is filed by two hashes of its own instead.
@@ -139,6 +141,21 @@ def _repeated_windows(texts: list[bytes], groups: np.ndarray) -> list[tuple[int,
     return list(zip(text.tolist(), start.tolist(), (stop - start).tolist(), strict=True))
 
 
+def _set_repeats_apart(anchor: np.ndarray, own: np.ndarray, doc: np.ndarray, place: np.ndarray) -> None:
+    """Mark the stretches that repeat another one of these rows, in place.
+
+    They are repeats whatever the rest of the corpus holds, and need not meet their
+    anchor's other stretches. Their place is inverted, which makes it negative, and
+    their document stands in for the anchor, which spreads them evenly.
+    """
+    order = np.lexsort((place, doc, own))
+    same = (own[order][1:] == own[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
+    repeats = order[1:][same]
+    place[repeats] = ~place[repeats]
+    anchor[repeats] = _mixed(doc[repeats].view(np.uint64))
+    own[repeats] = 0
+
+
 def _file_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches ``(anchor, own, doc, place)`` of the texts ``(doc, text)``."""
     for batch in batches:
@@ -154,7 +171,9 @@ def _file_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 anchor, own, first, count = stretches(np.frombuffer(b"".join(texts), np.uint8), ends)
                 text_of = np.searchsorted(ends, first, side="right")
                 place = (first - np.append(0, ends)[text_of]) << _COUNT_BITS | count
-                columns = anchor.view(np.int64), own.view(np.int64), np.array(docs, np.int64)[text_of], place
+                doc_of = np.array(docs, np.int64)[text_of]
+                _set_repeats_apart(anchor, own, doc_of, place)
+                columns = anchor.view(np.int64), own.view(np.int64), doc_of, place
                 yield pa.record_batch([pa.array(c) for c in columns], names=["anchor", "own", "doc", "place"])
                 docs, texts, size = [], [], 0
 
@@ -162,15 +181,20 @@ def _file_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _compare_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in order of (anchor, own, doc, place), those that matter further.
 
-    ``repeat`` is true if an equal stretch came before. Otherwise the stretch is
-    the first of its kind, and shares its anchor with another kind.
+    ``repeat`` is true if an equal stretch came before, or if the row was set apart
+    as a repeat. Otherwise the stretch is the first of its kind, and shares its
+    anchor with another kind.
     """
     held: list[np.ndarray] | None = None
     shared = False
     for batch in batches:
-        if not batch.num_rows:
-            continue
         rows = [c.to_numpy() for c in batch.columns]
+        apart = rows[3] < 0
+        if apart.any():
+            yield _picked([*rows[:3], ~rows[3]], np.flatnonzero(apart), True)
+            rows = [r[~apart] for r in rows]
+        if not len(rows[0]):
+            continue
         # The last first-of-its-kind of the batch before waits for its neighbour.
         rows = [np.append(h, r) for h, r in zip(held, rows, strict=True)] if held else rows
         anchor, own = rows[0], rows[1]

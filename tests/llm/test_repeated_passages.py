@@ -73,6 +73,22 @@ def test_a_phrase_in_many_different_texts_is_not_held_in_one_task(spark, monkeyp
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found} == expected(rows)
 
 
+def test_copies_do_not_meet_in_one_task(spark, monkeypatch):
+    compare_hashes = repeated_passages._compare_hashes
+
+    def checked(batches):
+        rows = [batch for batch in batches if batch.num_rows]
+        times = Counter(anchor for batch in rows for anchor in batch["anchor"].to_pylist())
+        assert max(times.values(), default=0) < 200
+        yield from compare_hashes(rows)
+
+    monkeypatch.setattr(repeated_passages, "_compare_hashes", checked)
+    passage = prose(random.Random(9), 40)
+    rows = [(i, passage if i % 50 else f"{i} {passage}") for i in range(2_000)]
+    found = remove_repeated_passages(documents(spark, rows).repartition(8)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found} == expected(rows)
+
+
 def test_repeated_and_missing_ids_keep_one_copy(spark):
     passage = prose(random.Random(3), 60)
     docs = documents(spark, [(None, passage), (None, passage), (5, passage), (5, passage), (5, None)])
