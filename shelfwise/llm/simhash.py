@@ -3,9 +3,10 @@
 A fingerprint has 64 bits. Fingerprints that differ in at most ``radius`` bits
 are linked, and linked fingerprints form components.
 
-The bits are cut into six blocks. Two linked fingerprints differ in at most
+The bits are cut into blocks. Two linked fingerprints differ in at most
 ``radius`` blocks, so they agree on all of some set of the other blocks. Each
-such set with the bits in it names a shard. Every shard gets a BK-tree: a node's
+such set with the bits in it names a shard. Larger corpora get more blocks, which
+make more sets but far more shards, so that a shard's size stays about the same. Every shard gets a BK-tree: a node's
 children are keyed by their Hamming distance to it, and a search follows only
 the edges within the radius. Fingerprints and trees meet by a shuffle, since all
 trees together grow with the corpus and could not be broadcast.
@@ -29,7 +30,8 @@ from shelfwise.sources.staging import materialize
 SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
-BLOCKS = 6
+#: Fingerprints that a shard should hold on average, at most.
+SHARD_CODES = 64
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
@@ -120,11 +122,26 @@ def _shard_keys(codes: np.ndarray, radius: int, blocks: int) -> Iterator[np.ndar
         yield (codes & np.uint64(sum(agreeing))) | np.uint64(tag)
 
 
-def fingerprint_links(codes: DataFrame, column: str, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def blocks_for(codes: int, radius: int = RADIUS, shard_codes: int = SHARD_CODES) -> int:
+    """The fewest blocks with at most ``shard_codes`` fingerprints in a shard on average.
+
+    At least two blocks have to agree, since the bits of one tell too little.
+    """
+    blocks = radius + 2
+    while blocks < 64 and codes > shard_codes << 64 * (blocks - radius) // blocks:
+        blocks += 1
+    return blocks
+
+
+def fingerprint_links(codes: DataFrame, column: str, radius: int = RADIUS, blocks: int | None = None) -> DataFrame:
     """Rows ``(a, b)`` that connect the distinct fingerprints within ``radius``.
 
-    They are enough for the components: not every linked pair has a row.
+    They are enough for the components: not every linked pair has a row. ``blocks``
+    follows from the number of fingerprints unless it is given, and never changes
+    which ones are connected.
     """
+    if blocks is None:
+        blocks = blocks_for(codes.count(), radius)
     if not 0 <= radius < blocks:
         raise ValueError("there must be more blocks than differing bits")
 
@@ -183,7 +200,7 @@ def near_duplicates(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """One row ``(doc_id, fingerprint, component_id)`` for each document.
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.simhash import near_duplicates
+from shelfwise.llm.simhash import blocks_for, near_duplicates
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -52,6 +52,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     found = near_duplicates(documents(spark, rows).withColumn("component_id", F.lit("old"))).collect()
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == wanted
     assert len(found) == len(rows)
+    more_blocks = near_duplicates(documents(spark, rows), blocks=8).collect()
+    assert {r.doc_id: (r.fingerprint, r.component_id) for r in more_blocks} == wanted
+
+
+def test_shards_stay_small_in_large_corpora():
+    assert [blocks_for(n) for n in (0, 10**6, 10**8, 10**9, 10**11)] == [6, 6, 6, 7, 8]
+    assert blocks_for(10**9, radius=0) == 2
 
 
 def test_repeated_rows_and_missing_ids(spark):
