@@ -13,6 +13,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -150,7 +151,8 @@ def find_benchmark_passages(
 
     A word is hit if it lies in any occurrence of a window. The windows are
     sent to the executors in passes of about ``pass_bytes``, so that a large
-    benchmark takes more passes and not more memory.
+    benchmark takes more passes and not more memory. Each pass reads the texts and
+    writes only its hits, once for equal texts.
 
     A null or empty text has no words. Items without words are not searched for;
     those without an id hit words, but are not in ``hit_items``. Items that share a
@@ -164,27 +166,35 @@ def find_benchmark_passages(
     windows = materialize(windows)
     total = windows.agg(F.sum(F.octet_length("window") + F.coalesce(F.octet_length("item"), F.lit(0)))).first()[0] or 0
     passes = max(1, math.ceil(total / pass_bytes))
-    out = docs.drop("n_words", "hit_words", "hit_items")
-    for k in range(passes):
+
+    def search_pass(texts: DataFrame, column: str, k: int) -> tuple[DataFrame, Broadcast]:
         some = defaultdict(list)
         for row in windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).collect():
             some[bytes(row["window"])].append(row["item"])
-        sent = docs.sparkSession.sparkContext.broadcast(dict(some))
-        out = with_text_columns(
-            out, text, "__n long, __hits array<int>, __items array<string>", lambda s=sent, name=f"{uuid.uuid4()}": _search_of_pass(name, s)
-        )
-        if k:
-            out = out.withColumn("__hits", F.array_union("hit_words", "__hits")).withColumn(
-                "__items", F.array_union("hit_items", "__items")
-            )
-        kept = [c for c in out.columns if c not in ("n_words", "hit_words", "hit_items", "__n", "__hits", "__items")]
-        out = out.select(
-            *kept,
-            F.col("__n").alias("n_words"),
-            F.array_sort("__hits").alias("hit_words"),
-            F.array_sort("__items").alias("hit_items"),
-        )
-        if k < passes - 1:
-            out = materialize(out)
-            sent.unpersist()
-    return out
+        sent, name = texts.sparkSession.sparkContext.broadcast(dict(some)), f"{uuid.uuid4()}"
+        schema = "n_words long, hit_words array<int>, hit_items array<string>"
+        return with_text_columns(texts, column, schema, lambda: _search_of_pass(name, sent)), sent
+
+    out, _ = search_pass(docs, text, 0)
+    if passes == 1:
+        return out
+    # Hits depend on the text alone, so its digest is enough to bring them back.
+    digest = F.sha2(F.col(text), 256)
+    texts = docs.select(F.col(text).alias("text"), digest.alias("__digest"))
+    further = []
+    for k in range(1, passes):
+        found, sent = search_pass(texts, "text", k)
+        hits = found.where(F.size("hit_words") > 0).select("__digest", "hit_words", "hit_items")
+        further.append(materialize(hits.dropDuplicates(["__digest"])))
+        sent.unpersist()
+    more = reduce(DataFrame.unionByName, further).groupBy("__digest").agg(
+        F.flatten(F.collect_list("hit_words")).alias("__words"), F.flatten(F.collect_list("hit_items")).alias("__items")
+    )
+    none = F.array()
+    return (
+        out.withColumn("__digest", digest)
+        .join(more, "__digest", "left")
+        .withColumn("hit_words", F.array_sort(F.array_union("hit_words", F.coalesce("__words", none.cast("array<int>")))))
+        .withColumn("hit_items", F.array_sort(F.array_union("hit_items", F.coalesce("__items", none.cast("array<string>")))))
+        .drop("__digest", "__words", "__items")
+    )
