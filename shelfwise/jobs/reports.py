@@ -4,7 +4,8 @@ Each report stages the intermediate that several analyses share (the
 site-day stock balances, the clean invoice lines, the joined meetings) once
 as a table, computes every analysis from it, writes each result as Parquet
 below ``out_dir`` and returns one row per result: its name, row count and
-path. ``out_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``.
+path. ``out_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``. The
+shared intermediate is removed once all results are written.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from shelfwise.plans.meals import conversion, propensity
 from shelfwise.plans.toy_chain import catalog, forecast, sales as sales_plans, stock as stock_plans
 from shelfwise.session import new_folder
 from shelfwise.sources import ingest
-from shelfwise.sources.staging import stage
+from shelfwise.sources.staging import release, stage
 from shelfwise.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ from shelfwise.sources.tables import read_table
 CONCURRENT_WRITES = 4
 
 
-def _write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str, staged: DataFrame) -> DataFrame:
     def write(item: tuple[str, DataFrame]) -> DataFrame:
         name, df = item
         path = f"{out_dir}/{name}"
@@ -42,6 +43,7 @@ def _write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         rows = list(pool.map(write, results.items()))
+    release(staged)
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -96,7 +98,7 @@ def toy_chain_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "stock_days_of_cover": stock_plans.stock_days_of_cover(stock, sales),
         "daily_units_forecast": forecast.daily_units_forecast(sales),
     }
-    return _write_all(spark, results, out_dir)
+    return _write_all(spark, results, out_dir, daily)
 
 
 def invoice_lines_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def invoice_lines_report(spark: SparkSession, tables_dir: str, out_dir: str | No
         "approx_daily_active_customers": summaries.approx_daily_active_customers(clean),
         "customer_segments": segments.customer_segments(clean),
     }
-    return _write_all(spark, results, out_dir)
+    return _write_all(spark, results, out_dir, clean)
 
 
 def meal_conversion_report(
@@ -152,4 +154,4 @@ def meal_conversion_report(
         "approx_meal_price_quantiles": conversion.approx_meal_price_quantiles(meals),
         "conversion_propensity": propensity.conversion_propensity(outcomes, leads),
     }
-    return _write_all(spark, results, out_dir)
+    return _write_all(spark, results, out_dir, outcomes)

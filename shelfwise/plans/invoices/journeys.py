@@ -46,18 +46,30 @@ def cancellation_origins(clean: DataFrame) -> DataFrame:
     several invoices at that time, the greatest number counts. Without such a
     purchase its columns are null.
 
-    Purchases and cancelled lines are put in one order per customer and product
-    and read once, so no pairs of them are formed.
+    Purchases and cancelled lines are put in one order per customer, product and
+    day and read once, so no pairs of them are formed. A line without a purchase
+    before it on its day takes the last one of the days before, which is found over
+    one row per day.
     """
     pair = ["customer_id", "stock_code"]
     bought = purchases(clean).groupBy(*pair, "invoice_date").agg(F.max("invoice_no").alias("purchase_invoice_no"))
     events = cancellations(clean).select(*pair, "invoice_date", "invoice_no", "quantity", F.lit(1).alias("cancels"))
     events = events.unionByName(bought.withColumn("cancels", F.lit(0)), allowMissingColumns=True)
-    purchase = F.when(F.col("cancels") == 0, F.struct("purchase_invoice_no", "invoice_date"))
-    so_far = Window.partitionBy(*pair).orderBy("invoice_date", "cancels").rowsBetween(Window.unboundedPreceding, 0)
+    purchase = F.when(F.col("cancels") == 0, F.struct("invoice_date", "purchase_invoice_no"))
+    events = events.withColumns({"day": F.to_date("invoice_date"), "purchase": purchase})
+    so_far = Window.partitionBy(*pair, "day").orderBy("invoice_date", "cancels").rowsBetween(Window.unboundedPreceding, 0)
+    days_before = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        events.groupBy(*pair, "day")
+        .agg(F.max("purchase").alias("last_of_day"))
+        .select(*pair, "day", F.last("last_of_day", ignorenulls=True).over(days_before).alias("earlier"))
+        .where(F.col("earlier").isNotNull())
+    )
     return (
-        events.withColumn("origin", F.last(purchase, ignorenulls=True).over(so_far))
+        events.withColumn("same_day", F.last("purchase", ignorenulls=True).over(so_far))
         .where(F.col("cancels") == 1)
+        .join(earlier, [*pair, "day"], "left")
+        .withColumn("origin", F.coalesce("same_day", "earlier"))
         .select(
             "invoice_no",
             "stock_code",

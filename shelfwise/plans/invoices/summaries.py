@@ -12,6 +12,8 @@ from shelfwise.plans.invoices.cleaning import line_value, purchases
 # Relative standard deviation of the distinct-count sketches: well inside a
 # 5% error bound.
 SKETCH_RSD = 0.01
+#: A sketch with 2^13 registers has a relative standard error of about 1.1 percent.
+DAY_SKETCH_BITS = 13
 
 
 def country_sales_summary(clean: DataFrame) -> DataFrame:
@@ -90,11 +92,15 @@ def approx_distinct_customers_by_country(clean: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_customers(clean: DataFrame) -> DataFrame:
-    """Estimated distinct purchasing customers per calendar day."""
+    """Estimated distinct purchasing customers per calendar day.
+
+    Each day's sketch is one binary value, which stays small on quiet days.
+    """
+    sketch = F.hll_sketch_agg("customer_id", DAY_SKETCH_BITS)
     return (
         purchases(clean)
         .groupBy(F.to_date("invoice_date").alias("day"))
-        .agg(F.approx_count_distinct("customer_id", SKETCH_RSD).alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(sketch).alias("approx_customers"))
         .orderBy("day")
     )
 

@@ -42,14 +42,15 @@ def write_sales_mart(sales: DataFrame, products: DataFrame, stores: DataFrame, p
     """Write the sales table below a new ``path`` and return it.
 
     ``part=sales`` and ``part=quarantine`` are written in one pass, each divided
-    by month of sale. Raises if both together do not hold every sale once.
+    by month of sale. Rows are first gathered by month, and large months are split, so
+    that files have a good size. Raises if both together do not hold every sale once.
     """
     spark = sales.sparkSession
     part = F.when(F.col("reason").isNull(), "sales").otherwise("quarantine")
     priced = priced_sales(sales, products, stores).withColumns(
         {"part": part, "sale_month": F.date_format("sale_date", "yyyy-MM")}
     )
-    priced.write.partitionBy("part", "sale_month").parquet(path)
+    priced.hint("rebalance", "part", "sale_month").write.partitionBy("part", "sale_month").parquet(path)
     written = spark.read.schema(priced.schema).parquet(path)
     found, expected = written.count(), sales.select("sale_id").distinct().count()
     if found != expected:

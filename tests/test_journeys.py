@@ -46,10 +46,14 @@ def test_cancelled_lines_find_the_last_purchase_before_them(spark):
         ("C13", "A", "X", -1, "2022-05-01 10:07:00", "1.00", "11111.0", "Land"),
         ("C14", "A", "X", -1, "2022-05-02 10:00:00", "1.00", "11111.0", "Land"),
         ("C15", "B", "X", -1, "2022-05-02 10:00:00", "1.00", "11111.0", "Land"),
+        ("C16", "A", "X", -1, "2022-05-02 09:59:00", "1.00", "11111.0", "Land"),
+        ("C17", "A", "X", -1, "2022-05-09 10:00:00", "1.00", "11111.0", "Land"),
+        ("C18", "A", "X", -1, "2022-04-30 10:00:00", "1.00", "11111.0", "Land"),
     ])
     found = journeys.cancellation_origins(cleaning.clean_invoice_lines(lines))
     assert {r.invoice_no: (r.purchase_invoice_no, r.minutes_to_cancel) for r in found.collect()} == {
         "C13": ("9", 2), "C14": ("12", 0), "C15": (None, None),
+        "C16": ("9", 23 * 60 + 54), "C17": ("12", 7 * 24 * 60), "C18": (None, None),
     }
 
 
