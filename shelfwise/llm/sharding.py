@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLOT_TASK = 200_000
 _DRAW_BITS = 53
+#: Jumps that nearly every key needs at most: they grow with the logarithm of the shards.
+_USUAL_JUMPS = 64
 
 
 def _next_jump(key: Column, bucket: Column, limit: int) -> Column:
@@ -36,7 +38,11 @@ def jump_walk(key: Column, shards: int) -> Column:
         return F.when(state["next"] < shards, onward).otherwise(state)
 
     # Every jump moves on by one shard at least, so ``shards`` steps are enough.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, step)
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(min(shards, _USUAL_JUMPS))), start, step)
+    if shards <= _USUAL_JUMPS:
+        return walk
+    rest = F.sequence(F.lit(_USUAL_JUMPS), F.lit(shards))
+    return F.aggregate(F.array(walk), start, lambda _, w: F.when(w["next"] < shards, F.aggregate(rest, w, step)).otherwise(w))
 
 
 def assign_shards(

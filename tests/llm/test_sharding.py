@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from shelfwise.llm import sharding
 from shelfwise.llm.sharding import assign_shards
 
 
@@ -31,6 +32,19 @@ def test_slots_have_no_gaps_even_for_one_repeated_key(spark):
     assert all(sorted(some) == list(range(len(some))) for some in slots.values())
 
 
+def test_long_walks_reach_the_same_shards(spark, monkeypatch):
+    keys = spark.range(5_000)
+
+    def shards():
+        return {r.id: (r.shard, r.grown_shard) for r in assign_shards(keys, "id", 60).collect()}
+
+    usual = shards()
+    monkeypatch.setattr(sharding, "_USUAL_JUMPS", 2)
+    assert shards() == usual
+    monkeypatch.undo()
+    assert len({r.shard for r in assign_shards(keys, "id", 10_000).collect()}) > 3_500
+
+
 def test_one_shard_and_no_rows(spark):
     assert {r.shard for r in assign_shards(spark.range(5), "id", 1).collect()} == {0}
     assert assign_shards(spark.range(0), "id", 40).collect() == []
