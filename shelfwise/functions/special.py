@@ -1,9 +1,10 @@
-"""Special functions as column expressions."""
+"""Special functions, as column expressions and over numpy arrays."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,15 @@ def log_gamma(x: Column) -> Column:
     inverse = 1 / (z * z)
     series = (1 / 12 - inverse * (1 / 360 - inverse * (1 / 1260 - inverse * (1 / 1680)))) / z
     return (z - 0.5) * F.ln(z) - z + F.lit(0.5 * math.log(2 * math.pi)) + series - F.ln(product)
+
+
+def log_gamma_of(x: np.ndarray | float) -> np.ndarray:
+    """The same as :func:`log_gamma`, for the values of an array."""
+    x = np.asarray(x, dtype="float64")
+    product = x
+    for i in range(1, _SHIFT):
+        product = product * (x + i)
+    z = x + _SHIFT
+    inverse = 1 / (z * z)
+    series = (1 / 12 - inverse * (1 / 360 - inverse * (1 / 1260 - inverse * (1 / 1680)))) / z
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series - np.log(product)

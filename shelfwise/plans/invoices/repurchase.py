@@ -16,16 +16,23 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.special import log_gamma
+from shelfwise.functions.special import log_gamma_of
 from shelfwise.plans.invoices.cleaning import purchases
 from shelfwise.sources.staging import materialize
 
 HORIZON_DAYS = 90
+# Passes of the search for which one job finds the likelihoods, if all go one way.
+AHEAD = 7
+# Candidates whose likelihoods a task finds at a time; each needs a few numbers for each customer.
+CANDIDATES = 32
 
 
 @dataclass(frozen=True)
@@ -56,15 +63,32 @@ def _figures(as_of: dt.date) -> list[Column]:
     ]
 
 
-def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
-    x, seen, known = F.col("x"), F.col("seen"), F.col("known")
-    buying = log_gamma(r + x) - log_gamma(r) + r * F.ln(alpha)
-    # Never left, or left after the last purchase.
-    staying = log_gamma(b + x + 1) - log_gamma(b) + log_gamma(a + b) - log_gamma(a + b + x + 1)
-    here = staying - (r + x) * F.ln(alpha + known)
-    gone = staying + F.ln(a / (b + x)) - (r + x) * F.ln(alpha + seen)
-    top = F.greatest(here, gone)
-    return buying + top + F.ln(F.exp(here - top) + F.exp(gone - top))
+def _log_likelihoods(x: np.ndarray, seen: np.ndarray, known: np.ndarray, counts: np.ndarray, tried: np.ndarray) -> np.ndarray:
+    """The log-likelihood of all customers under each row of ``tried``: r, alpha, a and b.
+
+    Few numbers of purchases differ, so terms of these alone are found once for each.
+    """
+    different, place = np.unique(x, return_inverse=True)
+    totals = []
+    for some in np.array_split(tried, -(-len(tried) // CANDIDATES)):
+        r, alpha, a, b = (v[:, None] for v in some.T)
+        buying = log_gamma_of(r + different) - log_gamma_of(r) + r * np.log(alpha)
+        # Never left, or left after the last purchase.
+        staying = log_gamma_of(b + different + 1) - log_gamma_of(b) + log_gamma_of(a + b) - log_gamma_of(a + b + different + 1)
+        here = -(r + x) * np.log(alpha + known)
+        gone = np.log(a / (b + different))[:, place] - (r + x) * np.log(alpha + seen)
+        totals.append(((buying + staying)[:, place] + np.logaddexp(here, gone)) @ counts)
+    return np.concatenate(totals)
+
+
+def _around(point: tuple[float, ...], step: float) -> dict[tuple[float, ...], float]:
+    """The candidates a long and a short step away from ``point``, with the step's size.
+
+    Logarithms are rounded, so that a candidate is the same from whichever side it is reached.
+    """
+    moves = [(size, d) for size in (step, step / 4) for d in itertools.product((0, -1, 1), repeat=4)]
+    tried = {tuple(round(p + size * x, 9) for p, x in zip(point, move, strict=True)): size for size, move in moves}
+    return {t: size for t, size in tried.items() if all(-9 < p < 12 for p in t)}
 
 
 def fit_buying_model(histories: DataFrame, as_of: dt.date) -> BuyingModel:
@@ -74,26 +98,42 @@ def fit_buying_model(histories: DataFrame, as_of: dt.date) -> BuyingModel:
     directions. Steps shrink once a short one, or none, is the best. Only one figure for
     each candidate reaches the driver.
     """
-    alike = materialize(histories.select(*_figures(as_of)).groupBy("x", "seen", "known").count())
+    # Dealt out again, as a few bytes for each customer would otherwise end up in one task.
+    tasks = histories.sparkSession.sparkContext.defaultParallelism
+    alike = histories.select(*_figures(as_of)).groupBy("x", "seen", "known").count()
+    alike = materialize(alike.repartition(tasks, "x", "seen", "known"))
     start = BuyingModel()
-    best = tuple(math.log(v) for v in (start.rate, start.scale, start.leave, start.stay))
-    step, names = 1.0, ("r", "alpha", "a", "b")
-    while step > 0.04 and not alike.isEmpty():
-        moves = [(size, d) for size in (step, step / 4) for d in itertools.product((0, -1, 1), repeat=4)]
-        tried = {tuple(p + size * d for p, d in zip(best, move, strict=True)): size for size, move in moves}
-        tried = {t: size for t, size in tried.items() if all(-9 < p < 12 for p in t)}
-        values = F.array(*(F.array(F.lit(float(i)), *(F.lit(math.exp(p)) for p in t)) for i, t in enumerate(tried)))
-        each = alike.select("*", F.explode(values).alias("v"))
-        each = each.select("x", "seen", "known", "count", *(F.get("v", F.lit(i)).alias(n) for i, n in enumerate(("i", *names))))
-        likelihood = F.sum(F.col("count") * _log_likelihood(*(F.col(n) for n in names)))
-        found = {int(r.i): r.total for r in each.groupBy("i").agg(likelihood.alias("total")).collect()}
-        winner = list(tried)[max(found, key=lambda i: (found[i], -i))]
+    best = tuple(round(math.log(v), 9) for v in (start.rate, start.scale, start.leave, start.stay))
+    step, move, totals = 1.0, None, {}
+    anyone = not alike.isEmpty()
+    while step > 0.04 and anyone:
+        tried = _around(best, step)
+        if not tried.keys() <= totals.keys():
+            # Passes often go on in one direction, so what they would need is found ahead.
+            ahead = [tuple(p + i * d for p, d in zip(best, move, strict=True)) for i in range(1, AHEAD + 1)] if move else []
+            wanted = list(dict.fromkeys(t for point in (best, *ahead) for t in _around(point, step)))
+            totals = dict(zip(wanted, _total_likelihoods(alike, np.exp(np.array(wanted))), strict=True))
+        winner = max(tried, key=totals.get)
         if winner == best or tried[winner] < step:
             step /= 4
+        move = tuple(w - p for w, p in zip(winner, best, strict=True)) if winner != best else None
         best = winner
     return BuyingModel(*(math.exp(p) for p in best))
 
 
+def _total_likelihoods(alike: DataFrame, tried: np.ndarray) -> np.ndarray:
+    """The log-likelihood of each candidate, summed over the tasks."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_numpy().astype("float64") for c in ("x", "seen", "known", "count"))
+            yield pa.record_batch({"i": np.arange(len(tried)), "part": _log_likelihoods(*columns, tried)})
+
+    parts = alike.mapInArrow(of_batches, "i long, part double").groupBy("i").agg(F.sum("part").alias("total"))
+    found = {r.i: r.total for r in parts.collect()}
+    return np.array([found[i] for i in range(len(tried))])
+
+
 def with_chance(histories: DataFrame, model: BuyingModel, as_of: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Add ``chance``: that the customer buys within ``horizon_days`` after ``as_of``."""
     x, seen, known = _figures(as_of)

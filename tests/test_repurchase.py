@@ -9,8 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.special import log_gamma
-from shelfwise.plans.invoices.repurchase import repurchase_calibration, repurchase_chance
+from shelfwise.functions.special import log_gamma, log_gamma_of
+from shelfwise.plans.invoices.repurchase import fit_buying_model, purchase_histories, repurchase_calibration, repurchase_chance
 
 LINE = "invoice_no string, is_cancelled int, stock_code string, invoice_date timestamp_ntz, customer_id string"
 START = dt.datetime(2022, 1, 1, 12)
@@ -34,6 +34,20 @@ def test_log_gamma(spark):
     values = [0.01, 0.5, 1.0, 3.7, 50.0, 4_000.0]
     found = spark.createDataFrame([(v,) for v in values], "x double").select(log_gamma(F.col("x"))).collect()
     assert [r[0] for r in found] == pytest.approx([math.lgamma(v) for v in values], abs=1e-9)
+    assert list(log_gamma_of(values)) == pytest.approx([math.lgamma(v) for v in values], abs=1e-9)
+
+
+def test_the_search_needs_few_jobs(spark):
+    """A long way in one direction, as here to customers who hardly ever leave, is found in few steps."""
+    rows = [("1", 0, "A", START + dt.timedelta(days=30 * i + c % 7), str(c)) for c in range(60) for i in range(12)]
+    histories = purchase_histories(spark.createDataFrame(rows, LINE))
+    spark.sparkContext.setJobGroup("fit", "fit")
+    try:
+        fit_buying_model(histories, (START + dt.timedelta(days=365)).date())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit"))
+    assert 0 < jobs <= 30, jobs
 
 
 def test_chances_are_calibrated_on_held_out_months(spark):
