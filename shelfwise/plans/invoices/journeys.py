@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.calendar import minute_boundaries
 from shelfwise.functions.numeric import percent
 from shelfwise.plans.invoices.cleaning import cancellations, line_value, purchases
+from shelfwise.sources.staging import materialize
 
 
 def customer_cohorts(clean: DataFrame) -> DataFrame:
@@ -39,6 +40,22 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
+def _cancelled_product_events(clean: DataFrame) -> DataFrame:
+    """Cancelled lines, and purchases of those products by those customers.
+
+    ``cancels`` is 1 for the former. Purchases have one row for each time, with the
+    greatest invoice number. Most products are never cancelled, so few rows are left.
+    """
+    pair = ["customer_id", "stock_code"]
+    cancelled = cancellations(clean).select(*pair, "invoice_date", "invoice_no", "quantity", F.lit(1).alias("cancels"))
+    wanted = cancelled.select(F.col("customer_id").alias("_customer"), F.col("stock_code").alias("_code")).distinct()
+    same = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("stock_code").eqNullSafe(F.col("_code"))
+    bought = purchases(clean).join(wanted, same, "left_semi").groupBy(*pair, "invoice_date").agg(
+        F.max("invoice_no").alias("purchase_invoice_no"), F.lit(0).alias("cancels")
+    )
+    return cancelled.unionByName(bought, allowMissingColumns=True)
+
+
 def cancellation_origins(clean: DataFrame) -> DataFrame:
     """Each cancelled line with the customer's last purchase of the same product.
 
@@ -49,12 +66,11 @@ def cancellation_origins(clean: DataFrame) -> DataFrame:
     Purchases and cancelled lines are put in one order per customer, product and
     day and read once, so no pairs of them are formed. A line without a purchase
     before it on its day takes the last one of the days before, which is found over
-    one row per day.
+    one row per day. Both read the events from the shared folder, so that the lines are
+    cleaned once.
     """
     pair = ["customer_id", "stock_code"]
-    bought = purchases(clean).groupBy(*pair, "invoice_date").agg(F.max("invoice_no").alias("purchase_invoice_no"))
-    events = cancellations(clean).select(*pair, "invoice_date", "invoice_no", "quantity", F.lit(1).alias("cancels"))
-    events = events.unionByName(bought.withColumn("cancels", F.lit(0)), allowMissingColumns=True)
+    events = materialize(_cancelled_product_events(clean))
     purchase = F.when(F.col("cancels") == 0, F.struct("invoice_date", "purchase_invoice_no"))
     events = events.withColumns({"day": F.to_date("invoice_date"), "purchase": purchase})
     so_far = Window.partitionBy(*pair, "day").orderBy("invoice_date", "cancels").rowsBetween(Window.unboundedPreceding, 0)

@@ -37,6 +37,17 @@ def test_cohorts_count_customers_by_months_since_first_purchase(spark):
     ]
 
 
+def test_purchases_of_products_never_cancelled_are_set_aside(spark):
+    lines = _lines(spark, [
+        ("1", "A", "X", 2, "2022-12-01 10:00:00", "1.50", "11111.0", "Land"),
+        ("2", "B", "X", 2, "2022-12-01 10:00:00", "1.50", "11111.0", "Land"),
+        ("3", "A", "X", 2, "2022-12-01 10:00:00", "1.50", "22222.0", "Land"),
+        ("C4", "A", "X", -2, "2022-12-02 10:00:00", "1.50", "11111.0", "Land"),
+    ])
+    events = journeys._cancelled_product_events(cleaning.clean_invoice_lines(lines))
+    assert _rows(events.select("invoice_no", "purchase_invoice_no")) == [("C4", None), (None, "1")]
+
+
 def test_cancelled_lines_find_the_last_purchase_before_them(spark):
     lines = _lines(spark, [
         ("10", "A", "X", 1, "2022-05-01 10:00:00", "1.00", "11111.0", "Land"),
