@@ -52,3 +52,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "IsNotNull(customer_id)" in plan.split("PushedFilters:")[1].split("]")[0]
     assert "ReadSchema: struct<sale_date:date,units:int>" in scan
+
+
+def test_lines_are_dealt_out_before_copies_are_combined(spark, data_dir):
+    """Else a task would hold all lines of its part of the input at once."""
+    clean = clean_invoice_lines(read_table(spark, f"{data_dir}/sf0.001", "invoice_lines"))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Aggregate" not in below_exchange and "Sort" not in below_exchange
