@@ -5,10 +5,12 @@ partition key only over inputs whose size is bounded by construction.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.jobs import invoices, meals, toy_chain
+from shelfwise.plans.invoices import cleaning
 from shelfwise.plans.invoices.cleaning import clean_invoice_lines
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import RAW_SCHEMAS, read_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -60,3 +62,12 @@ def test_lines_are_dealt_out_before_copies_are_combined(spark, data_dir):
     plan = clean._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "Aggregate" not in below_exchange and "Sort" not in below_exchange
+
+
+def test_more_lines_make_more_partitions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
+    # Made up for the test: no line is a copy of another.
+    rows = [(str(n), f"S{n}", f"D{n}", n, "2022-03-01 10:05:00", f"{n}.50", f"{n}.0", f"C{n}") for n in range(1, 4001)]
+    lines = spark.createDataFrame(rows, RAW_SCHEMAS["invoice_lines"])
+    sizes = [r["count"] for r in clean_invoice_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
