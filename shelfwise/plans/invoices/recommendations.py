@@ -19,6 +19,11 @@ from shelfwise.sources.staging import materialize
 # Customer ids and product codes are numbered for the model, which takes ints.
 _PAIR = ["_customer", "_product"]
 
+# Work of one task: pairs that a step of the fit goes through, and customers whose
+# products are scored. Both are few bytes for much work, so their size tells little.
+PAIRS_PER_TASK = 1_000_000
+CUSTOMERS_PER_TASK = 1_000
+
 
 def product_recommendations(
     clean: DataFrame, per_customer: int = 10, tastes: int = 16, strength: float = 10.0, seed: int = 7
@@ -43,11 +48,12 @@ def product_recommendations(
     n_products = products.count()
     if not n_products:
         return clean.sparkSession.createDataFrame([], schema)
-    # Customers grow with the shop, products hardly: only the former need many blocks.
+    # Products are few, but a step goes through all their purchases: these decide the blocks.
     model = ALS(
         userCol="_customer", itemCol="_product", ratingCol="weight", implicitPrefs=True, rank=tastes,
-        alpha=strength, regParam=0.05, maxIter=8, seed=seed, numItemBlocks=2,
+        alpha=strength, regParam=0.05, maxIter=8, seed=seed,
         numUserBlocks=int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numItemBlocks=max(2, _tasks(bought.count(), PAIRS_PER_TASK)),
     ).fit(bought)
 
     # To have enough left without the products bought, a customer with many of them
@@ -56,8 +62,8 @@ def product_recommendations(
     power = F.ceil(F.log2(needed.cast("double")) / 3).cast("int")
     lengths = materialize(bought.groupBy("_customer").agg(power.alias("power")))
     lists = []
-    for power in sorted(r.power for r in lengths.select("power").distinct().collect()):
-        some = lengths.where(F.col("power") == power)
+    for power, n_customers in sorted(lengths.groupBy("power").count().collect()):
+        some = _dealt_out(lengths.where(F.col("power") == power), n_customers)
         best = model.recommendForUserSubset(some, min(8**power, n_products))
         lists.append(materialize(_best_unbought(best, bought, per_customer)))
     found = lists[0]
@@ -67,6 +73,15 @@ def product_recommendations(
     return named.select("customer_id", "rank", "stock_code", F.col("rating").cast("double").alias("score"))
 
 
+def _tasks(n: int, per_task: int) -> int:
+    return -(-n // per_task)
+
+
+def _dealt_out(customers: DataFrame, n_customers: int) -> DataFrame:
+    """``customers`` in as many partitions as scoring needs, which Spark then keeps."""
+    return customers.repartition(_tasks(n_customers, CUSTOMERS_PER_TASK), "_customer")
+
+
 def _best_unbought(best: DataFrame, bought: DataFrame, per_customer: int) -> DataFrame:
     """The first products of each list that the customer has not bought, ranked."""
     listed = best.select("_customer", F.explode("recommendations").alias("one")).select("_customer", "one.*")

@@ -12,6 +12,7 @@ import pytest
 
 from shelfwise.functions.distributions import chi_squared_tail
 from shelfwise.operators.numbering import numbered_values
+from shelfwise.plans.invoices import recommendations
 from shelfwise.plans.invoices.associations import product_associations
 from shelfwise.plans.invoices.recommendations import product_recommendations
 from shelfwise.plans.meals.factor_tests import conversion_factor_tests
@@ -103,3 +104,9 @@ def test_factors_by_hand(spark):
 
 def test_factors_without_meetings(spark):
     assert {tuple(r)[1:] for r in conversion_factor_tests(_outcomes(spark, [])).collect()} == {(0, 0.0, 0, 1.0)}
+
+
+def test_scoring_is_dealt_out_by_the_number_of_customers(spark):
+    """However few bytes the customers take: their products are scored in several tasks."""
+    customers = spark.range(2500).withColumnRenamed("id", "_customer")
+    assert recommendations._dealt_out(customers, 2500).rdd.getNumPartitions() == 3
