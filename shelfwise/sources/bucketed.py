@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import latest_complete
+from shelfwise.session import full_path, latest_complete
 
 
 def _name(root: str, table: str) -> str:
@@ -28,14 +28,18 @@ def write_bucketed(df: DataFrame, root: str, table: str, keys: list[str], bucket
     Rows are dealt by key before they are written, so each bucket is one sorted file.
     """
     version = f"{time.time_ns():020d}-{buckets}"
-    written = f"{_name(root, table)}_{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{table}/{version}"
-    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(written)
-    # Only the entry of this session goes; the files of an external table stay.
-    df.sparkSession.sql(f"DROP TABLE {written}")
+    write_buckets(df.repartition(buckets, *keys), f"{root.rstrip('/')}/{table}/{version}", keys, buckets)
     return open_bucketed(df.sparkSession, root, table, keys)
 
 
+def write_buckets(dealt: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write rows that are already dealt by ``keys`` into ``buckets`` partitions to the new folder ``path``."""
+    spark, written = dealt.sparkSession, f"written_{uuid.uuid4().hex}"
+    dealt.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", full_path(spark, path)).saveAsTable(written)
+    # Only the entry of this session goes; the files of an external table stay.
+    spark.sql(f"DROP TABLE {written}")
+
+
 def open_bucketed(spark: SparkSession, root: str, table: str, keys: list[str]) -> DataFrame:
     """The latest complete version of a table that :func:`write_bucketed` wrote."""
     folder = f"{root.rstrip('/')}/{table}"
@@ -43,12 +47,16 @@ def open_bucketed(spark: SparkSession, root: str, table: str, keys: list[str]) -
     if path is None:
         raise FileNotFoundError(f"{folder} holds no complete table")
     version = path.rsplit("/", 1)[1]
-    buckets = int(version.rsplit("-", 1)[1])
+    name = f"{_name(root, table)}_{version.replace('-', '_')}"
+    return open_buckets(spark, path, name, keys, int(version.rsplit("-", 1)[1]))
+
+
+def open_buckets(spark: SparkSession, path: str, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """The folder that :func:`write_buckets` wrote, as the table ``name`` of this session."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
-    name, by = f"{_name(root, table)}_{version.replace('-', '_')}", ", ".join(f"`{k}`" for k in keys)
+    by = ", ".join(f"`{k}`" for k in keys)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{full_path(spark, path)}'"
     )
     return spark.table(name)
-

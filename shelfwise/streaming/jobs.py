@@ -17,8 +17,9 @@ again. The result equals the batch analysis of all rows.
 * daily units: parts are sums per day.
 * daily stock-outs: parts are balances per site and day, so a late sale may put
   a day on the stock-out list or take it off.
-* clean invoice lines: parts are clean lines; of the copies of a line, the
-  earliest is kept, whichever batch brought it.
+* clean invoice lines: parts are lines with a customer and a price; of the copies
+  of a line, the earliest is kept, whichever batch brought it. The result is its own
+  base. It lies in buckets by line, so only new lines are dealt out to combine both.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.calendar import parse_timestamp
 from shelfwise.plans.invoices.cleaning import (
     CLEAN_COLUMNS,
-    earliest_copies,
+    LINES_PER_TASK,
     typed_line,
 )
 from shelfwise.plans.toy_chain.sales import daily_units
@@ -43,6 +45,7 @@ from shelfwise.plans.toy_chain.stock import (
     stock_sites,
 )
 from shelfwise.session import latest_complete, path_exists
+from shelfwise.sources.bucketed import open_buckets, write_buckets
 from shelfwise.sources.tables import RAW_SCHEMAS
 
 STREAM, BATCH = "stream_id", "batch_id"
@@ -94,15 +97,27 @@ def _new_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def parts_and_base(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The base, if there is one, as one more part, and all parts written since."""
+def latest_base(spark: SparkSession, table_dir: str) -> str | None:
+    return latest_complete(spark, f"{table_dir}/base", "covered/_SUCCESS")
+
+
+def parts_since(spark: SparkSession, table_dir: str, base: str | None) -> DataFrame:
+    """All parts that ``base`` does not hold."""
     parts = spark.read.parquet(f"{table_dir}/parts")
-    base = latest_complete(spark, f"{table_dir}/base", "covered/_SUCCESS")
     if base is None:
         return parts
     # One row for each checkpoint: the last of its batches that the base holds.
     for r in spark.read.parquet(f"{base}/covered").collect():
         parts = parts.where(~((F.col(STREAM) == r[STREAM]) & (F.col(BATCH) <= r[BATCH])))
+    return parts
+
+
+def parts_and_base(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The base, if there is one, as one more part, and all parts written since."""
+    base = latest_base(spark, table_dir)
+    parts = parts_since(spark, table_dir, base)
+    if base is None:
+        return parts
     rows = spark.read.parquet(f"{base}/rows").withColumns({STREAM: F.lit("base"), BATCH: F.lit(-1)})
     return parts.unionByName(rows)
 
@@ -113,12 +128,17 @@ def fold_parts(combined: DataFrame, table_dir: str) -> DataFrame:
     Runs when a stream has stopped, so every part is complete.
     """
     spark, base = combined.sparkSession, f"{table_dir}/base/{_new_name()}"
-    covered = spark.read.parquet(f"{table_dir}/parts").groupBy(STREAM).agg(F.max(BATCH).alias(BATCH))
     combined.write.parquet(f"{base}/rows")
-    covered.write.parquet(f"{base}/covered")
+    _cover_parts(spark, table_dir, base)
     return spark.read.parquet(f"{base}/rows")
 
 
+def _cover_parts(spark: SparkSession, table_dir: str, base: str) -> None:
+    """Note that ``base`` holds all parts; this makes it the latest base."""
+    covered = spark.read.parquet(f"{table_dir}/parts").groupBy(STREAM).agg(F.max(BATCH).alias(BATCH))
+    covered.write.parquet(f"{base}/covered")
+
+
 def summed_parts(spark: SparkSession, table_dir: str, keys: list[str], sums: list[str]) -> DataFrame:
     """The ``sums`` of all batches per key, with each batch counted once."""
     once = parts_and_base(spark, table_dir).groupBy(*keys, STREAM, BATCH).agg(F.max(F.struct(*sums)).alias("part"))
@@ -203,21 +223,57 @@ def stream_daily_stockouts(
 # Lines are copies of each other by their raw price and customer text, from
 # which the typed values follow.
 _RAW = {"raw_unit_price": "unit_price", "raw_customer_id": "customer_id"}
+_LINE = ["invoice_no", "stock_code", "description", "quantity", *_RAW, "country"]
+
+# A table gets more buckets than its lines need, so that it is dealt out anew only
+# after it has grown this many times.
+ROOM_TO_GROW = 4
 
 
 def clean_lines_batch(table_dir: str, stream: str) -> Callable[[DataFrame, int], None]:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = earliest_copies(batch.where(F.col("customer_id").isNotNull()))
-        lines = earliest.withColumns({raw: F.col(typed) for raw, typed in _RAW.items()})
-        append_part(typed_line(lines, keep=tuple(_RAW)), batch_id, table_dir, stream)
+        timed = batch.where(F.col("customer_id").isNotNull()).withColumns(
+            {"invoice_date": parse_timestamp(F.col("invoice_date"))} | {raw: F.col(text) for raw, text in _RAW.items()}
+        )
+        lines = typed_line(timed, keep=tuple(_RAW)).select(*_LINE, "invoice_date")
+        append_part(lines, batch_id, table_dir, stream)
     return per_batch
 
 
-def current_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The earliest copy of each line of all batches."""
-    parts = parts_and_base(spark, table_dir).drop(STREAM, BATCH)
-    key = [c for c in parts.columns if c != "invoice_date"]
-    return parts.groupBy(*key).agg(F.min("invoice_date").alias("invoice_date"))
+def _lines_in_base(spark: SparkSession, table_dir: str, base: str) -> tuple[DataFrame, int]:
+    """The lines of ``base`` and the number of their buckets; 0 if they lie in none."""
+    name = base.rsplit("/", 1)[1]
+    if name.count("-") < 2:  # written before lines were kept in buckets
+        return spark.read.parquet(f"{base}/rows"), 0
+    table, buckets = f"clean_lines_{name.replace('-', '_')}", int(name.rsplit("-", 1)[1])
+    return open_buckets(spark, f"{table_dir}/results/{name}", table, _LINE, buckets), buckets
+
+
+def current_clean_lines(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    """The earliest copy of each line of all batches, and the number of partitions
+    that lines are dealt into. Lines of the base stay in their buckets.
+    """
+    columns = [*_LINE, "invoice_date"]
+    base = latest_base(spark, table_dir)
+    new = parts_since(spark, table_dir, base).select(*columns)
+    old, buckets = _lines_in_base(spark, table_dir, base) if base else (None, 0)
+    n_lines = new.count() + (old.count() if base else 0)
+    if buckets and n_lines <= buckets * LINES_PER_TASK:
+        lines = new.repartition(buckets, *_LINE).unionByName(old.select(*columns))
+    else:
+        buckets = ROOM_TO_GROW * max(1, -(-n_lines // LINES_PER_TASK))
+        lines = (new.unionByName(old.select(*columns)) if base else new).repartition(buckets, *_LINE)
+    return lines.groupBy(*_LINE).agg(F.min("invoice_date").alias("invoice_date")), buckets
+
+
+def fold_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the clean lines of all batches as the new result, which is also the next base."""
+    lines, buckets = current_clean_lines(spark, table_dir)
+    name = f"{_new_name()}-{buckets}"
+    typed = typed_line(lines.withColumns({text: F.col(raw) for raw, text in _RAW.items()}), keep=tuple(_RAW))
+    write_buckets(typed, f"{table_dir}/results/{name}", _LINE, buckets)
+    _cover_parts(spark, table_dir, f"{table_dir}/base/{name}")
+    return spark.read.parquet(f"{table_dir}/results/{name}").select(*CLEAN_COLUMNS)
 
 
 def stream_clean_invoice_lines(
@@ -230,4 +286,4 @@ def stream_clean_invoice_lines(
     """Add every new file of invoice lines in ``source_dir`` and return the clean lines."""
     stream = read_stream(spark, source_dir, "invoice_lines", max_files_per_trigger)
     run_until_caught_up(stream, clean_lines_batch(table_dir, stream_id(spark, checkpoint_dir)), checkpoint_dir)
-    return publish(fold_parts(current_clean_lines(spark, table_dir), table_dir).select(*CLEAN_COLUMNS), table_dir)
+    return fold_clean_lines(spark, table_dir)

@@ -123,3 +123,46 @@ def test_clean_lines_late_earlier_copy_replaces(spark):
     assert _rows(got) == _rows(clean_invoice_lines(everything))
     kept = got.where(F.col("invoice_no") == "500").first()
     assert kept.invoice_date == dt.datetime(2022, 3, 1, 10, 1) and kept.unit_price == Decimal("1.50")
+
+
+def test_earlier_clean_lines_are_not_dealt_out_again(spark):
+    source, table, checkpoint = _folders()
+    # Made up for the test: the second file brings an earlier copy of line 3.
+    line = lambda n, minute: (str(n), "A", None, n, f"2022-03-01 10:{minute:02}:00", "1.50", "12345.0", "Land")
+    first, second = [line(n, 30) for n in range(20)], [line(3, 10), line(50, 30)]
+    _arrive(spark, source, first, "invoice_lines")
+    jobs.stream_clean_invoice_lines(spark, source, table, checkpoint)
+    jobs.clean_lines_batch(table, "other")(spark.createDataFrame(second, RAW_SCHEMAS["invoice_lines"]), 0)
+    lines, _ = jobs.current_clean_lines(spark, table)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    got = jobs.fold_clean_lines(spark, table)
+    assert _rows(got) == _rows(clean_invoice_lines(spark.createDataFrame(first + second, RAW_SCHEMAS["invoice_lines"])))
+
+
+def test_clean_lines_outgrow_their_buckets(spark, monkeypatch):
+    source, table, checkpoint = _folders()
+    monkeypatch.setattr(jobs, "LINES_PER_TASK", 5)
+    # Made up for the test: each file repeats half of the one before at an earlier time.
+    files = [
+        [(str(n), "A", "X", n, f"2022-03-01 10:{50 - k}:00", "1.50", "12345.0", "Land") for n in range(20 * k, 20 * k + 40)]
+        for k in range(5)
+    ]
+    for rows in files:
+        _arrive(spark, source, rows, "invoice_lines")
+        got = jobs.stream_clean_invoice_lines(spark, source, table, checkpoint)
+    everything = spark.createDataFrame([r for rows in files for r in rows], RAW_SCHEMAS["invoice_lines"])
+    assert _rows(got) == _rows(clean_invoice_lines(everything))
+
+
+def test_clean_lines_join_a_base_without_buckets(spark):
+    _, table, _ = _folders()
+    # Made up for the test: the second batch brings an earlier copy of line 1.
+    first = [(str(n), "A", "X", n, "2022-03-01 10:30:00", "1.50", "12345.0", "Land") for n in range(3)]
+    second = [("1", "A", "X", 1, "2022-03-01 10:10:00", "1.50", "12345.0", "Land")]
+    per_batch = jobs.clean_lines_batch(table, "stream")
+    per_batch(spark.createDataFrame(first, RAW_SCHEMAS["invoice_lines"]), 0)
+    jobs.fold_parts(jobs.parts_and_base(spark, table).drop(jobs.STREAM, jobs.BATCH), table)
+    per_batch(spark.createDataFrame(second, RAW_SCHEMAS["invoice_lines"]), 1)
+    everything = spark.createDataFrame(first + second, RAW_SCHEMAS["invoice_lines"])
+    assert _rows(jobs.fold_clean_lines(spark, table)) == _rows(clean_invoice_lines(everything))
