@@ -30,7 +30,8 @@ def _per_purchase_time(lines: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer(clean: DataFrame) -> DataFrame:
+def per_customer(clean: DataFrame) -> DataFrame:
+    """Sums and purchase times per (customer, country), from which both spend tables follow."""
     return _per_purchase_time(clean).groupBy("customer_id", "country").agg(
         F.sum("_qty").alias("_qty"),
         F.sum("_price").alias("_price"),
@@ -47,7 +48,10 @@ def customer_spend(clean: DataFrame) -> DataFrame:
     customers with many lines; :func:`customer_line_spend` gives true spend.
     Ordered by country, then by the mean line value, highest first.
     """
-    per = _per_customer(clean)
+    return customer_spend_from(per_customer(clean))
+
+
+def customer_spend_from(per: DataFrame) -> DataFrame:
     total = (F.col("_qty") * F.col("_price")).cast(AMOUNT_TYPE)
     return (
         per.select(
@@ -72,7 +76,10 @@ def customer_line_spend(clean: DataFrame) -> DataFrame:
     """Per (customer, country): the sum of line values (refunds reduce it), the
     number of distinct purchase times and the spend per purchase time.
     """
-    per = _per_customer(clean)
+    return customer_line_spend_from(per_customer(clean))
+
+
+def customer_line_spend_from(per: DataFrame) -> DataFrame:
     return (
         per.select(
             "customer_id",
