@@ -7,9 +7,12 @@ customer and product from them; a product bought on more days weighs more.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.numbering import numbered_values
@@ -24,6 +27,9 @@ _PAIR = ["_customer", "_product"]
 PAIRS_PER_TASK = 1_000_000
 CUSTOMERS_PER_TASK = 1_000
 
+# A larger catalog is scored in several shelves, to bound the memory of a task.
+PRODUCTS_PER_SHELF = 4_096
+
 
 def product_recommendations(
     clean: DataFrame, per_customer: int = 10, tastes: int = 16, strength: float = 10.0, seed: int = 7
@@ -45,30 +51,19 @@ def product_recommendations(
         .select(*(F.col(c).cast("int").alias(c) for c in _PAIR), F.log1p(F.col("days").cast("double")).alias("weight"))
     )
     schema = "customer_id string, rank int, stock_code string, score double"
-    n_products = products.count()
-    if not n_products:
+    n_pairs = bought.count()
+    if not n_pairs:
         return clean.sparkSession.createDataFrame([], schema)
     # Products are few, but a step goes through all their purchases: these decide the blocks.
     model = ALS(
         userCol="_customer", itemCol="_product", ratingCol="weight", implicitPrefs=True, rank=tastes,
         alpha=strength, regParam=0.05, maxIter=8, seed=seed,
         numUserBlocks=int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        numItemBlocks=max(2, _tasks(bought.count(), PAIRS_PER_TASK)),
+        numItemBlocks=max(2, _tasks(n_pairs, PAIRS_PER_TASK)),
     ).fit(bought)
-
-    # To have enough left without the products bought, a customer with many of them
-    # needs a longer list. Lengths are powers of eight, so there are few of them.
-    needed = F.least(F.count(F.lit(1)) + per_customer, F.lit(n_products))
-    power = F.ceil(F.log2(needed.cast("double")) / 3).cast("int")
-    lengths = materialize(bought.groupBy("_customer").agg(power.alias("power")))
-    lists = []
-    for power, n_customers in sorted(lengths.groupBy("power").count().collect()):
-        some = _dealt_out(lengths.where(F.col("power") == power), n_customers)
-        best = model.recommendForUserSubset(some, min(8**power, n_products))
-        lists.append(materialize(_best_unbought(best, bought, per_customer)))
-    found = lists[0]
-    for more in lists[1:]:
-        found = found.unionByName(more)
+    likes = model.userFactors.select(F.col("id").alias("_customer"), F.col("features").alias("tastes"))
+    traits = model.itemFactors.select(F.col("id").alias("_product"), F.col("features").alias("tastes"))
+    found = materialize(_best_unbought(likes, traits, bought, customers.count(), products.count(), per_customer))
     named = found.join(customers, "_customer").join(products, "_product")
     return named.select("customer_id", "rank", "stock_code", F.col("rating").cast("double").alias("score"))
 
@@ -77,14 +72,67 @@ def _tasks(n: int, per_task: int) -> int:
     return -(-n // per_task)
 
 
-def _dealt_out(customers: DataFrame, n_customers: int) -> DataFrame:
-    """``customers`` in as many partitions as scoring needs, which Spark then keeps."""
-    return customers.repartition(_tasks(n_customers, CUSTOMERS_PER_TASK), "_customer")
+def _dealt_out(rows: DataFrame, n_customers: int, *by: str) -> DataFrame:
+    """``rows`` in as many partitions as scoring needs, which Spark then keeps."""
+    return rows.repartition(_tasks(n_customers, CUSTOMERS_PER_TASK), *by)
+
 
+def _best_unbought(
+    likes: DataFrame, traits: DataFrame, bought: DataFrame, n_customers: int, n_products: int, per_customer: int
+) -> DataFrame:
+    """The best products that each customer has not bought, ranked.
 
-def _best_unbought(best: DataFrame, bought: DataFrame, per_customer: int) -> DataFrame:
-    """The first products of each list that the customer has not bought, ranked."""
-    listed = best.select("_customer", F.explode("recommendations").alias("one")).select("_customer", "one.*")
-    new = listed.join(bought.select(*_PAIR), _PAIR, "left_anti")
+    ``likes`` and ``traits`` hold the tastes of customers and products, numbered below
+    ``n_customers`` and ``n_products``. Groups of customers meet the products of one shelf.
+    What a customer has bought is left out before the best are chosen, so customers
+    with many products need no longer lists than others.
+    """
+    block = ["_group", "_shelf"]
+    n_groups, n_shelves = _tasks(n_customers, CUSTOMERS_PER_TASK), _tasks(n_products, PRODUCTS_PER_SHELF)
+    group = F.floor(F.col("_customer") / CUSTOMERS_PER_TASK).cast("int").alias("_group")
+    shelf = F.floor(F.col("_product") / PRODUCTS_PER_SHELF).cast("int").alias("_shelf")
+    owned = bought.groupBy("_customer", shelf).agg(F.collect_list("_product").alias("owned"))
+    on_all_shelves = likes.select("*", group, _each_below(n_shelves).alias("_shelf"))
+    customers = on_all_shelves.join(owned, ["_customer", "_shelf"], "left")
+    products = traits.select("*", shelf, _each_below(n_groups).alias("_group"))
+    left, right = (_dealt_out(side, n_customers * n_shelves, *block).groupBy(*block) for side in (customers, products))
+    best = left.cogroup(right).applyInArrow(_scorer(per_customer), "_customer int, _product int, rating float")
     in_order = Window.partitionBy("_customer").orderBy(F.col("rating").desc(), "_product")
-    return new.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= per_customer)
+    return best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= per_customer)
+
+
+def _each_below(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def _scorer(per_customer: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Chooses the best products of a shelf for a group of customers.
+
+    Of products with equal scores, those with smaller numbers come first.
+    """
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return rows["tastes"].combine_chunks().flatten().to_numpy().astype(float).reshape(rows.num_rows, -1)
+
+    def best(customers: pa.Table, products: pa.Table) -> pa.Table:
+        n_best = min(per_customer, products.num_rows)
+        row = column = np.zeros(0, dtype=int)
+        scores = np.zeros((0, 0), dtype=np.float32)
+        products = products.sort_by("_product")
+        numbers = products["_product"].to_numpy()
+        if customers.num_rows and n_best:
+            # Rounded after adding, so a score does not depend on the order of its parts.
+            scores = (matrix(customers) @ matrix(products).T).astype(np.float32)
+            owned = customers["owned"].combine_chunks()
+            n_owned = owned.value_lengths().fill_null(0).to_numpy()
+            of_customer = np.repeat(np.arange(customers.num_rows), n_owned)
+            scores[of_customer, np.searchsorted(numbers, owned.flatten().to_numpy())] = -np.inf
+            least = np.partition(scores, -n_best, axis=1)[:, [-n_best]]
+            better, equal = scores > least, scores == least
+            room = n_best - better.sum(axis=1, keepdims=True)
+            row, column = np.nonzero((better | equal & (equal.cumsum(axis=1) <= room)) & (scores > -np.inf))
+        return pa.table({
+            "_customer": customers["_customer"].to_numpy()[row], "_product": numbers[column], "rating": scores[row, column],
+        })
+
+    return best

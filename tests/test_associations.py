@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from shelfwise.functions.distributions import chi_squared_tail
@@ -110,3 +111,27 @@ def test_scoring_is_dealt_out_by_the_number_of_customers(spark):
     """However few bytes the customers take: their products are scored in several tasks."""
     customers = spark.range(2500).withColumnRenamed("id", "_customer")
     assert recommendations._dealt_out(customers, 2500).rdd.getNumPartitions() == 3
+
+
+def test_best_products_come_from_all_shelves_without_those_bought(spark, monkeypatch):
+    """Each customer gets the best of all products left, however many they have bought."""
+    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_TASK", 4)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_SHELF", 7)
+    rng = random.Random(5)
+    # Small whole numbers give many equal scores, of which smaller product numbers come first.
+    likes, traits = ([[float(rng.randrange(-2, 3)) for _ in range(3)] for _ in range(n)] for n in (10, 30))
+    bought = {c: set(rng.sample(range(30), n)) for c, n in enumerate([0, 1, 5, 12, 22, 26, 28, 29, 30, 3])}
+    found = recommendations._best_unbought(
+        spark.createDataFrame([*enumerate(likes)], "_customer int, tastes array<float>"),
+        spark.createDataFrame([*enumerate(traits)], "_product int, tastes array<float>"),
+        spark.createDataFrame([(c, p) for c, some in bought.items() for p in some], "_customer int, _product int"),
+        n_customers=10, n_products=30, per_customer=5,
+    ).collect()
+    scores = np.array(likes) @ np.array(traits).T
+    expected = {
+        (c, rank, p, scores[c, p])
+        for c, some in bought.items()
+        for rank, p in enumerate(sorted(set(range(30)) - some, key=lambda p: (-scores[c, p], p))[:5], 1)
+    }
+    assert {(r["_customer"], r["rank"], r["_product"], r["rating"]) for r in found} == expected
+    assert len(found) == len(expected)
