@@ -1,10 +1,10 @@
 """Products that are bought together.
 
 Only products in enough baskets can form a frequent pair, so all others are
-dropped before any pair is made. If baskets hold 20 products on average, at most
-2,000 products are in one percent of them. A basket with thousands of codes
-therefore costs no more pairs than those few allow, and equal pairs are counted
-in each task before they move.
+dropped before any pair is made. If baskets hold 20 lines on average, at most
+2,000 products are on enough lines for one percent of them. A basket with thousands
+of codes therefore costs no more pairs than those few allow, and equal pairs are
+counted in each task before they move.
 """
 
 from __future__ import annotations
@@ -24,17 +24,23 @@ def product_associations(clean: DataFrame, min_percent: int = 1) -> DataFrame:
     ``stock_code``, and ``lift`` compares it to the share of all baskets that hold
     ``bought_with``.
     """
-    items = materialize(purchases(clean).select("invoice_no", "stock_code").distinct())
-    total = items.select("invoice_no").distinct().count()
+    bought = materialize(purchases(clean).select("invoice_no", "stock_code"))
+    total = bought.select("invoice_no").distinct().count()
     enough = F.col("baskets") * 100 >= F.lit(total * min_percent)
-    codes = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets")).where(enough)
-    codes = materialize(codes)
-    frequent = items.join(codes.select("stock_code"), "stock_code")
-    baskets = frequent.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
+    # No code is in more baskets than it has lines, and lines are counted where they are.
+    lines = bought.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
+    candidates = lines.where(enough).select("stock_code")
+    # However many lines there are, candidates are at most as many as a hundred average baskets hold lines.
+    baskets = bought.join(F.broadcast(candidates), "stock_code").groupBy("invoice_no").agg(
+        F.array_sort(F.collect_set("stock_code")).alias("codes")
+    )
+    # Each code is also paired with itself, which counts its baskets.
     first = baskets.select("codes", F.posexplode("codes").alias("place", "first"))
-    rest = F.slice("codes", F.col("place") + 2, F.size("codes"))
+    rest = F.slice("codes", F.col("place") + 1, F.size("codes"))
     pairs = first.select("first", F.explode(rest).alias("second")).groupBy("first", "second")
-    counted = pairs.agg(F.count(F.lit(1)).alias("baskets")).where(enough)
+    found = materialize(pairs.agg(F.count(F.lit(1)).alias("baskets")).where(enough))
+    codes = found.where(F.col("first") == F.col("second")).select(F.col("first").alias("stock_code"), "baskets")
+    counted = found.where(F.col("first") != F.col("second"))
     both_ways = counted.select(
         F.explode(
             F.array(*(F.struct(F.col(a).alias("stock_code"), F.col(b).alias("bought_with"))

@@ -10,10 +10,11 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.functions.distributions import chi_squared_tail
 from shelfwise.operators.numbering import numbered_values
-from shelfwise.plans.invoices import recommendations
+from shelfwise.plans.invoices import associations, recommendations
 from shelfwise.plans.invoices.associations import product_associations
 from shelfwise.plans.invoices.recommendations import product_recommendations
 from shelfwise.plans.meals.factor_tests import conversion_factor_tests
@@ -49,6 +50,22 @@ def test_single_products_have_no_pairs(spark):
     assert product_associations(_clean(spark, [])).collect() == []
 
 
+def test_lines_move_only_after_rare_codes_are_dropped(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(associations, "materialize", lambda df: kept.append(df) or df)
+    product_associations(_clean(spark, [["A", "B"], ["A", "B"]]))
+    assert "Exchange" not in kept[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_lines_and_missing_values_in_baskets(spark):
+    # B has enough lines but too few baskets; lines without an invoice number are one basket.
+    baskets = [["A", "C", None]] * 150 + [["B"] * 300 + ["A"], [None], ["D"]]
+    clean = _clean(spark, baskets).union(_clean(spark, [["A", "C", "C"]]).withColumn("invoice_no", F.lit(None)))
+    found = {(r.stock_code, r.bought_with): tuple(r)[2:] for r in product_associations(clean).collect()}
+    lift = pytest.approx(151 * 154 / (152 * 151))
+    assert found == {("A", "C"): (151, 151 / 152, lift), ("C", "A"): (151, 1.0, lift)}
+
+
 def test_values_are_numbered_without_gaps(spark):
     values = spark.range(3_000).selectExpr("cast(id % 1000 as string) as v").repartition(7)
     found = numbered_values(values, "v", "n").collect()
