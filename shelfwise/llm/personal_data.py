@@ -44,13 +44,15 @@ ERRORS_TO_SPARE = 1.0
 #: Steps in which chances are counted.
 _STEPS = 200
 
+# A search skips characters quickly if the pattern begins with those that a match can begin
+# with. So what must stand before a number is looked at after its first character.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_NUMBER = re.compile(r"[+(]?[0-9][0-9 ().+/-]{5,38}[0-9]")
+_NUMBER = re.compile(r"[0-9+(](?:(?<=[0-9])|(?<=[+(])[0-9])[0-9 ().+/-]{5,38}[0-9]")
 _KEY = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 # Words before a credential, and the prefix of a common kind of access key.
@@ -72,7 +74,9 @@ _ANNOUNCED = {
     )
 }
 _MAILBOX = re.compile(r"[\w.%+-]+@(?:\w[\w-]*\.)+[^\W\d_]{2,}")
-_NATIONAL = re.compile(r"(?<![\w.+-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}-[0-9]{4}(?![\w-])")
+_NATIONAL = re.compile(
+    r"[(2-9](?<![\w.+-].)(?:(?<=\()[2-9][0-9]{2}\) ?|(?<=[2-9])[0-9]{2}-)[2-9][0-9]{2}-[0-9]{4}(?![\w-])"
+)
 
 
 class Span(NamedTuple):
@@ -235,11 +239,14 @@ def _has_evidence(text: str, span: Span) -> bool:
     return span.order == 3 or passes_luhn(_NOT_DIGITS.sub("", inside))
 
 
-def _judge_by_rules(text: str) -> Callable[[Span], bool]:
-    """Whether a rule confirms a proposal: as a certain span of its kind, or by evidence."""
+def _judged_by_rules(text: str) -> list[tuple[Span, bool]]:
+    """All proposals, and whether a rule confirms them: as a certain span of their kind, or by evidence."""
+    found = proposals(text)
+    if not found:
+        return []
     certain = certain_spans(text, strict_spans(text))
     same = [Placed(s for s in certain if s.order == order) for order in range(len(KINDS))]
-    return lambda span: same[span.order].overlaps(span) or _has_evidence(text, span)
+    return [(span, same[span.order].overlaps(span) or _has_evidence(text, span)) for span in found]
 
 
 @dataclass(frozen=True)
@@ -271,8 +278,7 @@ def _sample_proposals(docs: DataFrame, text: str, most: int) -> np.ndarray:
 
     def rows(texts: list[str]) -> Iterator[tuple]:
         for value in texts:
-            is_right = _judge_by_rules(value)
-            found = {(float(is_right(span)), *map(float, describe(value, span))) for span in proposals(value)}
+            found = {(float(right), *map(float, describe(value, span))) for span, right in _judged_by_rules(value)}
             yield ([*found],)
 
     table = with_text_columns(docs, text, "found array<array<double>>", lambda: rows)
@@ -298,10 +304,10 @@ def _count_scores(docs: DataFrame, text: str, trees: BoostedTrees) -> np.ndarray
         def rows(texts: list[str]) -> Iterator[tuple]:
             features, right, sizes = [], [], []
             for value in texts:
-                found, is_right = proposals(value), _judge_by_rules(value)
-                features += [describe(value, span) for span in found]
-                right += [is_right(span) for span in found]
-                sizes.append(len(found))
+                judged = _judged_by_rules(value)
+                features += [describe(value, span) for span, _ in judged]
+                right += [is_right for _, is_right in judged]
+                sizes.append(len(judged))
             if not right:
                 return (([],) for _ in texts)
             table = np.array(features, float)
@@ -334,15 +340,28 @@ def _threshold(counts: np.ndarray) -> float:
 
 def learned_spans(text: str, certain: list[Span], model: SpanModel) -> list[Span]:
     """Proposals above their threshold, the likeliest first, that overlap no other span."""
-    placed = Placed(certain)
-    found = [s for s in proposals(text) if not placed.overlaps(s)]
-    if not found:
-        return []
-    chance = model.trees.predict(np.array([describe(text, s) for s in found], float))
+    return next(learned_spans_of_all([text], [certain], model))
+
+
+def learned_spans_of_all(texts: list[str], certain: list[list[Span]], model: SpanModel) -> Iterator[list[Span]]:
+    """The learned spans of each text. The trees judge all texts at once, which takes hardly longer than one."""
+    found = []
+    for text, spans in zip(texts, certain, strict=True):
+        placed = Placed(spans)
+        found.append([s for s in proposals(text) if not placed.overlaps(s)])
+    features = [describe(text, s) for text, some in zip(texts, found, strict=True) for s in some]
+    chances = model.trees.predict(np.array(features, float)) if features else np.empty(0)
+    done = 0
+    for some in found:
+        yield _likeliest(some, chances[done : done + len(some)], model.thresholds)
+        done += len(some)
+
+
+def _likeliest(found: list[Span], chance: np.ndarray, thresholds: tuple[float, ...]) -> list[Span]:
     chosen: list[Span] = []
-    for k in np.argsort(-chance, kind="stable"):
+    for k in np.argsort(-chance, kind="stable") if found else ():
         span = found[k]
-        if chance[k] < model.thresholds[span.order]:
+        if chance[k] < thresholds[span.order]:
             continue
         # The chosen spans are apart, so only the two neighbours can be in the way.
         at = bisect_left(chosen, span)
@@ -374,11 +393,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
         learned = sent.value
 
         def rows(texts: list[str]) -> Iterator[tuple]:
-            for value in texts:
-                strict = strict_spans(value)
-                certain = certain_spans(value, strict)
-                spans = sorted(certain + learned_spans(value, certain, learned))
-                yield [*map(str, strict)], [*map(str, spans)], redact(value, spans)
+            strict = [strict_spans(value) for value in texts]
+            certain = [certain_spans(value, spans) for value, spans in zip(texts, strict, strict=True)]
+            added = learned_spans_of_all(texts, certain, learned)
+            for value, formats, known, more in zip(texts, strict, certain, added, strict=True):
+                spans = sorted(known + more)
+                yield [*map(str, formats)], [*map(str, spans)], redact(value, spans)
 
         return rows
 
