@@ -134,8 +134,12 @@ def fold_parts(combined: DataFrame, table_dir: str) -> DataFrame:
 
 
 def _cover_parts(spark: SparkSession, table_dir: str, base: str) -> None:
-    """Note that ``base`` holds all parts; this makes it the latest base."""
-    covered = spark.read.parquet(f"{table_dir}/parts").groupBy(STREAM).agg(F.max(BATCH).alias(BATCH))
+    """Note that ``base`` holds all parts; this makes it the latest base.
+
+    The batches stand in the folders' names, so files are listed and none is opened for its rows.
+    """
+    files = spark.read.format("binaryFile").load(f"{table_dir}/parts")
+    covered = files.groupBy(STREAM).agg(F.max(BATCH).alias(BATCH))
     covered.write.parquet(f"{base}/covered")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -77,6 +78,17 @@ def test_parts_in_the_base_are_not_read_again(spark):
     assert [r[0] for r in left] == ["base"]
 
 
+def test_covered_batches_are_known_without_reading_rows(spark):
+    table = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    # Made up for the test: files that hold no rows, so only their places tell the batches.
+    for stream, batch in [("stream-a", 2), ("stream-a", 10), ("stream-b", 0)]:
+        folder = Path(table, "parts", f"{jobs.STREAM}={stream}", f"{jobs.BATCH}={batch}")
+        folder.mkdir(parents=True)
+        (folder / "part-0.parquet").write_text("not a table")
+    jobs._cover_parts(spark, table, f"{table}/base/1")
+    assert _rows(spark.read.parquet(f"{table}/base/1/covered")) == [("stream-a", 10), ("stream-b", 0)]
+
+
 def test_run_without_new_files_keeps_the_result(spark):
     source, table, checkpoint = _folders()
     _arrive(spark, source, [(1, D(2022, 1, 1), 1, 1, 2)], "toy_sales")
